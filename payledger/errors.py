@@ -27,3 +27,7 @@ class NoSharedFolder(PayledgerError):
 
 class NoSharedDatabase(PayledgerError):
     """The session's executors are separate processes but it names no database they can reach."""
+
+
+class NotSetUp(PayledgerError):
+    """A job was started on a deployment that has no state yet."""

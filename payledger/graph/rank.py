@@ -1,41 +1,73 @@
-"""Weighted PageRank over the transfer network."""
+"""Weighted PageRank over the transfer network.
 
-from pyspark.sql import DataFrame
+Each iteration gives every address an equal share on top of what its payers pass to it. That share
+depends on a sum over all addresses, which would take a job of its own between any two iterations.
+Instead it is kept as the value of one extra node, the pool, and an address holds only what it was
+passed. With links to and from the pool, an iteration is nothing but a join and a sum.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.numbers import or_zero
 from payledger.operators.joins import lookup, stack
-from payledger.sources.scratch import materialize, write_scratch
+from payledger.sources.scratch import Written, materialize, write_scratch
 
 DAMPING = 0.85
+POOL_ID = -1
 LINKS_PER_SHARD = 100_000
+ITERATIONS_PER_TABLE = 5
 
 
-def _addresses(links: DataFrame, links_per_shard: int) -> DataFrame:
-    """Each address with a numeric id, its transfers sent, and how many shards its links take."""
+def _addresses(pairs: DataFrame, links_per_shard: int) -> DataFrame:
+    """Each address with its number of transfers sent, and as a node: an id and a shard count."""
     ends = stack(
-        links.select(F.col("from_address").alias("address"), "transfers"),
-        links.select(F.col("to_address").alias("address")),
+        pairs.select(F.col("from_address").alias("address"), "transfers"),
+        pairs.select(F.col("to_address").alias("address")),
     )
+    shards = F.floor(F.count("transfers") / links_per_shard) + 1
+    node = F.struct(F.monotonically_increasing_id().alias("id"), "shards")
     return (
         ends.groupBy("address")
-        .agg(
-            F.sum("transfers").alias("sent"),
-            F.ceil(F.count("transfers") / links_per_shard).cast("int").alias("shards"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
+        .agg(F.sum("transfers").alias("sent"), shards.alias("shards"))
+        .select("address", "sent", node.alias("node"))
+    )
+
+
+def _links(pairs: DataFrame, addresses: Written, pool: Column) -> DataFrame:
+    """The weight with which each node's value enters each other node's next value.
+
+    The links of the pool and of a busy payer are spread over shards, so that neither is a hot key.
+    """
+    link = ["source", "target", "weight"]
+    payers = addresses.rows.toDF("from_address", "sent", "source")
+    recipients = addresses.rows.drop("sent").toDF("to_address", "target")
+    paid = lookup(lookup(pairs, payers, "from_address"), recipients, "to_address")
+    # What an address does not pass on is shared out among all.
+    unspent = F.when(F.isnull("sent"), 1.0).otherwise(1 - DAMPING) / addresses.count
+    from_addresses = stack(
+        paid.select("source", "target", DAMPING * F.col("transfers") / F.col("sent")).toDF(*link),
+        addresses.rows.select("node", pool, unspent).toDF(*link),
+    )
+    from_addresses = materialize(from_addresses)
+    # Every address also holds the equal share, which goes wherever the rest of its score goes.
+    from_pool = from_addresses.groupBy("target").agg(F.sum("weight").alias("weight"))
+    return stack(from_addresses, from_pool.withColumn("source", pool)).select(
+        "source.id",
+        (F.pmod(F.xxhash64("target.id"), "source.shards") + 1).alias("shard"),
+        F.col("target.id").alias("target_id"),
+        F.col("target.shards").alias("target_shards"),
+        "weight",
     )
 
 
-def _weighted_links(links: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Links between ids. Those of a busy payer are spread over shards, so it is no hot key."""
-    payers = addresses.withColumnRenamed("address", "from_address")
-    recipients = addresses.select(F.col("address").alias("to_address"), F.col("id").alias("target"))
-    return lookup(lookup(links, payers, "from_address"), recipients, "to_address").select(
-        "id",
-        (F.pmod(F.hash("target"), "shards") + 1).alias("shard"),
-        "target",
-        (F.col("transfers") / F.col("sent")).alias("weight"),
+def _iterate(links: DataFrame, values: DataFrame) -> DataFrame:
+    per_shard = values.selectExpr("id", "explode(sequence(1, shards)) AS shard", "value")
+    return (
+        links.join(per_shard, ["id", "shard"])
+        .groupBy("target_id", "target_shards")
+        .agg(F.expr("sum(value * weight)"))
+        .toDF("id", "shards", "value")
     )
 
 
@@ -46,31 +78,32 @@ def flow_rank(
 
     An address that sent nothing spreads its score over all addresses. The scores sum to 1.
     """
-    links = materialize(
+    pairs = materialize(
         transfers.where("value_usdc > 0 AND from_address != to_address")
         .groupBy("from_address", "to_address")
         .agg(F.count_distinct("seq").alias("transfers"))
     )
-    addresses = write_scratch(_addresses(links, links_per_shard))
-    size = max(addresses.count, 1)
-    weighted = materialize(_weighted_links(links, addresses.rows))
-    nodes = addresses.rows.select("id", "shards")
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(iterations):
-        offered = scores.where("shards > 0").select(
-            "id", "score", F.explode(F.sequence(F.lit(1), "shards")).alias("shard")
-        )
-        passed = weighted.join(offered, ["id", "shard"]).select(
-            F.col("target").alias("id"), (DAMPING * F.col("score") * F.col("weight")).alias("passed")
-        )
-        received = write_scratch(
-            stack(nodes, passed)
-            .groupBy("id")
-            .agg(F.max("shards").alias("shards"), or_zero(F.sum("passed")).alias("passed")),
-            passed=or_zero(F.sum("passed")),
-        )
-        # Whatever did not travel along a link is shared out evenly.
-        even_share = (1 - received.measures["passed"]) / size
-        scores = received.rows.withColumn("score", F.col("passed") + even_share)
-    return addresses.rows.join(scores.select("id", "score"), "id").select("address", "score")
+    addresses = write_scratch(_addresses(pairs, links_per_shard))
+    if not addresses.count:
+        return addresses.rows.select("address", F.lit(0.0).alias("score"))
+    pool = F.expr(f"struct({POOL_ID}L AS id, {addresses.count // links_per_shard + 1}L AS shards)")
+    start = transfers.sparkSession.range(1, numPartitions=1)
+    values = start.select(F.inline(F.array(pool)), F.lit(1 / addresses.count).alias("value"))
+
+    # The links are laid out for the join once, and only the values move after that.
+    layout = ["id", "shard"]
+    links = _links(pairs, addresses, pool).repartition(*layout).sortWithinPartitions(*layout).cache()
+    try:
+        for left in reversed(range(iterations)):
+            values = _iterate(links, values)
+            if left % ITERATIONS_PER_TABLE == 0:
+                values = materialize(values)
+    finally:
+        links.unpersist()
+
+    equal_share = values.where(F.col("id") == POOL_ID).select("value").scalar()
+    return (
+        addresses.rows.select("address", "node.id")
+        .join(values, "id", "left")
+        .select("address", (or_zero("value") + equal_share).alias("score"))
+    )

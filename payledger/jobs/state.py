@@ -54,6 +54,15 @@ def write_cursor(draft: Draft, block: int, updated_at: datetime | None) -> None:
     draft.properties["cursor"] = {"block": block, "updated_at": stamp}
 
 
+def cursor_table(state: Snapshot) -> DataFrame:
+    """The cursor as a table of one row."""
+    cursor = read_cursor(state)
+    return state.spark.range(1, numPartitions=1).select(
+        F.lit(cursor.block).cast("bigint").alias("last_processed_block"),
+        timestamp(cursor.updated_at).alias("updated_at"),
+    )
+
+
 def append_missing(draft: Draft, table: Table, rows: DataFrame, key: Keys) -> Written:
     """Append the rows, unique by key, whose key the table does not hold yet."""
     if draft.folders.get(table.name):

@@ -1,4 +1,4 @@
-"""What the queries have in common: the input tables, read under the default settings."""
+"""A deployment's folder: its input tables and, once it is set up, the store of its state."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -6,15 +6,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from payledger.errors import NotSetUp
 from payledger.jobs.maintenance import load_state
+from payledger.jobs.state import cursor_table
 from payledger.operators.blocks import BlockRange, chain_head, stored_cursor
 from payledger.operators.payments import verified_payments
 from payledger.operators.registry import Registry
 from payledger.operators.transfers import tracked_transfers
 from payledger.settings import Settings
 from payledger.sources.inputs import Inputs
+from payledger.sources.run_log import read_run_log
+from payledger.sources.schemas import GLOBAL_STATE, LEADERBOARD, LEDGER, RUN_LOG, Table
 from payledger.sources.scratch import scratch_folder
-from payledger.sources.store import Store
+from payledger.sources.store import Snapshot, Store
+
+STATE_FOLDER = "state"
 
 # Queries stamp rows with a fixed time unless given another, so that their results can be compared.
 RUN_TIME = datetime(2025, 5, 1)
@@ -26,13 +32,45 @@ WATCHED_WALLET = "0x047bdb201fa199858243131e8589ba35013abc5e"
 # The deployment that ran with one cursor per wallet: another namespace, and any account may pay.
 PER_WALLET_SETTINGS = Settings(namespace="grid-beta.hub", sender_prefix="")
 
+_STATE_READERS = {
+    LEDGER.name: lambda state: state.read(LEDGER),
+    LEADERBOARD.name: lambda state: state.read(LEADERBOARD),
+    GLOBAL_STATE.name: cursor_table,
+    RUN_LOG.name: lambda state: read_run_log(state.store),
+}
+
 
 @dataclass(frozen=True)
 class Deployment(Inputs):
-    """A folder of input tables together with the rules by which they are read."""
+    """A folder of input tables together with the rules by which they are read.
+
+    Until the deployment is set up, ledger, leaderboard, cursor and run log are input tables like
+    the others. From then on they are read from its store.
+    """
 
     settings: Settings = Settings()
 
+    @cached_property
+    def store(self) -> Store:
+        """Where the jobs keep this deployment's state."""
+        return Store(self.spark, f"{self.folder}/{STATE_FOLDER}")
+
+    @cached_property
+    def _state(self) -> Snapshot:
+        return self.store.snapshot()
+
+    def prepared_store(self) -> Store:
+        """The store, for a job that must not mistake a missing setup for an empty ledger."""
+        if not self._state.version:
+            raise NotSetUp(f"{self.folder} has no state yet; run the setup first")
+        return self.store
+
+    def read(self, table: Table) -> DataFrame:
+        """An input table, or a table of the state as of one commit."""
+        if table.name in _STATE_READERS and self._state.version:
+            return _STATE_READERS[table.name](self._state)
+        return super().read(table)
+
     def read_registry(self) -> Registry:
         """The registry as it is now."""
         return Registry(self.entries, self.notes, self.settings)
@@ -74,5 +112,6 @@ class Deployment(Inputs):
         """A new trial store that holds the stored ledger, leaderboard and cursor."""
         store = self.empty_store()
         with store.transaction() as draft:
+            draft.branch_from(self._state)
             load_state(draft, self)
         return store

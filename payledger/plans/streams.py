@@ -35,17 +35,18 @@ def _as_it_arrived(data: Deployment, table: Table) -> Feed:
 def sync_daemon(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:
     """Keep the state current from a stream of transfers, and return the final leaderboard."""
     data = Deployment(spark, data_dir)
-    daemon = Daemon(data.trial_store(), data.read_registry, data.read_head, lambda: run_at)
+    store = data.trial_store()
+    daemon = Daemon(store, data.settings, data.read_registry, data.read_head, lambda: run_at)
     replay(daemon.start, Feed(TRANSFERS, data.transfers, whole_number(F.col("block_number"))))
     daemon.run(feed_is_complete=True)
-    return daemon.store.snapshot().read(LEADERBOARD).drop("created_at", "updated_at")
+    return store.snapshot().read(LEADERBOARD).drop("created_at", "updated_at")
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of raw explorer answers into a typed table that has each transfer once."""
     data = Deployment(spark, data_dir)
     store = data.empty_store()
-    start = partial(responses.start_response_ingest, token=data.settings.token, store=store)
+    start = partial(responses.start_response_ingest, settings=data.settings, store=store)
     replay(start, _as_it_arrived(data, TRANSFER_RESPONSES))
     return store.snapshot().read(responses.FETCHED_TRANSFERS)
 

@@ -20,7 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles more classes than the default cache holds, and the next run needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,17 +5,17 @@ one it also tells the optimizer its true size, so the next join is broadcast if
 """
 
 import atexit
-import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from payledger.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_lock = Lock()
+_own_folders: dict[str, str] = {}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -46,13 +48,6 @@ def write_table(rows: DataFrame, path: str, **measures: Column) -> Written:
     return Written(read_back, measured.pop("row_count"), measured)
 
 
-@cache
-def _own_local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="payledger-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may do without naming one."""
     context = spark.sparkContext
@@ -61,12 +56,28 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise NoSharedFolder(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _own_local_folder()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    """This process's part of the shared folder, which it removes when it ends."""
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = f"{shared}/payledger-{uuid4().hex}"
+            atexit.register(_remove_at_exit, Files(spark), _own_folders[shared])
+        return _own_folders[shared]
+
+
+def _remove_at_exit(files: Files, folder: str) -> None:
+    # A Java process that has already gone cannot be asked.
+    with suppress(Py4JError, ConnectionError):
+        files.remove(folder)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    path = f"{shared_folder(spark)}/payledger-{purpose}-{uuid4().hex}"
+    """A new, unused path that lasts until the enclosing `scratch_scope` or the process ends."""
+    path = f"{_own_folder(spark)}/{purpose}-{uuid4().hex}"
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path

@@ -146,6 +146,10 @@ class Draft(Snapshot):
         """Make existing Parquet files the whole table. They are never copied or changed."""
         self.folders[table.name] = [Folder(self.store.files.qualify(path), None)]
 
+    def branch_from(self, other: Snapshot) -> None:
+        """Start from the state of another store, sharing its files and never changing them."""
+        self.folders, self.properties = deepcopy((other.folders, other.properties))
+
     def drop(self, table_name: str) -> None:
         """Leave a table out of the next version, if it is in this one."""
         self.folders.pop(table_name, None)

@@ -16,7 +16,7 @@ from payledger.jobs.sync import sync_transfers
 from payledger.operators.registry import Registry
 from payledger.operators.transfers import valid_transfers
 from payledger.session import side_by_side
-from payledger.settings import POLL_SECONDS
+from payledger.settings import POLL_SECONDS, Settings
 from payledger.sources.run_log import logged_run
 from payledger.sources.schemas import TYPED_TRANSFERS, Table
 from payledger.sources.store import Draft, Store
@@ -40,6 +40,7 @@ class Daemon:
     """
 
     store: Store
+    settings: Settings
     read_registry: Callable[[], Registry]
     read_head: Callable[[], int]
     clock: Callable[[], datetime] = utc_now
@@ -86,7 +87,7 @@ class Daemon:
             logger.exception("The run failed. Its transfers stay pending for the next one.")
 
     def _land(self, draft: Draft, raw: DataFrame) -> None:
-        valid = valid_transfers(raw, self.read_registry().settings.token)
+        valid = valid_transfers(raw, self.settings.token)
         landed, _ = side_by_side(
             draft.spark,
             lambda: draft.append(PENDING_TRANSFERS, valid, highest=F.max("block_number")),

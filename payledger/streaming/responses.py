@@ -13,6 +13,7 @@ from payledger.operators.ordering import first_per
 from payledger.operators.responses import fetch_succeeded, parse_responses, response_elements
 from payledger.operators.transfers import rejected_transfers, tracked_transfers
 from payledger.session import side_by_side
+from payledger.settings import Settings
 from payledger.sources.schemas import (
     REJECTED_ELEMENTS,
     TIME,
@@ -88,10 +89,10 @@ def _ingest(token: str, draft: Draft, answers: DataFrame) -> None:
 
 
 def start_response_ingest(
-    answers: DataFrame, token: str, store: Store, every: timedelta | None = None
+    answers: DataFrame, settings: Settings, store: Store, every: timedelta | None = None
 ) -> StreamingQuery:
     """Merge the token's transfers into `FETCHED_TRANSFERS`, and quarantine what cannot be used."""
-    return start_job(answers, store, "response_ingest", partial(_ingest, token), every)
+    return start_job(answers, store, "response_ingest", partial(_ingest, settings.token), every)
 
 
 def start_failure_rate(
