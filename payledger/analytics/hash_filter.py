@@ -1,58 +1,24 @@
-"""A compact summary of the ledger's hashes, to screen new ones before any exact lookup.
+"""A compact summary of the ledger's hashes, to screen new ones before any exact lookup."""
 
-It is a split-block Bloom filter kept as a table with one row per block. All bits of a hash lie in
-one block, so building is a grouped `bit_or` and probing is an equi-join, and no machine ever has
-to hold the whole filter. It takes about 2.5 bytes per hash and wrongly passes about 1 hash in 700.
-"""
-
-from functools import reduce
-from math import ceil
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from payledger.operators.bloom import BLOCK_COLUMNS, BloomFilter, blocks_for
 from payledger.sources.schemas import Table
 from payledger.sources.store import Draft, Snapshot
 
-HASHES_PER_BLOCK = 16
-WORDS = [f"word_{index}" for index in range(4)]
-
-HASH_FILTER = Table("ledger_hash_filter", {"block": "bigint", **dict.fromkeys(WORDS, "bigint")})
+HASH_FILTER = Table("ledger_hash_filter", BLOCK_COLUMNS)
 BLOCK_COUNT = "ledger_hash_filter_blocks"
 
 
-def _block(block_count: int) -> Column:
-    return F.pmod(F.xxhash64("tx_hash"), F.lit(block_count)).alias("block")
-
-
-def _bit_masks() -> dict[str, Column]:
-    """Two bits in each word, each chosen by its own six bits of a second hash."""
-    choices = F.xxhash64(F.lit("bits"), "tx_hash")
-
-    def bit(number: int) -> Column:
-        position = F.shiftright(choices, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(WORDS)}
-
-
 def write_hash_filter(draft: Draft, ledger: DataFrame) -> None:
-    """Stage a filter that is sized for this ledger."""
-    block_count = max(1, ceil(ledger.count() / HASHES_PER_BLOCK))
-    words = [F.bit_or(mask).alias(word) for word, mask in _bit_masks().items()]
-    draft.replace(HASH_FILTER, ledger.groupBy(_block(block_count)).agg(*words))
-    draft.properties[BLOCK_COUNT] = block_count
+    """Stage a Bloom filter that is sized for this ledger."""
+    bloom = BloomFilter(["tx_hash"], blocks_for(ledger.count()))
+    draft.replace(HASH_FILTER, bloom.build(ledger))
+    draft.properties[BLOCK_COUNT] = bloom.block_count
 
 
 def screen_hashes(state: Snapshot, rows: DataFrame) -> DataFrame:
     """Each distinct `tx_hash`, with `maybe_stored` false only if the ledger surely lacks it."""
+    bloom = BloomFilter(["tx_hash"], state.properties[BLOCK_COUNT])
     hashes = rows.select("tx_hash").dropna().distinct()
-    all_set = reduce(
-        and_, (F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _bit_masks().items())
-    )
-    return (
-        hashes.select("tx_hash", _block(state.properties[BLOCK_COUNT]))
-        .join(state.read(HASH_FILTER), "block", "left")
-        .select("tx_hash", all_set.alias("maybe_stored"))
-    )
+    return bloom.screen(hashes, state.read(HASH_FILTER), "maybe_stored")

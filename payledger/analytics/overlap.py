@@ -14,7 +14,7 @@ from payledger.operators.joins import lookup
 from payledger.operators.ordering import top_per
 from payledger.sources.scratch import materialize
 
-TILE_WALLETS = 1_000
+TILE_WALLETS = 200
 
 
 def _busyness() -> Column:

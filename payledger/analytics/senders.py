@@ -13,7 +13,7 @@ def spend_profile(ledger: DataFrame) -> DataFrame:
     """Per sender: how much it paid, how widely, when, under which name and mostly to whom."""
     payments = lowercase_addresses(ledger)
     # The least of these is the newest payment, and of several at one time that of the least hash.
-    newness = F.struct((timestamp(EPOCH) - F.col("block_time")).alias("age"), "tx_hash", "from_name")
+    newness = F.struct(timestamp(EPOCH) - F.col("block_time"), "tx_hash", "from_name")
     per_wallet = payments.groupBy("from_address", "to_address").agg(
         F.count("*").alias("payments"),
         total("value_usdc").alias("paid"),
@@ -21,7 +21,7 @@ def spend_profile(ledger: DataFrame) -> DataFrame:
         F.max("block_time").alias("last_at"),
         F.min(newness).alias("newest"),
     )
-    preference = F.struct((-F.col("paid")).alias("shortfall"), "to_address")
+    preference = F.struct(-F.col("paid"), "to_address")
     spending = per_wallet.groupBy("from_address").agg(
         F.min("newest")["from_name"].alias("from_name"),
         F.sum("payments").alias("payment_count"),

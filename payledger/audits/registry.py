@@ -47,7 +47,7 @@ def note_problems(registry: Registry) -> DataFrame:
 
 
 def unverified_payers(transfers: DataFrame, registry: Registry) -> DataFrame:
-    """Who pays providers without being a sender, with the name they have in the registry, if any."""
+    """Who pays providers without being a sender, with their name in the registry, if any."""
     incoming = lookup(transfers, registry.wallets("to_address"), "to_address", "semi")
     payers = (
         lookup(incoming, registry.senders, "from_address", "anti")

@@ -67,7 +67,7 @@ def _inbox(data: Deployment, table: schemas.Table) -> DataFrame:
 def _setup(data: Deployment, options: Options) -> DataFrame:
     """Take over existing state tables from the data folder, and create the missing ones."""
     with data.store.transaction() as draft:
-        maintenance.load_state(draft, data)
+        maintenance.load_state(draft, data, (*maintenance.STATE_TABLES, schemas.RUN_LOG))
         maintenance.set_up(draft, options.run_time)
     return state_status(data.store.snapshot())
 

@@ -37,8 +37,16 @@ def hex_number(text: Column) -> Column:
     return F.when(matches(text, "0x[0-9a-fA-F]{1,15}"), number)
 
 
-def _parse_whole(text: Column) -> Column:
-    """An array with the text as its one variant, which is null unless the text is complete JSON.
+def once(value: Column) -> Column:
+    """A costly value as a whole column that is computed only once per row.
+
+    The optimizer copies an ordinary expression into every later filter on it, but not a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def json_document(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one complete JSON value.
 
     Spark's parser stops at the end of the first value and ignores whatever follows. The text is
     therefore parsed as the first element of an array whose second and last element is the text's
@@ -48,21 +56,10 @@ def _parse_whole(text: Column) -> Column:
     enclosed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
 
     def only_value(parsed: Column) -> Column:
-        ends_there = (F.try_variant_get(parsed, "$[1]", "bigint") == checksum) & (
-            F.try_variant_get(parsed, "$[2]", "variant").isNull()
-        )
-        return F.when(ends_there, F.try_variant_get(parsed, "$[0]", "variant"))
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(enclosed)), only_value)
-
-
-def json_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
-
-    This is a generator, so it must be a whole column of a `select`. In return no filter is pushed
-    beneath it, and the text is parsed once however many members are read.
-    """
-    return F.explode_outer(_parse_whole(text))
+    return F.transform(F.array(F.try_parse_json(enclosed)), only_value)[0]
 
 
 def text_member(document: Column, name: str) -> Column:

@@ -1,7 +1,5 @@
 """Connected groups of addresses and of providers."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,17 @@ def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Put each node in the group of the first, in a random order, of itself and its neighbours."""
+    """Group each node with its leader's leader.
+
+    A node's leader is the first, in a random order, of itself and its neighbours.
+    """
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
-    return (
+    leaders = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("leader"))
         .groupBy("node")
         .agg(F.min("leader")["node"].alias("group"))
     )
+    return _relabel(leaders, "group", leaders)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,8 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes, each smaller than the last. No node's neighbours are ever listed.
     """
     passes = []
-    for seed in count():
-        groups = materialize(_choose_leaders(edges, seed))
+    while True:
+        # Keeping the order for two passes lets a hub's group take in all the hub's neighbours.
+        groups = materialize(_choose_leaders(edges, seed=len(passes) // 2))
         passes.append(groups)
         merged = _relabel(_relabel(edges.select("a", "b"), "a", groups), "b", groups)
         remaining = write_scratch(
@@ -81,8 +84,8 @@ def operator_groups(registry: Registry, ledger: DataFrame) -> DataFrame:
     providers = wallets.select("node").distinct()
     ids = lookup(registry.provider_ids.withColumnRenamed(ENTRY, "node"), providers, "node", "semi")
     claims = stack(
-        wallets.select("node", F.lit("wallet").alias("kind"), F.col("wallet_address").alias("text")),
-        ids.select("node", F.lit("id").alias("kind"), F.col("provider_id").alias("text")),
+        wallets.selectExpr("node", "'wallet' AS kind", "wallet_address AS text"),
+        ids.selectExpr("node", "'id' AS kind", "provider_id AS text"),
     ).where(F.col("text") != "")
 
     # Those who share a value are all linked to the first of them, and so never to each other.

@@ -8,6 +8,9 @@ from payledger.operators.joins import lookup, stack
 from payledger.operators.registry import Registry
 from payledger.sources.scratch import materialize, write_scratch
 
+# A valid address has at most 42 characters, so this many rows of a frontier are a few megabytes.
+BROADCAST_FRONTIER = 100_000
+
 
 def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
     """Where a wallet's funds could have gone: each address, the earliest block, and from whom.
@@ -45,6 +48,8 @@ def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
         known = state.rows.withColumn("known_block", F.col("arrival.first_block"))
         reached = [known.drop("is_news")]
         frontier = known.where("is_news").selectExpr("address AS from_address", "known_block")
+        if state.measures["news"] <= BROADCAST_FRONTIER:
+            frontier = F.broadcast(frontier)
         onward = lookup(moves, frontier, "from_address").where("block_number > known_block")
 
 

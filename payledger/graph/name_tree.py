@@ -68,7 +68,7 @@ def _double_reach(tree: DataFrame) -> DataFrame:
         stack(
             tree.select("namehash", *SPEND),
             linked.select("namehash", "next"),
-            linked.select(F.col("ancestor").alias("namehash"), *SPEND, F.lit(True).alias("pointed")),
+            linked.selectExpr("ancestor AS namehash", *SPEND, "true AS pointed"),
         )
         .groupBy("namehash")
         .agg(

@@ -92,7 +92,8 @@ def flow_rank(
 
     # The links are laid out for the join once, and only the values move after that.
     layout = ["id", "shard"]
-    links = _links(pairs, addresses, pool).repartition(*layout).sortWithinPartitions(*layout).cache()
+    links = _links(pairs, addresses, pool).repartition(*layout).sortWithinPartitions(*layout)
+    links.cache()
     try:
         for left in reversed(range(iterations)):
             values = _iterate(links, values)

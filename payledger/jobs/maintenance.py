@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from payledger.jobs.state import PAIR_FIGURES, has_cursor, write_cursor
+from payledger.jobs.state import forget_tallies, has_cursor, write_cursor
 from payledger.operators.leaderboard import refresh_leaderboard, reset_figures, wallet_stats
 from payledger.operators.payments import lowercase_addresses
 from payledger.session import side_by_side
@@ -56,6 +56,7 @@ def repair_address_case(draft: Draft, run_at: datetime) -> None:
         lambda: draft.replace(LEDGER, lowercase_addresses(ledger)),
         lambda: draft.replace(LEADERBOARD, board),
     )
+    forget_tallies(draft)
 
 
 def migrate_and_reset(draft: Draft, run_at: datetime, rewind: bool = False) -> None:
@@ -64,10 +65,11 @@ def migrate_and_reset(draft: Draft, run_at: datetime, rewind: bool = False) -> N
     The cursor stays where it is, so the payments behind it are gone for good, unless `rewind` sends
     it back to block 0 for the next run to book them again.
     """
-    for name in (*LEGACY_TABLES, PAIR_FIGURES.name):
+    for name in LEGACY_TABLES:
         draft.drop(name)
     # Only the declared columns are written, which leaves out the legacy ones where they exist.
     draft.replace(LEADERBOARD, reset_figures(draft.read(LEADERBOARD), run_at))
     draft.clear(LEDGER)
+    forget_tallies(draft)
     if rewind or not has_cursor(draft):
         write_cursor(draft, 0, run_at)

@@ -1,8 +1,8 @@
 """The tracker's state in a store, and the steps by which every job changes it.
 
-Beside the ledger and the leaderboard, the state holds the ledger's figures per wallet and sender.
-Distinct senders cannot be added up across runs, but they can be counted from these pairs, so a
-refresh never has to aggregate the ledger again.
+Beside the ledger and the leaderboard, the state holds every wallet's figures and the senders it has
+seen. A run adds its own payments and first-time senders to these figures, so they stay exact
+without the ledger ever being aggregated again.
 """
 
 from datetime import datetime
@@ -12,21 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.times import as_utc, timestamp
-from payledger.operators.joins import Keys, absent_from, one_row
-from payledger.operators.leaderboard import figures_per_pair, figures_per_wallet, payment_figures
+from payledger.operators.joins import Keys, absent_from, one_row, stack
+from payledger.operators.leaderboard import PAIR, combined_figures, payment_figures
 from payledger.sources.schemas import FIGURE_COLUMNS, LEADERBOARD, LEDGER, Table
 from payledger.sources.scratch import Written
 from payledger.sources.store import Draft, Snapshot
 
-PAIR_FIGURES = Table(
-    "wallet_sender_figures",
-    {
-        "wallet_address": "string",
-        "from_address": "string",
-        **{name: kind for name, kind in FIGURE_COLUMNS.items() if name != "unique_sender_count"},
-    },
-    resolve=figures_per_pair,
-)
+WALLET_STATS = Table("wallet_stats", {"wallet_address": "string", **FIGURE_COLUMNS})
+WALLET_SENDERS = Table("wallet_senders", dict.fromkeys(PAIR, "string"))
 
 
 class Cursor(NamedTuple):
@@ -75,11 +68,21 @@ def tally_payments(draft: Draft, added: Written) -> DataFrame:
 
     The first time, the whole ledger is counted.
     """
-    if not draft.has(PAIR_FIGURES):
-        draft.append(PAIR_FIGURES, figures_per_pair(payment_figures(draft.read(LEDGER))))
-    elif added.count:
-        draft.append(PAIR_FIGURES, figures_per_pair(payment_figures(added.rows)))
-    return figures_per_wallet(draft.read(PAIR_FIGURES))
+    if draft.has(WALLET_STATS) and not added.count:
+        return draft.read(WALLET_STATS)
+    payments = payment_figures(added.rows if draft.has(WALLET_STATS) else draft.read(LEDGER))
+    first_timers = append_missing(draft, WALLET_SENDERS, payments.select(*PAIR).distinct(), PAIR)
+    senders = "unique_sender_count"
+    new_senders = first_timers.rows.withColumn(senders, F.lit(1))
+    parts = stack(draft.read(WALLET_STATS), payments, new_senders)
+    stats = parts.groupBy("wallet_address").agg(*combined_figures(), F.sum(senders).alias(senders))
+    return draft.replace(WALLET_STATS, stats).rows
+
+
+def forget_tallies(draft: Draft) -> None:
+    """Make the next run count the whole ledger again, after a job has rewritten it."""
+    draft.drop(WALLET_STATS.name)
+    draft.drop(WALLET_SENDERS.name)
 
 
 def state_status(state: Snapshot) -> DataFrame:

@@ -45,7 +45,7 @@ def _choice_surprise(choice: str, all_payments: int) -> Column:
 
 
 def anomaly_scores(ledger: DataFrame) -> DataFrame:
-    """Every payment with its three surprises, their sum, the largest, and its place in the queue."""
+    """Every payment with its three surprises, their sum, the largest of them, and its rank."""
     units = F.greatest(F.col("value_usdc").cast("double"), F.lit(0.0)) * UNITS_PER_TOKEN
     shown = ["tx_hash", "from_address", "wallet_address", "block_time", "value_usdc"]
     payments = ledger.withColumns(

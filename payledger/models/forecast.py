@@ -25,7 +25,7 @@ def _weeks_ago(weeks: int) -> str:
 
 
 def _weekly_counts(ledger: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per wallet paid before the cutoff, its counts of recent weeks. Week 0 starts at the cutoff."""
+    """Per wallet paid before the cutoff, its recent weekly counts. Week 0 starts at the cutoff."""
     ago = -floor_divide(seconds_between(timestamp(cutoff), F.col("block_time")), WEEK_SECONDS)
     weeks = range(LAGS + TRAINING_WEEKS + 1)
     return (
@@ -50,7 +50,7 @@ def _fit_weights(counts: DataFrame) -> list[float]:
             for week in range(1, TRAINING_WEEKS + 1)
         )
     )
-    # The variance of a count grows with its size. Unweighted, the busiest wallet would decide alone.
+    # The variance of a count grows with its size. Unweighted, the busiest wallet would decide.
     weight = 1 / (1 + sum(F.col(lag) for lag in lags) / LAGS)
     examples = VectorAssembler(inputCols=lags, outputCol="features").transform(examples)
     regression = LinearRegression(

@@ -19,12 +19,15 @@ def _on_log_scale(measure: str) -> Column:
 
 
 def sender_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each sender's four measures, and its k-means cluster among their standardized logarithms."""
+    """Each sender's four measures, and its k-means cluster among their standardized logarithms.
+
+    Senders that do not differ in any measure are all in segment 0.
+    """
     senders = write_scratch(
         spend_profile(ledger).select("from_address", *MEASURES),
         **{measure: F.stddev_pop(_on_log_scale(measure)) for measure in MEASURES},
     )
-    if not senders.count:
+    if not any(senders.measures.values()):
         return senders.rows.withColumn("segment", F.lit(0))
     # Distances do not depend on the origin, so the points are scaled but not centred.
     scaled = {

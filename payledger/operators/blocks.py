@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payledger.errors import NoUsableHead
 from payledger.functions.numbers import or_zero
-from payledger.functions.parsing import has_member, hex_number, json_document, text_member
+from payledger.functions.parsing import has_member, hex_number, json_document, once, text_member
 from payledger.operators.joins import lookup, stack
 from payledger.operators.ordering import earlier_max, look_back
 from payledger.operators.responses import http_succeeded
@@ -59,9 +59,9 @@ def usable_heads(head_responses: DataFrame) -> DataFrame:
     height = hex_number(text_member(document, "result"))
     return (
         head_responses.where(http_succeeded())
-        .withColumn("document", json_document(F.col("body")))
+        .withColumn("document", once(json_document(F.col("body"))))
         .where(~has_member(document, "error"))
-        .select("poll_id", "fetched_at", height.alias("height"))
+        .select("poll_id", "fetched_at", once(height).alias("height"))
         .dropna(subset="height")
     )
 

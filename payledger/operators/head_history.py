@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from payledger.operators.joins import lookup
 from payledger.operators.ordering import first_per, numbered
-from payledger.sources.scratch import materialize
+from payledger.sources.scratch import materialize, write_scratch
 
 PAGE_SIZE = 32
 
 
+def _items_before_landing() -> Column:
+    """How many times on the open page precede `landed_at`, without the cost of a lambda."""
+    landed_at = F.col("landed_at")
+    position = F.array_position(F.sort_array(F.array_append("_times", landed_at)), landed_at)
+    return (position - 1).cast("int")
+
+
 class HeadHistory:
     """Usable head answers in time order, summarized in nested pages of bounded size.
 
@@ -21,12 +28,11 @@ class HeadHistory:
 
     def __init__(self, heads: DataFrame, page_size: int = PAGE_SIZE) -> None:
         self._page_size = page_size
-        in_order = numbered(heads, ["fetched_at", "poll_id"])
-        answers = in_order.count()
+        answers = write_scratch(heads)
         self._widths = [1]
-        while self._widths[0] * page_size < answers:
+        while self._widths[0] * page_size < answers.count:
             self._widths.insert(0, self._widths[0] * page_size)
-        self._pages = materialize(self._paginate(in_order))
+        self._pages = materialize(self._paginate(numbered(answers.rows, ["fetched_at", "poll_id"])))
 
     def _paginate(self, in_order: DataFrame) -> DataFrame:
         """One row per page. Its `width` is the number of answers behind each of its items."""
@@ -64,12 +70,11 @@ class HeadHistory:
         rows = transfers.withColumns(
             {"_page": F.lit(0).cast("bigint"), "known_head": F.lit(None).cast("bigint")}
         )
-        past_items = F.array_size(F.filter("_times", lambda time: time < F.col("landed_at")))
         known_head = F.greatest("known_head", F.array_max(F.slice("_heights", 1, "_item")))
         for width in self._widths:
             rows = (
                 self._open_page(rows, width)
-                .withColumn("_item", past_items)
+                .withColumn("_item", _items_before_landing())
                 .select(*transfers.columns, known_head.alias("known_head"), self._page_below())
             )
         return rows.drop("_page")
@@ -79,14 +84,12 @@ class HeadHistory:
 
         Transfers that no answer confirms yet have no row.
         """
-
-        def may_confirm(item: Column) -> Column:
-            late_enough = F.get("_times", item) >= F.col("landed_at")
-            return late_enough & (F.get("_heights", item) >= F.col("block_number") + depth)
-
         # The first promising item may owe its height to an answer from before the landing. The
-        # second lies wholly after the landing, so it surely confirms, and so do its own first.
-        promising = F.filter(F.sequence(F.lit(0), F.array_size("_times") - 1), may_confirm)
+        # second lies wholly after the landing, so it surely confirms, and so does its own first.
+        promising = F.filter(
+            F.sequence(_items_before_landing(), F.array_size("_times")),
+            lambda item: F.get("_heights", item) >= F.col("block_number") + depth,
+        )
         rows = transfers.withColumns({"_page": F.lit(0).cast("bigint"), "_sure": F.lit(False)})
         for width in self._widths[:-1]:
             followed = F.slice(promising, 1, F.when(F.col("_sure"), 1).otherwise(2))

@@ -6,12 +6,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payledger.operators.bloom import BloomFilter, blocks_for
 from payledger.sources.scratch import write_scratch
 
 Keys = str | Sequence[str]
 
 RANGE_CHUNK = 10_000
 
+# Beyond this many keys, Spark is unlikely to broadcast them as they are.
+FILTER_FROM_KEYS = 100_000
+# Bounds the broadcast Bloom filter to about 100 MB, however many keys there are.
+MAX_FILTER_BLOCKS = 1_500_000
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -37,16 +43,20 @@ def lookup(rows: DataFrame, directory: DataFrame, on: Keys, how: str = "inner")
 def absent_from(rows: DataFrame, history: DataFrame, on: Keys) -> DataFrame:
     """The rows, unique by key, whose key is not in a far larger table.
 
-    A plain anti join would shuffle all of `history` to add a handful of rows. Here its key column
-    is only scanned, within the range that the first key spans in `rows`, and filtered by their
-    keys, which Spark broadcasts when their written size allows.
+    A plain anti join would shuffle all of `history` to add a small share of new rows. Here its key
+    columns are only scanned, within the range that the first key spans in `rows`. They are thinned
+    out where they lie, by the new keys if these fit a broadcast and else by a Bloom filter of them.
     """
     keys = key_list(on)
     new = write_scratch(rows, least=F.min(keys[0]), greatest=F.max(keys[0]))
     if not new.count:
         return new.rows
-    nearby = history.where(F.col(keys[0]).between(new.measures["least"], new.measures["greatest"]))
-    known = nearby.select(*keys).join(new.rows.select(*keys), keys, "semi")
+    in_range = F.col(keys[0]).between(new.measures["least"], new.measures["greatest"])
+    suspects = history.where(in_range).select(*keys)
+    if new.count > FILTER_FROM_KEYS:
+        bloom = BloomFilter(keys, min(blocks_for(new.count), MAX_FILTER_BLOCKS))
+        suspects = bloom.screen(suspects, F.broadcast(bloom.build(new.rows)), "_hit").where("_hit")
+    known = suspects.join(new.rows.select(*keys), keys, "semi")
     return new.rows.join(known, keys, "anti").select(*rows.columns)
 
 

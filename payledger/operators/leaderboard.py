@@ -38,21 +38,14 @@ def combined_figures() -> list[Column]:
     ]
 
 
-def figures_per_pair(figures: DataFrame) -> DataFrame:
-    """Combine figures per wallet and sender, the finest grain that a refresh needs."""
-    return figures.groupBy(*PAIR).agg(*combined_figures())
-
-
-def figures_per_wallet(pairs: DataFrame) -> DataFrame:
-    """The five figures of each wallet, from one row per wallet and sender."""
-    senders = F.count("*").alias("unique_sender_count")
-    per_wallet = pairs.groupBy("wallet_address").agg(*combined_figures(), senders)
-    return per_wallet.select("wallet_address", *FIGURE_COLUMNS)
-
-
 def wallet_stats(ledger: DataFrame) -> DataFrame:
-    """The five all-time figures of every paid wallet. Going by sender first splits hot wallets."""
-    return figures_per_wallet(figures_per_pair(payment_figures(ledger)))
+    """The five all-time figures of every paid wallet.
+
+    The distinct count makes Spark aggregate by wallet and sender first, which splits hot wallets.
+    """
+    senders = F.count_distinct("from_address").alias("unique_sender_count")
+    stats = payment_figures(ledger).groupBy("wallet_address").agg(*combined_figures(), senders)
+    return stats.select("wallet_address", *FIGURE_COLUMNS)
 
 
 def with_figures(rows: DataFrame, stats: DataFrame) -> DataFrame:

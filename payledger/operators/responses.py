@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.numbers import or_zero
-from payledger.functions.parsing import json_document, text_member
+from payledger.functions.parsing import json_document, once, text_member
 
 # The explorer's words for a success, for an empty range and for being called too often.
 OK_STATUS = "1"
@@ -48,29 +48,27 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(message.contains(RATE_LIMIT_PHRASE), "rate_limited")
         .otherwise("api_error")
     )
-    result = F.when(
-        F.col("outcome") == "ok", F.try_variant_get(document, "$.result", RESULT_SCHEMA)
-    )
-    return (
-        responses.withColumn("document", json_document(body))
-        .withColumns(
-            {
-                "wallet": F.lower("wallet"),
-                "contract_address": F.lower("contract_address"),
-                "outcome": outcome,
-                "body_bytes": or_zero(F.octet_length("body")).cast("bigint"),
-            }
-        )
-        .withColumn("result", result)
-        .drop("document")
+    judged = responses.withColumn("document", once(json_document(body))).withColumn(
+        "outcome", once(outcome)
     )
 
+    def result(schema: str) -> Column:
+        return F.when(F.col("outcome") == "ok", F.try_variant_get(document, "$.result", schema))
+
+    return judged.withColumns(
+        {
+            "wallet": F.lower("wallet"),
+            "contract_address": F.lower("contract_address"),
+            "body_bytes": or_zero(F.octet_length("body")).cast("bigint"),
+            "transfer_count": or_zero(F.array_size(result("array<variant>"))).cast("bigint"),
+            "result": result(RESULT_SCHEMA),
+        }
+    ).drop("document")
+
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """One row per answer, with its outcome and its number of transfers. No body is shuffled."""
-    transfer_count = or_zero(F.array_size("result")).cast("bigint")
-    parsed = parse_responses(responses)
-    return parsed.withColumn("transfer_count", transfer_count).drop("body", "result").distinct()
+    return parse_responses(responses).drop("body", "result").distinct()
 
 
 def response_elements(parsed: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ _STATE_READERS = {
     LEDGER.name: lambda state: state.read(LEDGER),
     LEADERBOARD.name: lambda state: state.read(LEADERBOARD),
     GLOBAL_STATE.name: cursor_table,
-    RUN_LOG.name: lambda state: read_run_log(state.store),
+    RUN_LOG.name: read_run_log,
 }
 
 

@@ -101,7 +101,8 @@ def sync_scheduled_with_restart(
 
     def run(head: int, stop: bool = False) -> sync.SyncResult:
         with logged_run(store) as draft:
-            result = sync.sync_transfer_log(draft, data.transfers, data.read_registry(), head, run_at)
+            registry = data.read_registry()
+            result = sync.sync_transfer_log(draft, data.transfers, registry, head, run_at)
             if stop:
                 raise _StoppedByDrill("stopped before the commit by a recovery drill")
             return result

@@ -1,6 +1,7 @@
 -- Every explorer answer once, with its outcome.
 WITH parsed AS (
-    SELECT DISTINCT * REPLACE (lower(wallet) AS wallet, lower(contract_address) AS contract_address),
+    SELECT DISTINCT
+        * REPLACE (lower(wallet) AS wallet, lower(contract_address) AS contract_address),
         CASE WHEN json_valid(body) THEN body END AS document
     FROM transfer_responses
 )

@@ -1,7 +1,8 @@
 -- Per day, how long payments took to reach the ledger.
 WITH days AS (
     SELECT block_time::DATE AS payment_date, count(*) AS n,
-        list_sort(list(floor((epoch_us(created_at) - epoch_us(block_time)) / 1000000)::BIGINT)) AS lags
+        list_sort(list(floor((epoch_us(created_at) - epoch_us(block_time)) / 1000000)::BIGINT))
+            AS lags
     FROM ledger
     WHERE created_at IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,8 @@
 -- The addresses that a wallet's funds can reach, by listing every transfer that ends a trail.
 WITH RECURSIVE moves AS (
-    SELECT DISTINCT from_address, to_address, block_number FROM tracked_transfers WHERE value_usdc > 0
+    SELECT DISTINCT from_address, to_address, block_number
+    FROM tracked_transfers
+    WHERE value_usdc > 0
 ), trail_ends AS (
     SELECT * FROM moves WHERE from_address = '0x047bdb201fa199858243131e8589ba35013abc5e'
     UNION

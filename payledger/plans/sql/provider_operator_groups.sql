@@ -3,7 +3,8 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT a.provider_entry_namehash AS a, b.provider_entry_namehash AS b
     FROM discover_providers a
     JOIN discover_providers b
-        ON nullif(a.wallet_address, '') = b.wallet_address OR nullif(a.provider_id, '') = b.provider_id
+        ON nullif(a.wallet_address, '') = b.wallet_address
+        OR nullif(a.provider_id, '') = b.provider_id
 ), connected AS (
     SELECT provider_entry_namehash, provider_entry_namehash AS other FROM provider_identities
     UNION

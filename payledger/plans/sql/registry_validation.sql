@@ -16,5 +16,7 @@ WITH noted AS (
 )
 SELECT namehash, problem, full_name
 FROM checked
-UNPIVOT (applies FOR problem IN (no_wallet, no_id, several_wallets, several_ids, bad_wallet, bad_id))
+UNPIVOT (
+    applies FOR problem IN (no_wallet, no_id, several_wallets, several_ids, bad_wallet, bad_id)
+)
 WHERE applies

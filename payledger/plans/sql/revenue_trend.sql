@@ -2,7 +2,8 @@
 WITH spans AS (
     SELECT wallet_address, min(payment_date) AS first_day FROM wallet_daily_revenue GROUP BY ALL
 ), calendar AS (
-    SELECT *, unnest(generate_series(0, (SELECT max(block_time)::DATE FROM ledger) - first_day)) AS x
+    SELECT *,
+        unnest(generate_series(0, (SELECT max(block_time)::DATE FROM ledger) - first_day)) AS x
     FROM spans
 ), points AS (
     SELECT c.wallet_address, x, coalesce(total_usdc, 0) AS y

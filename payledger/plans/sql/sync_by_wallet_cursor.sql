@@ -1,7 +1,9 @@
 -- The leaderboard rows that a run with one cursor per wallet writes.
 WITH providers AS (
     SELECT *, (
-        SELECT coalesce(max(block_number) + 1, 0) FROM ledger WHERE lower(to_address) = wallet_address
+        SELECT coalesce(max(block_number) + 1, 0)
+        FROM ledger
+        WHERE lower(to_address) = wallet_address
     ) AS from_block
     FROM namespace_providers
     WHERE namespace = 'grid-beta'

@@ -1,4 +1,4 @@
-"""The steps of the main job, each on its own, from the registry and raw input to the leaderboard."""
+"""The steps of the main job, each on its own, from raw input to the leaderboard."""
 
 from datetime import datetime
 
@@ -47,7 +47,8 @@ def chain_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the confirmed blocks of the next run, and the cursor that it will leave."""
     data = Deployment(spark, data_dir)
-    return blocks.describe_next_range(data.global_state, data.read_head(), data.settings.safety_buffer)
+    head = data.read_head()
+    return blocks.describe_next_range(data.global_state, head, data.settings.safety_buffer)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def refresh_leaderboard(
 
 
 def mixed_case_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored address spellings that the case repair would change, with their row counts."""
+    """List the stored address spellings that the case repair would change, with row counts."""
     data = Deployment(spark, data_dir)
     return stack(
         payments.mixed_case_spellings(data.ledger),

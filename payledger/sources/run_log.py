@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from payledger.functions.times import utc_now
 from payledger.sources.schemas import RUN_LOG
-from payledger.sources.store import Draft, Store
+from payledger.sources.store import Draft, Snapshot, Store
 
 
 def _log_folder(store: Store) -> str:
-    return f"{store.root}/{RUN_LOG.name}"
+    return f"{store.root}/runs"
 
 
 @contextmanager
@@ -36,10 +36,11 @@ def logged_run(store: Store) -> Iterator[Draft]:
     log("finished_at")
 
 
-def read_run_log(store: Store) -> DataFrame:
-    """One row per logged run of a store."""
-    if not store.files.exists(_log_folder(store)):
-        return RUN_LOG.read(store.spark)
-    events = store.spark.read.schema(RUN_LOG.ddl).json(_log_folder(store))
+def read_run_log(state: Snapshot) -> DataFrame:
+    """One row per run: those that the store took over at its setup, and all logged since."""
+    earlier_runs, folder = state.read(RUN_LOG), _log_folder(state.store)
+    if not state.store.files.exists(folder):
+        return earlier_runs
+    events = state.spark.read.schema(RUN_LOG.ddl).json(folder)
     details = [F.max(name).alias(name) for name in RUN_LOG.columns if name != "run_id"]
-    return events.groupBy("run_id").agg(*details)
+    return events.groupBy("run_id").agg(*details).unionByName(earlier_runs)

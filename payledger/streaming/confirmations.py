@@ -34,10 +34,11 @@ RELEASED_TRANSFERS = Table(
 
 
 def _release_confirmed(depth: int, draft: Draft, arrivals: DataFrame) -> None:
+    heads, transfers = arrivals.dropna(subset="poll_id"), arrivals.dropna(subset="seq")
     new_heads, _ = side_by_side(
         draft.spark,
-        lambda: draft.append(CHAIN_HEADS, arrivals.dropna(subset="poll_id"), first=F.min("fetched_at")),
-        lambda: draft.append(HELD_TRANSFERS, arrivals.dropna(subset="seq").distinct()),
+        lambda: draft.append(CHAIN_HEADS, heads, first=F.min("fetched_at")),
+        lambda: draft.append(HELD_TRANSFERS, transfers.distinct()),
     )
     held = draft.read(HELD_TRANSFERS)
     # A head that arrives out of order may confirm a released transfer earlier than was known.

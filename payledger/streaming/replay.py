@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payledger.functions.numbers import or_zero
 from payledger.sources.files import Files
 from payledger.sources.schemas import Table
 from payledger.sources.scratch import scratch_folder, scratch_scope
@@ -27,10 +28,8 @@ def _cut_into_deliveries(feed: Feed, deliveries: int) -> str:
     """Write the rows to folders of similar size, such that equal order values stay together."""
     shares = [cut / deliveries for cut in range(1, deliveries + 1)]
     bounds = feed.rows.agg(F.percentile_approx(feed.order, shares, CUT_ACCURACY)).scalar()
-    number = sum(
-        (F.when(feed.order > F.get("bounds", cut), 1).otherwise(0) for cut in range(deliveries - 1)),
-        start=F.lit(0),
-    )
+    passed = F.filter(F.slice("bounds", 1, deliveries - 1), lambda bound: bound < feed.order)
+    number = or_zero(F.array_size(passed))
     folder = scratch_folder(feed.rows.sparkSession, "deliveries")
     numbered = feed.rows.withColumn("bounds", bounds).withColumn("delivery", number).drop("bounds")
     numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")

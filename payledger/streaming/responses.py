@@ -76,9 +76,8 @@ def _ingest(token: str, draft: Draft, answers: DataFrame) -> None:
     new_ids = append_missing(draft, INGESTED_ANSWERS, ids, "response_id").rows
     fresh = lookup(parsed, new_ids, "response_id", "semi")
 
-    elements = response_elements(fresh)
-    sightings = tracked_transfers(elements, token).withColumnRenamed("fetched_at", "first_fetched_at")
-    transfers = _per_transfer(sightings, F.count_distinct("response_id"))
+    elements = response_elements(fresh).withColumnRenamed("fetched_at", "first_fetched_at")
+    transfers = _per_transfer(tracked_transfers(elements, token), F.count_distinct("response_id"))
     failed = FAILED_ANSWERS.conform(fresh.where(~fetch_succeeded())).distinct()
     side_by_side(
         draft.spark,

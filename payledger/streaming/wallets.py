@@ -58,10 +58,11 @@ def start_wallet_stats(
 
 def _watch_silences(limit: timedelta, draft: Draft, payments: DataFrame) -> None:
     # No silence fits inside a slot as long as the limit, so only a slot's two ends matter.
+    slot = time_slot("block_time", limit).alias("slot")
     spells = write_scratch(
-        payments.groupBy(
-            F.lower("to_address").alias("wallet_address"), time_slot("block_time", limit).alias("slot")
-        ).agg(F.min("block_time").alias("first_at"), F.max("block_time").alias("last_payment_at")),
+        payments.groupBy(F.lower("to_address").alias("wallet_address"), slot).agg(
+            F.min("block_time").alias("first_at"), F.max("block_time").alias("last_payment_at")
+        ),
         latest=F.max("last_payment_at"),
     )
     if not spells.count:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
+from payledger.operators.payments import LEDGER_ADDRESSES
 from payledger.plans.deployment import CHECK_TIME, WATCHED_WALLET
 from payledger.sources import schemas
 from tests import rows
@@ -73,7 +74,8 @@ class OddMarket(Random):
     """The input tables of one seed."""
 
     def tables(self) -> dict[schemas.Table, list[dict]]:
-        providers = [f"p{n}.grid.hub" for n in range(16)] + [f"p{n}.grid-beta.hub" for n in range(6)]
+        providers = [f"p{n}.grid.hub" for n in range(16)]
+        providers += [f"p{n}.grid-beta.hub" for n in range(6)]
         transfers = self._transfers()
         return {
             schemas.ENTRIES: self._entries(providers),
@@ -135,7 +137,8 @@ class OddMarket(Random):
     def _notes(self, providers: list[str]) -> list[dict]:
         ids = [*(f"id{n}" for n in range(30)), "", "", "ID1", " id2", "ïd", WALLETS[2], None]
         wallets = [*WALLETS, WALLETS[1] + "\n", None]
-        table = [note("p0.grid.hub", "~wallet", WALLETS[0]), note("p0.grid.hub", "~provider-id", "0")]
+        table = [note("p0.grid.hub", "~wallet", WALLETS[0])]
+        table.append(note("p0.grid.hub", "~provider-id", "0"))
         for name in [*providers, "deep.p0.grid.hub", "gone"]:
             for _ in range(self.choice([0, 1, 1, 1, 1, 2])):
                 wallet = self.choice(wallets)
@@ -184,7 +187,7 @@ class OddMarket(Random):
             touching = [
                 row
                 for row in transfers
-                if wallet.lower() in (str(row[side]).lower() for side in ("from_address", "to_address"))
+                if wallet.lower() in {str(row[side]).lower() for side in LEDGER_ADDRESSES}
             ]
             good = rows.body_of(self.choices(touching or transfers, k=self.randint(0, 8)))
             table.append(
@@ -227,7 +230,7 @@ class OddMarket(Random):
             lag = timedelta(seconds=self.choice([-0.5, 0, 1.5, 620, 620.9, 621, 9_000]))
             sender, wallet = self._skewed(SENDERS + STRANGERS[:6]), self._skewed(WALLETS[:-4])
             if number < 24:
-                sender, wallet = address(f"chain {number}"), address(f"chain {number + number % 9 // 2}")
+                sender, wallet = address(number), address(number + number % 9 // 2)
             table.append(
                 {
                     "tx_hash": hash_of(5 * number),

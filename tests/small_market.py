@@ -8,9 +8,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger import Settings
+from payledger.jobs.sync import SyncResult, sync_transfer_log
 from payledger.operators.registry import Registry
-from payledger.sources.schemas import ENTRIES, NOTES
-from tests.rows import address, entry, frame, hash_of, note, transfer, upper
+from payledger.operators.transfers import tracked_transfers
+from payledger.sources.run_log import logged_run
+from payledger.sources.schemas import ENTRIES, NOTES, TRANSFERS
+from payledger.sources.store import Store
+from tests.rows import RUN_AT, TOKEN, address, entry, frame, hash_of, note, transfer, upper
 
 # Would-be providers: their entry, the name of their wallet, and their id.
 CLAIMS = [
@@ -64,10 +68,23 @@ AT_HEAD_100 = {
 AT_HEAD_101 = {**AT_HEAD_100, "beta.grid.hub": (5, 2, 2), "gamma.grid.hub": (5, 2, 2)}
 
 
-def registry(spark: SparkSession, entries=ENTRY_ROWS, notes=NOTE_ROWS, **settings) -> Registry:
-    return Registry(frame(spark, ENTRIES, entries), frame(spark, NOTES, notes), Settings(**settings))
+def registry(spark: SparkSession, notes=NOTE_ROWS, **settings) -> Registry:
+    entries = frame(spark, ENTRIES, ENTRY_ROWS)
+    return Registry(entries, frame(spark, NOTES, notes), Settings(**settings))
+
+
+def tracked(spark: SparkSession, transfers=TRANSFER_ROWS) -> DataFrame:
+    return tracked_transfers(frame(spark, TRANSFERS, transfers), TOKEN)
+
+
+def run(store: Store, head: int, transfers=TRANSFER_ROWS, **registry_changes) -> SyncResult:
+    """Make and commit one run of the main job."""
+    raw = frame(store.spark, TRANSFERS, transfers)
+    names = registry(store.spark, **registry_changes)
+    with logged_run(store) as draft:
+        return sync_transfer_log(draft, raw, names, head, RUN_AT)
 
 
 def standings(board: DataFrame) -> dict[str, tuple]:
     figures = ["total_usdc_received", "transaction_count", "unique_sender_count"]
-    return {name: tuple(rest) for name, *rest in board.select("provider_entry_name", *figures).collect()}
+    return {row[0]: row[1:] for row in board.select("provider_entry_name", *figures).collect()}
