@@ -65,6 +65,10 @@ def next_blocks(draft: Draft, registry: Registry, head: int) -> BlockRange:
     return BlockRange(read_cursor(draft).block, head, registry.settings.safety_buffer)
 
 
+def _idle(draft: Draft, blocks: BlockRange) -> SyncResult:
+    return SyncResult(blocks, LEDGER.read(draft.spark), 0)
+
+
 def sync_transfers(
     draft: Draft, transfers: DataFrame, registry: Registry, head: int, run_at: datetime
 ) -> SyncResult:
@@ -72,9 +76,8 @@ def sync_transfers(
 
     If no block was confirmed since the last run, nothing changes, and new providers wait too.
     """
-    blocks = next_blocks(draft, registry, head)
-    if blocks.up_to_date:
-        return SyncResult(blocks, LEDGER.read(draft.spark), 0)
+    if (blocks := next_blocks(draft, registry, head)).up_to_date:
+        return _idle(draft, blocks)
     payments = verified_payments(blocks.select(transfers), registry)
 
     def update_tables() -> Written:
@@ -96,11 +99,15 @@ def sync_transfer_log(
     draft: Draft, raw: DataFrame, registry: Registry, head: int, run_at: datetime
 ) -> SyncResult:
     """Stage one run over the raw transfer log. Malformed rows go to a quarantine table."""
+    if (blocks := next_blocks(draft, registry, head)).up_to_date:
+        return _idle(draft, blocks)
     transfers = tracked_transfers(raw, registry.settings.token)
-    steps = [lambda: sync_transfers(draft, transfers, registry, head, run_at)]
-    if not next_blocks(draft, registry, head).up_to_date:
-        steps.append(lambda: quarantine_transfers(draft, raw))
-    return side_by_side(draft.spark, *steps)[0]
+    result, _ = side_by_side(
+        draft.spark,
+        lambda: sync_transfers(draft, transfers, registry, head, run_at),
+        lambda: quarantine_transfers(draft, raw),
+    )
+    return result
 
 
 def sync_responses(
@@ -111,29 +118,35 @@ def sync_responses(
     A request that failed holds up neither other wallets nor the cursor. It is kept in the table of
     failed ranges, from which `replay_ranges` recovers its payments.
     """
+    if (blocks := next_blocks(draft, registry, head)).up_to_date:
+        return _idle(draft, blocks)
     position = ["response_id", "element_index"]
-    elements = responses.response_elements(responses.parse_responses(answers))
+    parsed = materialize(responses.parse_responses(answers).drop("body"))
+    elements = responses.response_elements(parsed)
     incoming = (
         tracked_transfers(elements, registry.settings.token)
         .where(F.col("to_address") == F.col("wallet"))
         .withColumn("seq", F.struct(*position))
     )
     rejected = rejected_transfers(elements).distinct()
-    steps = [lambda: sync_transfers(draft, incoming, registry, head, run_at)]
-    if not next_blocks(draft, registry, head).up_to_date:
-        steps.append(lambda: record_failed_ranges(draft, answers))
-        steps.append(lambda: append_missing(draft, REJECTED_ELEMENTS, rejected, position))
-    return side_by_side(draft.spark, *steps)[0]
+    result, *_ = side_by_side(
+        draft.spark,
+        lambda: sync_transfers(draft, incoming, registry, head, run_at),
+        lambda: _record_failures(draft, parsed),
+        lambda: append_missing(draft, REJECTED_ELEMENTS, rejected, position),
+    )
+    return result
+
+
+def _record_failures(draft: Draft, parsed: DataFrame) -> Written:
+    requests = parsed.select(*responses.REQUEST).distinct()
+    not_asked_again = draft.read(FAILED_RANGES).join(requests, responses.REQUEST, "anti")
+    return draft.replace(FAILED_RANGES, responses.failed_ranges(parsed).union(not_asked_again))
 
 
 def record_failed_ranges(draft: Draft, answers: DataFrame) -> Written:
-    """Bring the table of failed ranges up to date with the requests among these answers."""
-    classified = responses.classify_responses(answers)
-    not_asked_again = draft.read(FAILED_RANGES).join(
-        classified.select(*responses.REQUEST).distinct(), responses.REQUEST, "anti"
-    )
-    failed = responses.failed_ranges(classified).unionByName(not_asked_again)
-    return draft.replace(FAILED_RANGES, failed)
+    """Bring the table of failed ranges up to date with the requests among these raw answers."""
+    return _record_failures(draft, responses.parse_responses(answers))
 
 
 def replay_ranges(

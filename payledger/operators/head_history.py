@@ -8,6 +8,7 @@ from payledger.operators.ordering import first_per, numbered
 from payledger.sources.scratch import materialize, write_scratch
 
 PAGE_SIZE = 32
+ANSWER = ("fetched_at", "height", "poll_id")
 
 
 def _items_before_landing() -> Column:
@@ -20,8 +21,8 @@ def _items_before_landing() -> Column:
 class HeadHistory:
     """Usable head answers in time order, summarized in nested pages of bounded size.
 
-    A page at level 0 lists consecutive answers. A page at a higher level lists the last time and
-    the greatest height of consecutive pages below it. A transfer finds its answer by one equi-join
+    A page at the lowest level lists consecutive answers. A higher page lists the last answer and
+    the peak height of consecutive pages below it. A transfer finds its answer by one equi-join
     per level, so transfers are never sorted by time or paired with every answer, and are not even
     shuffled as long as the pages fit a broadcast. Twenty years of polls take four levels.
     """
@@ -36,18 +37,20 @@ class HeadHistory:
 
     def _paginate(self, in_order: DataFrame) -> DataFrame:
         """One row per page. Its `width` is the number of answers behind each of its items."""
+        last_answer = [F.max_by(name, "place").alias(name) for name in ANSWER]
         items = (
             in_order.withColumn("width", F.explode(F.lit(self._widths)))
             .groupBy("width", F.expr("(place - 1) div width").alias("item"))
-            .agg(*(F.max(name).alias(name) for name in ("fetched_at", "height", "poll_id")))
+            .agg(F.max("height").alias("peak"), *last_answer)
         )
-        listed = F.sort_array(F.collect_list(F.struct("item", "fetched_at", "height", "poll_id")))
+        listed = F.sort_array(F.collect_list(F.struct("item", "peak", *ANSWER)))
         return (
             items.groupBy("width", F.expr(f"item div {self._page_size}").alias("_page"))
             .agg(listed.alias("items"))
             .select(
                 "width",
                 "_page",
+                F.col("items.peak").alias("_peaks"),
                 F.col("items.fetched_at").alias("_times"),
                 F.col("items.height").alias("_heights"),
                 F.col("items.poll_id").alias("_polls"),
@@ -59,7 +62,7 @@ class HeadHistory:
         pages = self._pages.where(F.col("width") == width).drop("width")
         if width != self._widths[0]:
             return lookup(rows, pages, "_page", "left")
-        top = pages.select(F.struct("_times", "_heights", "_polls")).scalar()
+        top = pages.select(F.struct("_peaks", "_times", "_heights", "_polls")).scalar()
         return rows.withColumn("_top", top).select(*rows.columns, "_top.*")
 
     def _page_below(self) -> Column:
@@ -70,7 +73,7 @@ class HeadHistory:
         rows = transfers.withColumns(
             {"_page": F.lit(0).cast("bigint"), "known_head": F.lit(None).cast("bigint")}
         )
-        known_head = F.greatest("known_head", F.array_max(F.slice("_heights", 1, "_item")))
+        known_head = F.greatest("known_head", F.array_max(F.slice("_peaks", 1, "_item")))
         for width in self._widths:
             rows = (
                 self._open_page(rows, width)
@@ -84,29 +87,28 @@ class HeadHistory:
 
         Transfers that no answer confirms yet have no row.
         """
-        # The first promising item may owe its height to an answer from before the landing. The
-        # second lies wholly after the landing, so it surely confirms, and so does its own first.
+        needed, start = F.col("block_number") + depth, F.col("_start")
         promising = F.filter(
-            F.sequence(_items_before_landing(), F.array_size("_times")),
-            lambda item: F.get("_heights", item) >= F.col("block_number") + depth,
+            F.sequence(start, F.array_size("_times")), lambda item: F.get("_peaks", item) >= needed
         )
-        rows = transfers.withColumns({"_page": F.lit(0).cast("bigint"), "_sure": F.lit(False)})
-        for width in self._widths[:-1]:
-            followed = F.slice(promising, 1, F.when(F.col("_sure"), 1).otherwise(2))
-            is_sure = F.col("_sure") | (F.col("_choice") > 0)
-            rows = (
+
+        def follow(rows: DataFrame, width: int) -> DataFrame:
+            # The item around the landing may owe its peak to an earlier answer. Unless its last
+            # answer settles the matter, the next promising item has to be followed as well.
+            items = F.when(F.get("_heights", start) >= needed, F.array(start))
+            return (
                 self._open_page(rows, width)
-                .select("*", F.posexplode(followed).alias("_choice", "_item"))
-                .select(*transfers.columns, self._page_below(), is_sure.alias("_sure"))
-            )
-        confirming = (
-            self._open_page(rows, 1)
-            .withColumn("_item", F.explode(F.slice(promising, 1, 1)))
-            .select(
-                *transfers.columns,
-                F.get("_polls", "_item").alias("poll_id"),
-                F.get("_times", "_item").alias("confirmed_at"),
-                F.get("_heights", "_item").alias("head_block"),
+                .withColumn("_start", _items_before_landing())
+                .withColumn("_item", F.explode(items.otherwise(F.slice(promising, 1, 2))))
             )
+
+        rows = transfers.withColumn("_page", F.lit(0).cast("bigint"))
+        for width in self._widths[:-1]:
+            rows = follow(rows, width).select(*transfers.columns, self._page_below())
+        confirming = follow(rows, 1).select(
+            *transfers.columns,
+            F.get("_polls", "_item").alias("poll_id"),
+            F.get("_times", "_item").alias("confirmed_at"),
+            F.get("_heights", "_item").alias("head_block"),
         )
         return first_per(confirming, "seq", ["confirmed_at", "poll_id"])

@@ -27,7 +27,7 @@ def incoming_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
 
 def verified_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
     """The transfers from a registered sender to a provider, with the names of both."""
-    return lookup(incoming_payments(transfers, registry), registry.senders, "from_address")
+    return incoming_payments(lookup(transfers, registry.senders, "from_address"), registry)
 
 
 def first_payment_per_hash(payments: DataFrame) -> DataFrame:

@@ -85,15 +85,17 @@ def response_elements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def failed_ranges(classified: DataFrame) -> DataFrame:
+def failed_ranges(parsed: DataFrame) -> DataFrame:
     """The requests that no attempt answered, with the outcome of the last attempt."""
-    last_attempt = F.max(F.struct("attempt", "fetched_at", "response_id", "outcome"))
+    attempt = ["attempt", "fetched_at", "response_id", "outcome"]
     return (
-        classified.groupBy(*REQUEST)
+        parsed.select(*REQUEST, *attempt)
+        .distinct()
+        .groupBy(*REQUEST)
         .agg(
             F.bool_or(fetch_succeeded()).alias("answered"),
             F.count("*").alias("answer_count"),
-            last_attempt.alias("last"),
+            F.max(F.struct(*attempt)).alias("last"),
         )
         .where(~F.col("answered"))
         .select(
