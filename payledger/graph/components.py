@@ -22,8 +22,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     A node's leader is the first, in a random order, of itself and its neighbours.
     """
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    # The join implies this filter on one side only. With it on both, they share one shuffle.
     leaders = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("leader"))
+        .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.min("leader")["node"].alias("group"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payledger.functions.numbers import total
 from payledger.operators.joins import lookup, stack
 from payledger.operators.registry import Registry
-from payledger.sources.scratch import materialize, write_scratch
+from payledger.sources.scratch import Generations, materialize
 
 # A valid address has at most 42 characters, so this many rows of a frontier are a few megabytes.
 BROADCAST_FRONTIER = 100_000
@@ -28,7 +28,7 @@ def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
         F.col("block_number").alias("first_block"), F.col("from_address").alias("via_address")
     )
     onward = moves.where(F.col("from_address") == source)
-    reached = []
+    reached, states = [], Generations()
     while True:
         offers = onward.select(
             F.col("to_address").alias("address"),
@@ -37,7 +37,7 @@ def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
         )
         best = F.min("arrival")
         is_news = ~best["first_block"].eqNullSafe(F.min("known_block"))
-        state = write_scratch(
+        state = states.write(
             stack(offers, *reached)
             .groupBy("address")
             .agg(best.alias("arrival"), is_news.alias("is_news")),

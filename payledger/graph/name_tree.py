@@ -11,7 +11,7 @@ from payledger.functions.numbers import TOTAL, or_zero, total
 from payledger.graph.components import connected_components
 from payledger.operators.joins import lookup, stack
 from payledger.operators.registry import ROOT_HASH, account_directory
-from payledger.sources.scratch import materialize, write_scratch
+from payledger.sources.scratch import Generations, materialize, write_scratch
 
 SPEND = ["payment_count", "total_usdc", "sender_count"]
 
@@ -93,9 +93,9 @@ def _cycle_sums(tree: DataFrame, own: DataFrame) -> DataFrame:
 
 
 def _subtree_sums(own: DataFrame) -> DataFrame:
-    tree, ancestors_before = own, None
+    tree, ancestors_before, trees = own, None, Generations()
     while True:
-        doubled = write_scratch(
+        doubled = trees.write(
             _double_reach(tree), pointers=F.count("ancestor"), ancestors=F.count("is_ancestor")
         )
         tree, ancestors = doubled.rows, doubled.measures["ancestors"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions.numbers import or_zero
 from payledger.operators.joins import lookup, stack
-from payledger.sources.scratch import Written, materialize, write_scratch
+from payledger.sources.scratch import Generations, Written, materialize, write_scratch
 
 DAMPING = 0.85
 POOL_ID = -1
@@ -94,11 +94,12 @@ def flow_rank(
     layout = ["id", "shard"]
     links = _links(pairs, addresses, pool).repartition(*layout).sortWithinPartitions(*layout)
     links.cache()
+    states = Generations()
     try:
         for left in reversed(range(iterations)):
             values = _iterate(links, values)
             if left % ITERATIONS_PER_TABLE == 0:
-                values = materialize(values)
+                values = states.write(values).rows
     finally:
         links.unpersist()
 

@@ -18,6 +18,11 @@ def _on_log_scale(measure: str) -> Column:
     return F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0)))
 
 
+def _deviation(value: Column) -> Column:
+    """Aggregate: the standard deviation, or null for a constant, whose own would be mere noise."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def sender_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each sender's four measures, and its k-means cluster among their standardized logarithms.
 
@@ -25,7 +30,7 @@ def sender_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> Data
     """
     senders = write_scratch(
         spend_profile(ledger).select("from_address", *MEASURES),
-        **{measure: F.stddev_pop(_on_log_scale(measure)) for measure in MEASURES},
+        **{measure: _deviation(_on_log_scale(measure)) for measure in MEASURES},
     )
     if not any(senders.measures.values()):
         return senders.rows.withColumn("segment", F.lit(0))

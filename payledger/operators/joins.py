@@ -52,24 +52,29 @@ def absent_from(rows: DataFrame, history: DataFrame, on: Keys) -> DataFrame:
     if not new.count:
         return new.rows
     in_range = F.col(keys[0]).between(new.measures["least"], new.measures["greatest"])
-    suspects = history.where(in_range).select(*keys)
-    if new.count > FILTER_FROM_KEYS:
+    old_keys, new_keys = history.where(in_range).select(*keys), new.rows.select(*keys)
+    if new.count <= FILTER_FROM_KEYS:
+        known = old_keys.join(new_keys, keys, "semi")
+    else:
         bloom = BloomFilter(keys, min(blocks_for(new.count), MAX_FILTER_BLOCKS))
-        suspects = bloom.screen(suspects, F.broadcast(bloom.build(new.rows)), "_hit").where("_hit")
-    known = suspects.join(new.rows.select(*keys), keys, "semi")
+        screened = bloom.screen(old_keys, F.broadcast(bloom.build(new_keys)), "_suspect")
+        # These are usually few. Once that is known, the many new rows need no shuffle.
+        known = materialize(screened.where("_suspect").join(new_keys, keys, "semi"))
     return new.rows.join(known, keys, "anti").select(*rows.columns)
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Each row once for every whole number from `first` to `last`, to join on in place of a range.
 
-    A long range is cut into chunks that are spread over the tasks before they are expanded.
+    A long range is cut into chunks that are spread over the tasks before they are expanded. The
+    number of tasks is fixed, since Spark would merge partitions that look as small as these do.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.col("_chunk")
     return (
         rows.where(first <= last)
         .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-        .repartition(F.xxhash64(*rows.columns, chunk))
+        .repartition(tasks, F.xxhash64(*rows.columns, chunk))
         .withColumn(name, F.explode(F.sequence(chunk, F.least(last, chunk + (RANGE_CHUNK - 1)))))
         .drop("_chunk")
     )

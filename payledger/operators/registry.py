@@ -68,7 +68,10 @@ def _fits_ledger() -> Column:
 
 @dataclass(frozen=True)
 class Registry:
-    """The views of the registry that one run works with. Make a new one for each run."""
+    """The views of the registry that one run works with.
+
+    Make a new one for each run: it keeps a scratch table, which ends with the run that wrote it.
+    """
 
     entries: DataFrame
     notes: DataFrame

@@ -9,7 +9,7 @@ class Files:
     """The session's Hadoop file systems, for the few things that are not DataFrame writes."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):

@@ -105,3 +105,18 @@ def write_scratch(rows: DataFrame, **measures: Column) -> Written:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, and go on from a scratch table."""
     return write_scratch(rows).rows
+
+
+class Generations:
+    """The successive states of an iterative job. Writing one removes the one before it."""
+
+    def __init__(self) -> None:
+        self._current: str | None = None
+
+    def write(self, rows: DataFrame, **measures: Column) -> Written:
+        """Write the next state, which may be computed from the current one."""
+        superseded, self._current = self._current, scratch_folder(rows.sparkSession, "generation")
+        written = write_table(rows, self._current, **measures)
+        if superseded:
+            Files(rows.sparkSession).remove(superseded)
+        return written

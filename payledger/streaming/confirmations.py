@@ -1,6 +1,6 @@
 """Holding landed transfers until a stream of chain heads shows them deep enough."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,19 +33,24 @@ RELEASED_TRANSFERS = Table(
 )
 
 
+def _add_heads(draft: Draft, heads: DataFrame) -> tuple[HeadHistory, datetime | None]:
+    """The history with these heads in it, and the time of the earliest of them."""
+    added = draft.append(CHAIN_HEADS, heads, earliest=F.min("fetched_at"))
+    return HeadHistory(draft.read(CHAIN_HEADS)), added.measures["earliest"]
+
+
 def _release_confirmed(depth: int, draft: Draft, arrivals: DataFrame) -> None:
     heads, transfers = arrivals.dropna(subset="poll_id"), arrivals.dropna(subset="seq")
-    new_heads, _ = side_by_side(
+    (history, earliest_new_head), _ = side_by_side(
         draft.spark,
-        lambda: draft.append(CHAIN_HEADS, heads, first=F.min("fetched_at")),
+        lambda: _add_heads(draft, heads),
         lambda: draft.append(HELD_TRANSFERS, transfers.distinct()),
     )
     held = draft.read(HELD_TRANSFERS)
     # A head that arrives out of order may confirm a released transfer earlier than was known.
-    in_doubt = F.col("confirmed_at") >= timestamp(new_heads.measures["first"])
+    in_doubt = F.col("confirmed_at") >= timestamp(earliest_new_head)
     reopened = HELD_TRANSFERS.conform(draft.read(RELEASED_TRANSFERS, written=in_doubt))
 
-    history = HeadHistory(draft.read(CHAIN_HEADS))
     released = draft.append(RELEASED_TRANSFERS, history.confirmations(held.union(reopened), depth))
     draft.replace(HELD_TRANSFERS, held.join(released.rows, "seq", "anti").distinct())
 

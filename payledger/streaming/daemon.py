@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.times import utc_now
 from payledger.jobs.landing import quarantine_transfers
-from payledger.jobs.sync import sync_transfers
+from payledger.jobs.sync import next_blocks, sync_transfers
 from payledger.operators.registry import Registry
 from payledger.operators.transfers import valid_transfers
 from payledger.session import side_by_side
@@ -30,6 +30,20 @@ PENDING_TRANSFERS = Table("pending_transfers", TYPED_TRANSFERS.columns)
 DELIVERED_BLOCK = "delivered_through_block"
 
 
+def _sync_pending(draft: Draft, registry: Registry, head: int, run_at: datetime) -> None:
+    """Stage a run over the pending transfers, and keep those that it does not reach."""
+    blocks = next_blocks(draft, registry, head)
+    if blocks.up_to_date:
+        return
+    pending = draft.read(PENDING_TRANSFERS).where("tracked")
+    unconfirmed = pending.where(F.col("block_number") > blocks.next_cursor)
+    side_by_side(
+        draft.spark,
+        lambda: sync_transfers(draft, pending, registry, head, run_at),
+        lambda: draft.replace(PENDING_TRANSFERS, unconfirmed),
+    )
+
+
 @dataclass
 class Daemon:
     """Makes one run per micro-batch, each with the registry and the chain head as they are then.
@@ -74,11 +88,7 @@ class Daemon:
             head = self.read_head()
             if not feed_is_complete:
                 head = min(head, draft.properties.get(DELIVERED_BLOCK, 0))
-            pending = draft.read(PENDING_TRANSFERS).where("tracked")
-            blocks = sync_transfers(draft, pending, self.read_registry(), head, self.clock()).blocks
-            if not blocks.up_to_date:
-                unconfirmed = pending.where(F.col("block_number") > blocks.next_cursor)
-                draft.replace(PENDING_TRANSFERS, unconfirmed)
+            _sync_pending(draft, self.read_registry(), head, self.clock())
 
     def _try_run(self) -> None:
         try:

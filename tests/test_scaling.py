@@ -73,9 +73,16 @@ def test_many_new_rows_thin_history_out_before_its_shuffle(
 ):
     monkeypatch.setattr(joins, "FILTER_FROM_KEYS", 100)
     monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", most_blocks)
+    plans = []
+
+    def explain_and_write(known: DataFrame) -> DataFrame:
+        plans.append(final_plan(known))
+        return materialize(known)
+
+    monkeypatch.setattr(joins, "materialize", explain_and_write)
     absent = joins.absent_from(spark.range(0, 30_000, 7).toDF("key"), materialize(skewed), "key")
     top_down = [r"hashpartitioning\(key", "Project", "Filter", r"BroadcastHashJoin \[filter_block"]
-    assert re.search(r".*\n.*".join(top_down), final_plan(absent))
+    assert re.search(r".*\n.*".join(top_down), plans[0])
     assert values(absent, "key") == list(range(21, 30_000, 21))
 
 
@@ -84,7 +91,7 @@ def test_first_per_limits_each_group_before_the_shuffle(skewed, final_plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_one_long_range_is_expanded_by_many_tasks(spark, wide_cluster):
+def test_one_long_range_is_expanded_by_many_tasks(spark):
     last = 20 * joins.RANGE_CHUNK + 3
     expanded = joins.expand_range(spark.range(2), F.lit(1), F.col("id") * last, "number")
     by_task = expanded.groupBy(F.spark_partition_id()).agg(F.sum("number").alias("sum"))
