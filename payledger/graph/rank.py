@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions.numbers import or_zero
 from payledger.operators.joins import lookup, stack
+from payledger.session import partitions_for
 from payledger.sources.scratch import Generations, Written, materialize, write_scratch
 
 DAMPING = 0.85
@@ -78,12 +79,12 @@ def flow_rank(
 
     An address that sent nothing spreads its score over all addresses. The scores sum to 1.
     """
-    pairs = materialize(
+    pairs = write_scratch(
         transfers.where("value_usdc > 0 AND from_address != to_address")
         .groupBy("from_address", "to_address")
         .agg(F.count_distinct("seq").alias("transfers"))
     )
-    addresses = write_scratch(_addresses(pairs, links_per_shard))
+    addresses = write_scratch(_addresses(pairs.rows, links_per_shard))
     if not addresses.count:
         return addresses.rows.select("address", F.lit(0.0).alias("score"))
     pool = F.expr(f"struct({POOL_ID}L AS id, {addresses.count // links_per_shard + 1}L AS shards)")
@@ -92,8 +93,9 @@ def flow_rank(
 
     # The links are laid out for the join once, and only the values move after that.
     layout = ["id", "shard"]
-    links = _links(pairs, addresses, pool).repartition(*layout).sortWithinPartitions(*layout)
-    links.cache()
+    partitions = partitions_for(transfers.sparkSession, pairs.count + 2 * addresses.count)
+    links = _links(pairs.rows, addresses, pool).repartition(partitions, *layout)
+    links = links.sortWithinPartitions(*layout).cache()
     states = Generations()
     try:
         for left in reversed(range(iterations)):

@@ -1,12 +1,13 @@
 """The streaming jobs, each replayed over the input tables with a restart after every batch."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.functions.parsing import whole_number
+from payledger.functions.times import time_slot
 from payledger.plans.deployment import RUN_TIME, Deployment
 from payledger.sources.schemas import (
     HEAD_RESPONSES,
@@ -29,7 +30,7 @@ ARRIVAL_TIMES = {
 
 
 def _as_it_arrived(data: Deployment, table: Table) -> Feed:
-    return Feed(table, data.read(table), F.col(ARRIVAL_TIMES[table]))
+    return Feed(table, data.read(table), time_slot(ARRIVAL_TIMES[table], timedelta(seconds=1)))
 
 
 def sync_daemon(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:

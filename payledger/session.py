@@ -8,7 +8,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ROWS_PER_PARTITION = 1_000_000
+
+# Streams remember keys for all time, so their state must not live on the executors' heaps.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_SETTINGS = {
+    **ON_DISK_STATE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
@@ -31,6 +42,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("payledger").config(map=settings).getOrCreate()
 
 
+def derive_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session whose settings start as those of `spark`, and can change without affecting it."""
+    derived = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if derived.conf.isModifiable(name):
+            derived.conf.set(name, value)
+    return derived
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """A shuffle width for where Spark cannot narrow it by itself: caches and streaming state."""
+    needed = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_PARTITION)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small one does not idle the cluster.
 

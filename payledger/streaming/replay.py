@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.numbers import or_zero
+from payledger.session import ON_DISK_STATE, derive_session, partitions_for
 from payledger.sources.files import Files
 from payledger.sources.schemas import Table
 from payledger.sources.scratch import scratch_folder, scratch_scope
@@ -17,23 +18,22 @@ CUT_ACCURACY = 100
 
 
 class Feed(NamedTuple):
-    """Stored rows, and the value by which they are delivered. Nulls go first."""
+    """Stored rows, and the number by which they are delivered. Nulls go first."""
 
     table: Table
     rows: DataFrame
     order: Column
 
 
-def _cut_into_deliveries(feed: Feed, deliveries: int) -> str:
-    """Write the rows to folders of similar size, such that equal order values stay together."""
+def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
+    """Write the rows to subfolders of similar size, equal order values together, and count them."""
     shares = [cut / deliveries for cut in range(1, deliveries + 1)]
-    bounds = feed.rows.agg(F.percentile_approx(feed.order, shares, CUT_ACCURACY)).scalar()
-    passed = F.filter(F.slice("bounds", 1, deliveries - 1), lambda bound: bound < feed.order)
-    number = or_zero(F.array_size(passed))
-    folder = scratch_folder(feed.rows.sparkSession, "deliveries")
-    numbered = feed.rows.withColumn("bounds", bounds).withColumn("delivery", number).drop("bounds")
-    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    return folder
+    quantiles = F.percentile_approx(feed.order, shares, CUT_ACCURACY)
+    row_count, bounds = feed.rows.agg(F.count("*"), quantiles).first()
+    passed = [or_zero((feed.order > bound).cast("int")) for bound in (bounds or [])[:-1]]
+    numbered = feed.rows.withColumn("delivery", sum(passed, F.lit(0)))
+    numbered.write.partitionBy("delivery").parquet(folder)
+    return row_count
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int = 3) -> None:
@@ -42,14 +42,17 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int =
     `start` takes one stream per feed and starts a query that stops when it has caught up. It is
     called anew for every delivery, so all but the first batch run on state restored from disk.
     """
-    spark = feeds[0].rows.sparkSession
+    spark = derive_session(feeds[0].rows.sparkSession, ON_DISK_STATE)
     files = Files(spark)
     with scratch_scope(spark):
-        folders = [_cut_into_deliveries(feed, deliveries) for feed in feeds]
-        streams = []
+        folders = [scratch_folder(spark, "deliveries") for _ in feeds]
+        streams, row_count = [], 0
         for feed, folder in zip(feeds, folders, strict=True):
+            row_count += _cut_into_deliveries(feed, deliveries, f"{folder}/waiting")
             files.make_folder(f"{folder}/inbox")
             streams.append(read_inbox(spark, feed.table, f"{folder}/inbox"))
+        spark.conf.set("spark.sql.shuffle.partitions", partitions_for(spark, row_count))
+
         for number in range(deliveries):
             for folder in folders:
                 delivery = f"{folder}/waiting/delivery={number}"
