@@ -79,17 +79,17 @@ def diagnose_transfers(
         .when(F.col("block_number") > blocks.safe_height, "unconfirmed")
     )
     stored = ledger.select("tx_hash", F.lit(True).alias("stored"))
-    judged = materialize(
+    decided = materialize(
         lookup(screened.distinct(), stored, "tx_hash", "left").withColumn(
             "verdict", F.coalesce("verdict", not_for_this_run)
         )
     )
-    contenders = judged.where(F.isnull("verdict"))
+    contenders = decided.where(F.isnull("verdict"))
     winners = first_payment_per_hash(contenders).select("seq", F.lit("due").alias("verdict"))
     malformed = rejected_transfers(raw).select("seq", "tx_hash").distinct()
     return stack(
         malformed.withColumn("verdict", F.lit("malformed")),
-        judged.dropna(subset="verdict"),
+        decided.dropna(subset="verdict"),
         contenders.drop("verdict").join(winners, "seq", "left").fillna("hash_taken", "verdict"),
     ).select("seq", "tx_hash", "verdict")
 

@@ -57,7 +57,7 @@ def overlapping_runs(run_log: DataFrame) -> DataFrame:
     run = F.struct(*runs.columns)
     earlier = expand_range(in_order, F.col("number") + 1, F.col("last_partner"), "partner")
     later = in_order.select(F.col("number").alias("partner"), run.alias("later"))
-    return lookup(earlier, later, "partner").select(
+    return lookup(earlier, later, "partner", "left").select(
         F.col("run_id").alias("earlier_run_id"),
         F.col("later.run_id").alias("later_run_id"),
         F.col("later.started_at").alias("overlap_from"),

@@ -60,14 +60,11 @@ def _covered(blocks: BlockRange) -> str:
     return f"Covered blocks {blocks.from_block} to {blocks.to_block}."
 
 
-def _inbox(data: Deployment, table: schemas.Table) -> DataFrame:
-    return read_inbox(data.spark, table, data.path(table))
-
-
 def _setup(data: Deployment, options: Options) -> DataFrame:
     """Take over existing state tables from the data folder, and create the missing ones."""
     with data.store.transaction() as draft:
-        maintenance.load_state(draft, data, (*maintenance.STATE_TABLES, schemas.RUN_LOG))
+        tables = (*maintenance.STATE_TABLES, schemas.RUN_LOG)
+        maintenance.load_state(draft, data, tables, options.copy)
         maintenance.set_up(draft, options.run_time)
     return state_status(data.store.snapshot())
 
@@ -122,7 +119,7 @@ def _replay(data: Deployment, options: Options) -> str:
 def _daemon(data: Deployment, options: Options) -> None:
     """Keep the state current as files arrive in the transfers folder, in rising block order."""
     daemon = Daemon(data.prepared_store(), data.settings, data.read_registry, data.read_head)
-    transfers = _inbox(data, schemas.TRANSFERS)
+    transfers = read_inbox(data.spark, schemas.TRANSFERS, data.path(schemas.TRANSFERS))
     if options.once:
         daemon.start(transfers).awaitTermination()
         daemon.run()
@@ -133,8 +130,9 @@ def _daemon(data: Deployment, options: Options) -> None:
 def _stream(data: Deployment, options: Options) -> None:
     """Run a streaming job over the files that arrive in its input folders."""
     start, tables, needs = STREAMS[options.name]
+    limit = options.max_batch_bytes
     start(
-        *(_inbox(data, table) for table in tables),
+        *(read_inbox(data.spark, table, data.path(table), limit) for table in tables),
         *(getattr(data, need) for need in needs),
         Store(data.spark, options.to),
         None if options.once else timedelta(seconds=options.every),
@@ -206,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     setup = add("setup", _setup)
+    setup.add_argument("--copy", action="store_true", help="copy the tables into the store")
     add("status", _status)
     add("land", _land, Settings())
     one_run = add("sync", _sync, Settings())
@@ -218,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     daemon = add("daemon", _daemon, Settings())
     stream = add("stream", _stream, Settings())
     stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--max-batch-bytes", type=int, help="split a backlog into several batches")
     repair = add("repair", _repair)
     migrate = add("migrate", _migrate)
     migrate.add_argument("--rewind", action="store_true", help="also set the cursor to block 0")

@@ -1,22 +1,53 @@
 """Following funds through the transfer network."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.numbers import total
+from payledger.graph.components import connected_components
 from payledger.operators.joins import lookup, stack
 from payledger.operators.registry import Registry
 from payledger.sources.scratch import Generations, materialize
 
 # A valid address has at most 42 characters, so this many rows of a frontier are a few megabytes.
 BROADCAST_FRONTIER = 100_000
+PASSES_PER_LEAP = 12
+
+
+def _arrivals(moves: DataFrame) -> DataFrame:
+    """Each transfer as a way to reach its recipient. The least `arrival` is the best."""
+    arrival = "struct(block_number AS first_block, from_address AS via_address) AS arrival"
+    return moves.selectExpr("to_address AS address", arrival)
+
+
+def _along_first_fundings(moves: DataFrame, reached: DataFrame, source: str) -> DataFrame:
+    """The arrivals of all addresses whose very first fundings form a chain from a reached one.
+
+    That is how funds run through fresh addresses, often for thousands of hops. First fundings form
+    a forest, so the chains of any length are the component that holds what is already reached.
+    """
+    unreached = lookup(_arrivals(moves), reached, "address", "anti")
+    first = materialize(unreached.groupBy("address").agg(F.min("arrival").alias("arrival")))
+    funders = stack(
+        reached.withColumn("b", F.lit(source)), first.withColumn("b", F.col("address"))
+    ).selectExpr("address AS via_address", "arrival.first_block AS funded_in", "b")
+    links = lookup(first.selectExpr("address AS a", "arrival.*"), funders, "via_address")
+    groups = connected_components(materialize(links.where("funded_in < first_block")))
+    source_group = groups.where(F.col("node") == source).select("group").scalar()
+    chained = groups.where(F.col("group") == source_group).selectExpr("node AS address")
+    return first.join(chained, "address", "semi")
 
 
-def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
+def payout_trace(
+    transfers: DataFrame, source: str, passes_per_leap: int = PASSES_PER_LEAP
+) -> DataFrame:
     """Where a wallet's funds could have gone: each address, the earliest block, and from whom.
 
     Funds move on only in a strictly later block. Each pass follows the transfers of just those
-    addresses that the pass before reached earlier than was known.
+    addresses that the pass before reached earlier than was known. A trace that goes on for many
+    passes also leaps to the ends of chains, so that it does not take a pass for each of their hops.
     """
     source = source.lower()
     moves = materialize(
@@ -24,33 +55,27 @@ def payout_trace(transfers: DataFrame, source: str) -> DataFrame:
             "from_address", "to_address", "block_number"
         )
     )
-    arrival = F.struct(
-        F.col("block_number").alias("first_block"), F.col("from_address").alias("via_address")
-    )
-    onward = moves.where(F.col("from_address") == source)
-    reached, states = [], Generations()
-    while True:
-        offers = onward.select(
-            F.col("to_address").alias("address"),
-            arrival.alias("arrival"),
-            F.lit(None).cast("bigint").alias("known_block"),
-        )
-        best = F.min("arrival")
-        is_news = ~best["first_block"].eqNullSafe(F.min("known_block"))
+    best = F.min("arrival")
+    is_news = ~best["first_block"].eqNullSafe(F.min("known_block"))
+    offers = _arrivals(moves.where(F.col("from_address") == source))
+    offers = offers.withColumn("known_block", F.lit(None).cast("bigint"))
+    states = Generations()
+    for number in count(1):
         state = states.write(
-            stack(offers, *reached)
-            .groupBy("address")
-            .agg(best.alias("arrival"), is_news.alias("is_news")),
+            offers.groupBy("address").agg(best.alias("arrival"), is_news.alias("is_news")),
             news=F.count_if("is_news"),
         )
         if not state.measures["news"]:
-            return state.rows.select("address", "arrival.*")
-        known = state.rows.withColumn("known_block", F.col("arrival.first_block"))
-        reached = [known.drop("is_news")]
-        frontier = known.where("is_news").selectExpr("address AS from_address", "known_block")
+            break
+        reached = state.rows.withColumn("known_block", F.col("arrival.first_block"))
+        frontier = reached.where("is_news").selectExpr("address AS from_address", "known_block")
         if state.measures["news"] <= BROADCAST_FRONTIER:
             frontier = F.broadcast(frontier)
         onward = lookup(moves, frontier, "from_address").where("block_number > known_block")
+        offers = stack(reached, _arrivals(onward))
+        if number % passes_per_leap == 0:
+            offers = stack(offers, _along_first_fundings(moves, reached, source))
+    return state.rows.select("address", "arrival.*")
 
 
 def self_funded_revenue(

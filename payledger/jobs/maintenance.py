@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.jobs.state import forget_tallies, has_cursor, write_cursor
@@ -19,22 +20,31 @@ STATE_TABLES = (LEDGER, LEADERBOARD, GLOBAL_STATE)
 LEGACY_TABLES = ("block_processing_log", "tracker_state")
 
 
-def load_state(draft: Draft, inputs: Inputs, tables: Sequence[Table] = STATE_TABLES) -> None:
-    """Take over those of the state's tables that the store lacks and the input folder has.
+def _load_cursor(draft: Draft, global_state: DataFrame) -> None:
+    cursor = global_state.orderBy(F.desc("last_processed_block")).first()
+    if cursor:
+        write_cursor(draft, cursor.last_processed_block, cursor.updated_at)
 
-    Their files become the first folder of each table where they lie, so a ledger of any size is
-    loaded at once. No job changes them, but they must stay in place.
+
+def load_state(
+    draft: Draft, inputs: Inputs, tables: Sequence[Table] = STATE_TABLES, copy: bool = False
+) -> None:
+    """Take over those of the tables that the store lacks and the input folder has.
+
+    Unless they are copied, their files become the first folder of each table where they lie, so a
+    ledger of any size is loaded at once. No job changes these files, but they must stay in place.
     """
     for table in tables:
-        if not draft.store.files.exists(inputs.path(table)):
+        is_present = has_cursor(draft) if table is GLOBAL_STATE else draft.has(table)
+        path = inputs.path(table)
+        if is_present or not draft.store.files.exists(path):
             continue
-        if table is not GLOBAL_STATE:
-            if not draft.has(table):
-                draft.adopt(table, inputs.path(table))
-        elif not has_cursor(draft):
-            cursor = inputs.global_state.orderBy(F.desc("last_processed_block")).first()
-            if cursor:
-                write_cursor(draft, cursor.last_processed_block, cursor.updated_at)
+        if table is GLOBAL_STATE:
+            _load_cursor(draft, table.read(draft.spark, path))
+        elif copy:
+            draft.replace(table, table.read(draft.spark, path))
+        else:
+            draft.adopt(table, path)
 
 
 def set_up(draft: Draft, run_at: datetime) -> None:

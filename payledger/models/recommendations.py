@@ -56,9 +56,10 @@ def recommend_wallets(ledger: DataFrame, count: int = 5) -> DataFrame:
     # others, and nothing deeper can beat them.
     wanted = expand_range(memberships, F.lit(1), F.col("wallets_paid") + count, "rank")
     candidates = (
-        lookup(wanted, _audience_tastes(paid, memberships), ["audience", "rank"])
+        lookup(wanted, _audience_tastes(paid, memberships), ["audience", "rank"], "left")
         .groupBy(*pair)
         .agg(F.max("score").alias("score"))
+        .dropna(subset="score")
         .join(paid, pair, "anti")
     )
     best = top_per(candidates, "from_address", [F.desc("score"), "wallet_address"], count)

@@ -68,6 +68,8 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
 
     A long range is cut into chunks that are spread over the tasks before they are expanded. The
     number of tasks is fixed, since Spark would merge partitions that look as small as these do.
+    Its estimate of the result is as low, so make that the left side of a left join, which Spark
+    never broadcasts.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.col("_chunk")

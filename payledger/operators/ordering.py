@@ -113,7 +113,7 @@ def ranked(rows: DataFrame, group: Keys, value: str, name: str = "place") -> Dat
     places = _histogram(rows, keys, value, F.desc(value)).select(
         *keys, value, (F.col("_ahead") + 1).alias(name)
     )
-    return lookup(rows, places, [*keys, value])
+    return lookup(rows, places, [*keys, value], "left")
 
 
 def exact_quantiles(rows: DataFrame, group: Keys, value: str, **shares: Fraction) -> DataFrame:

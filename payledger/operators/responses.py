@@ -48,14 +48,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(message.contains(RATE_LIMIT_PHRASE), "rate_limited")
         .otherwise("api_error")
     )
-    judged = responses.withColumn("document", once(json_document(body))).withColumn(
-        "outcome", once(outcome)
-    )
+    documents = responses.withColumn("document", once(json_document(body)))
+    classified = documents.withColumn("outcome", once(outcome))
 
     def result(schema: str) -> Column:
         return F.when(F.col("outcome") == "ok", F.try_variant_get(document, "$.result", schema))
 
-    return judged.withColumns(
+    return classified.withColumns(
         {
             "wallet": F.lower("wallet"),
             "contract_address": F.lower("contract_address"),
@@ -74,6 +73,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def response_elements(parsed: DataFrame) -> DataFrame:
     """One raw transfer per element of each parsed answer, repeated answers included."""
     answer = ["wallet", "contract_address", "fetched_at"]
+    # For an inner explode Spark adds a filter on the array, which would decode it a second time.
     elements = parsed.select(
         "response_id", *answer, F.posexplode_outer("result").alias("element_index", "element")
     )

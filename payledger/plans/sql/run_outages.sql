@@ -1,12 +1,12 @@
 -- The streaks of runs without a success.
-WITH judged AS (
+WITH decided AS (
     SELECT *, finished_at IS NOT NULL AND error_message IS NULL AS succeeded,
         row_number() OVER in_order AS position, lead(finished_at) OVER in_order AS next_finish
     FROM run_log
     WINDOW in_order AS (ORDER BY started_at, run_id)
 ), unsuccessful AS (
     SELECT *, position - row_number() OVER (ORDER BY position) AS streak
-    FROM judged
+    FROM decided
     WHERE NOT succeeded
 )
 SELECT first(run_id ORDER BY position) AS first_run_id, min(started_at) AS started_at,

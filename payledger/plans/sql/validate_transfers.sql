@@ -1,5 +1,5 @@
 -- Every transfer once, typed or with the reason for which it is rejected.
-WITH judged AS (
+WITH decided AS (
     SELECT DISTINCT *,
         CASE
             WHEN tx_hash IS NULL OR length(tx_hash) > 66 THEN 'hash'
@@ -22,9 +22,9 @@ SELECT seq, reject_reason,
     CAST(TRY_CAST(raw_value AS DECIMAL(20, 0)) * 0.000001 AS DECIMAL(20, 6)) AS value_usdc,
     CASE WHEN regexp_full_match(gas_used, '[0-9]{1,18}') THEN CAST(gas_used AS BIGINT) END
         AS gas_used
-FROM judged
+FROM decided
 WHERE reject_reason IS NULL
 UNION ALL BY NAME
 SELECT seq, reject_reason, false AS tracked
-FROM judged
+FROM decided
 WHERE reject_reason IS NOT NULL

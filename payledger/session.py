@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Row counts of writes come back as events, which a full queue would drop on a busy cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Of two JSON members with one name the last counts, as it does for most JSON clients.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Addresses are hex text, so loading the ICU case tables would only slow the start.

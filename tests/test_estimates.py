@@ -89,9 +89,9 @@ def test_no_stored_hash_is_screened_out(spark, data_dir):
         SELECT DISTINCT tx_hash, tx_hash IN (SELECT tx_hash FROM ledger)
         FROM transfers WHERE tx_hash IS NOT NULL
     """
-    judged = with_exact(screened, sql, data_dir)
-    assert all(row.maybe_stored for row, is_stored in judged if is_stored)
-    passed = [row.maybe_stored for row, is_stored in judged if not is_stored]
+    decided = with_exact(screened, sql, data_dir)
+    assert all(row.maybe_stored for row, is_stored in decided if is_stored)
+    passed = [row.maybe_stored for row, is_stored in decided if not is_stored]
     assert sum(passed) <= 0.02 * len(passed)
 
 

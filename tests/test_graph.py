@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -95,6 +96,30 @@ def test_a_longer_but_earlier_trail_opens_further_transfers(spark):
     ]
 
 
+def earliest_arrivals(moves: list[tuple], source: str) -> list[tuple]:
+    """One sweep over the transfers in block order."""
+    reached = {source: (-1, None)}
+    for block, payer, recipient in sorted((b, address(p), address(r)) for b, p, r in moves):
+        if payer in reached and reached[payer][0] < block:
+            reached.setdefault(recipient, (block, payer))
+    return [(holder, *arrival) for holder, arrival in reached.items() if holder != source]
+
+
+def test_a_trace_leaps_along_a_chain_of_fresh_addresses(spark, monkeypatch):
+    random = Random(0)
+    moves = [(random.randint(1, 30), *random.sample(range(60), 2)) for _ in range(150)]
+    moves += [(100, 0, "hop 0"), (100 + 400, "hop 400", "too early")]
+    for hop in range(500):
+        moves += [(101 + hop, f"hop {hop}", end) for end in (f"hop {hop + 1}", f"change {hop}")]
+    passes = Mock(wraps=flows.Generations())
+    monkeypatch.setattr(flows, "Generations", lambda: passes)
+
+    transfers = tracked(spark, [transfer(seq, *move) for seq, move in enumerate(moves)])
+    trace = flows.payout_trace(transfers, address(0), passes_per_leap=2)
+    assert_same_rows(trace.collect(), earliest_arrivals(moves, address(0)))
+    assert passes.write.call_count < 12
+
+
 def test_funding_is_followed_through_a_relay_but_not_through_an_exchange(spark):
     moves = [("alpha", "relay"), ("relay", "ann"), ("ann", "alpha")]
     moves += [("alpha", "exchange"), ("exchange", "bob"), ("alpha", "bob"), ("bob", "alpha")]

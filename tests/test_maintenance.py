@@ -53,6 +53,14 @@ def test_setup_leaves_a_complete_store_alone(loaded, inputs):
     assert read_cursor(loaded.snapshot()) == (CURSOR, None)
 
 
+def test_a_copied_ledger_does_not_depend_on_the_input_files(store, inputs):
+    with store.transaction() as draft:
+        maintenance.load_state(draft, inputs, copy=True)
+    ledger = store.snapshot().read(LEDGER)
+    assert only_folder(store, LEDGER).startswith(store.root)
+    assert_same_rows(ledger.collect(), inputs.ledger.collect())
+
+
 def test_repair_changes_nothing_in_the_ledger_but_case(loaded, inputs):
     expected = [
         row.asDict() | {name: row[name].lower() for name in ("from_address", "to_address")}
