@@ -20,6 +20,7 @@ from payledger.session import build_session
 from payledger.settings import POLL_SECONDS, Settings
 from payledger.sources import schemas
 from payledger.sources.database import Database
+from payledger.sources.inputs import Inputs
 from payledger.sources.run_log import logged_run
 from payledger.sources.store import Store
 from payledger.streaming import confirmations, payments, responses, sessions, wallets
@@ -60,6 +61,13 @@ def _covered(blocks: BlockRange) -> str:
     return f"Covered blocks {blocks.from_block} to {blocks.to_block}."
 
 
+def _inbox(
+    data: Deployment, options: Options, table: schemas.Table, max_batch_bytes: int | None = None
+) -> DataFrame:
+    folder = Inputs(data.spark, options.inbox or data.folder).path(table)
+    return read_inbox(data.spark, table, folder, max_batch_bytes)
+
+
 def _setup(data: Deployment, options: Options) -> DataFrame:
     """Take over existing state tables from the data folder, and create the missing ones."""
     with data.store.transaction() as draft:
@@ -117,9 +125,9 @@ def _replay(data: Deployment, options: Options) -> str:
 
 
 def _daemon(data: Deployment, options: Options) -> None:
-    """Keep the state current as files arrive in the transfers folder, in rising block order."""
+    """Keep the state current as files of transfers arrive, in rising block order."""
     daemon = Daemon(data.prepared_store(), data.settings, data.read_registry, data.read_head)
-    transfers = read_inbox(data.spark, schemas.TRANSFERS, data.path(schemas.TRANSFERS))
+    transfers = _inbox(data, options, schemas.TRANSFERS)
     if options.once:
         daemon.start(transfers).awaitTermination()
         daemon.run()
@@ -128,11 +136,10 @@ def _daemon(data: Deployment, options: Options) -> None:
 
 
 def _stream(data: Deployment, options: Options) -> None:
-    """Run a streaming job over the files that arrive in its input folders."""
+    """Run a streaming job over arriving files, with its tables in a store of its own."""
     start, tables, needs = STREAMS[options.name]
-    limit = options.max_batch_bytes
     start(
-        *(read_inbox(data.spark, table, data.path(table), limit) for table in tables),
+        *(_inbox(data, options, table, options.max_batch_bytes) for table in tables),
         *(getattr(data, need) for need in needs),
         Store(data.spark, options.to),
         None if options.once else timedelta(seconds=options.every),
@@ -233,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (one_run, databases):
         command.add_argument("--head", type=int, help="chain height; default: the last usable poll")
     for command in (daemon, stream):
+        command.add_argument("--inbox", help="files arrive in INBOX/TABLE.parquet/; default: DATA")
         command.add_argument("--every", type=float, default=POLL_SECONDS, metavar="SECONDS")
         command.add_argument("--once", action="store_true", help="stop after catching up")
     for command in (stream, back_up, health, query):

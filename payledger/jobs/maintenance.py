@@ -32,7 +32,7 @@ def load_state(
     """Take over those of the tables that the store lacks and the input folder has.
 
     Unless they are copied, their files become the first folder of each table where they lie, so a
-    ledger of any size is loaded at once. No job changes these files, but they must stay in place.
+    ledger of any size is loaded at once. No job changes these files, and nothing else may.
     """
     for table in tables:
         is_present = has_cursor(draft) if table is GLOBAL_STATE else draft.has(table)

@@ -34,10 +34,10 @@ def lookup(rows: DataFrame, directory: DataFrame, on: Keys, how: str = "inner")
     gives the join a layout of its own, and so keeps the split possible in every plan.
     """
     keys = key_list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, directory))
-    added = [name for name in directory.columns if name not in keys]
-    kept = rows.columns if how in ("semi", "anti") else rows.columns + added
-    return left.join(right, ["_key_hash", *keys], how).select(*kept)
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    left, right = rows.selectExpr("*", key_hash), directory.selectExpr("*", key_hash)
+    added = [] if how in ("semi", "anti") else [c for c in directory.columns if c not in keys]
+    return left.join(right, ["_key_hash", *keys], how).selectExpr(*rows.columns, *added)
 
 
 def absent_from(rows: DataFrame, history: DataFrame, on: Keys) -> DataFrame:

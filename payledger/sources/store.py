@@ -26,6 +26,9 @@ from payledger.sources.scratch import Written, scratch_scope, write_table
 
 MAX_FOLDERS_PER_TABLE = 24
 
+# How a commit file refers to the root, so that a store can be moved or copied as a whole.
+RELATIVE_ROOT = "."
+
 
 class Folder(NamedTuple):
     """Part of a table. The number of rows is unknown for files that were adopted, not written."""
@@ -33,6 +36,12 @@ class Folder(NamedTuple):
     path: str
     row_count: int | None
 
+    def rebased(self, old_root: str, new_root: str) -> "Folder":
+        """The same folder under another root, unless it lies outside the old one."""
+        if not self.path.startswith(f"{old_root}/"):
+            return self
+        return self._replace(path=new_root + self.path.removeprefix(old_root))
+
 
 class Store:
     """The committed tables under one root folder."""
@@ -80,7 +89,7 @@ class Snapshot:
         record = json.loads(store.files.read_text(store.commit_path(version))) if version else {}
         self.properties: dict[str, Any] = record.get("properties", {})
         self.folders = {
-            name: [Folder(*folder) for folder in folders]
+            name: [Folder(*folder).rebased(RELATIVE_ROOT, store.root) for folder in folders]
             for name, folders in record.get("tables", {}).items()
         }
 
@@ -172,7 +181,11 @@ class Draft(Snapshot):
         """Publish all changes at once, unless there are none or another run committed first."""
         if (self.folders, self.properties) == self._unchanged:
             return
-        record = json.dumps({"tables": self.folders, "properties": self.properties}, indent=1)
+        tables = {
+            name: [folder.rebased(self.store.root, RELATIVE_ROOT) for folder in folders]
+            for name, folders in self.folders.items()
+        }
+        record = json.dumps({"tables": tables, "properties": self.properties}, indent=1)
         try:
             self.store.files.publish_text(self.store.commit_path(self.version + 1), record)
         except FileExistsError as taken:

@@ -1,6 +1,6 @@
 """Holding landed transfers until a stream of chain heads shows them deep enough."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,9 @@ from payledger.operators.head_history import HeadHistory
 from payledger.operators.joins import stack
 from payledger.operators.ordering import first_per
 from payledger.operators.transfers import tracked_transfers
-from payledger.session import side_by_side
 from payledger.settings import Settings
 from payledger.sources.schemas import TIME, Table
+from payledger.sources.scratch import write_scratch
 from payledger.sources.store import Draft, Store
 from payledger.streaming.batches import start_job
 
@@ -33,22 +33,15 @@ RELEASED_TRANSFERS = Table(
 )
 
 
-def _add_heads(draft: Draft, heads: DataFrame) -> tuple[HeadHistory, datetime | None]:
-    """The history with these heads in it, and the time of the earliest of them."""
-    added = draft.append(CHAIN_HEADS, heads, earliest=F.min("fetched_at"))
-    return HeadHistory(draft.read(CHAIN_HEADS)), added.measures["earliest"]
+def _release_confirmed(depth: int, draft: Draft, batch: DataFrame) -> None:
+    arrivals = write_scratch(batch.distinct(), earliest_head=F.min("fetched_at"))
+    draft.append(CHAIN_HEADS, arrivals.rows.where(F.isnotnull("poll_id")))
+    history = HeadHistory(draft.read(CHAIN_HEADS))
 
-
-def _release_confirmed(depth: int, draft: Draft, arrivals: DataFrame) -> None:
-    heads, transfers = arrivals.dropna(subset="poll_id"), arrivals.dropna(subset="seq")
-    (history, earliest_new_head), _ = side_by_side(
-        draft.spark,
-        lambda: _add_heads(draft, heads),
-        lambda: draft.append(HELD_TRANSFERS, transfers.distinct()),
-    )
-    held = draft.read(HELD_TRANSFERS)
+    landed = HELD_TRANSFERS.conform(arrivals.rows.where(F.isnotnull("seq")))
+    held = draft.read(HELD_TRANSFERS).union(landed)
     # A head that arrives out of order may confirm a released transfer earlier than was known.
-    in_doubt = F.col("confirmed_at") >= timestamp(earliest_new_head)
+    in_doubt = F.col("confirmed_at") >= timestamp(arrivals.measures["earliest_head"])
     reopened = HELD_TRANSFERS.conform(draft.read(RELEASED_TRANSFERS, written=in_doubt))
 
     released = draft.append(RELEASED_TRANSFERS, history.confirmations(held.union(reopened), depth))

@@ -64,6 +64,13 @@ def test_streams_read_the_deployment_folders(spark, command, data_dir, tmp_path)
     assert values(published, "seq") == [1, 2, 3, 4, 12, 13]
 
 
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_starts_on_an_empty_inbox(command, tmp_path, name):
+    for table in cli.STREAMS[name][1]:
+        (tmp_path / f"inbox/{table.name}.parquet").mkdir(parents=True)
+    command(f"stream {name} --once --inbox {tmp_path}/inbox --to {tmp_path}/out")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,6 +1,7 @@
 """Commits, the run log and scratch folders."""
 
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from payledger.operators.reports import run_health
 from payledger.sources import scratch
 from payledger.sources.run_log import logged_run, read_run_log
 from payledger.sources.schemas import Table
+from payledger.sources.store import Store
 from tests.rows import deliver, values
 
 IDS = Table("ids", {"id": "bigint"})
@@ -38,6 +40,14 @@ def test_every_version_stays_readable(store):
     assert store.snapshot(7).properties == {"number": 7}
 
 
+def test_a_store_can_be_copied_to_another_place(spark, store, tmp_path):
+    with store.transaction() as draft:
+        draft.append(IDS, spark.range(3))
+    copy = Store(spark, copytree(tmp_path / "store", tmp_path / "copy")).snapshot()
+    assert all("/copy/" in file for file in copy.read(IDS).inputFiles())
+    assert values(copy.read(IDS), "id") == [0, 1, 2]
+
+
 def test_a_draft_without_changes_makes_no_commit(store):
     with store.transaction():
         pass
