@@ -32,8 +32,8 @@ Command = Callable[[Deployment, Options], DataFrame | str | None]
 
 # Each stream's job, the tables that it consumes, and what else of the deployment it needs.
 STREAMS = {
-    "verified-payments": (payments.start_verified_payments, [schemas.TRANSFERS], ["registry"]),
-    "revenue-windows": (payments.start_revenue_windows, [schemas.TRANSFERS], ["registry"]),
+    "verified-payments": (payments.start_verified_payments, [schemas.TRANSFERS], ["read_registry"]),
+    "revenue-windows": (payments.start_revenue_windows, [schemas.TRANSFERS], ["read_registry"]),
     "confirmations": (
         confirmations.start_confirmations,
         [schemas.TRANSFERS, schemas.HEAD_RESPONSES],

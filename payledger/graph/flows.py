@@ -70,9 +70,10 @@ def payout_trace(
         reached = state.rows.withColumn("known_block", F.col("arrival.first_block"))
         frontier = reached.where("is_news").selectExpr("address AS from_address", "known_block")
         if state.measures["news"] <= BROADCAST_FRONTIER:
-            frontier = F.broadcast(frontier)
-        onward = lookup(moves, frontier, "from_address").where("block_number > known_block")
-        offers = stack(reached, _arrivals(onward))
+            onward = moves.join(F.broadcast(frontier), "from_address")
+        else:
+            onward = lookup(moves, frontier, "from_address")
+        offers = stack(reached, _arrivals(onward.where("block_number > known_block")))
         if number % passes_per_leap == 0:
             offers = stack(offers, _along_first_fundings(moves, reached, source))
     return state.rows.select("address", "arrival.*")

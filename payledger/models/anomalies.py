@@ -73,7 +73,9 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     largest = F.greatest(
         *(F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items())
     )
+    # Cut to six decimals, so that the order of floating-point sums does not decide ties.
+    score = F.bround(sum(parts.values()), 6)
     scored = informed.select(
         *shown, *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items())
-    ).withColumns({"anomaly_score": sum(parts.values()), "main_reason": largest["name"]})
+    ).withColumns({"anomaly_score": score, "main_reason": largest["name"]})
     return numbered(scored, [F.desc("anomaly_score"), "tx_hash"])

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.operators.bloom import BloomFilter, blocks_for
+from payledger.session import shuffle_width, splits_hot_keys
 from payledger.sources.scratch import materialize, write_scratch
 
 Keys = str | Sequence[str]
@@ -24,18 +25,44 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _salt_hot_keys(rows: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give a key one `_key_hash` for each task's worth of its rows, and its directory row for each.
+
+    Fewer keys than there are tasks can exceed one task's share, which bounds the broadcast.
+    """
+    counts = write_scratch(rows.groupBy("_key_hash").count(), total=F.sum("count"))
+    task_share = max(1, (counts.measures["total"] or 0) / shuffle_width(rows.sparkSession))
+    hot = counts.rows.where(F.col("count") > task_share).select(
+        "_key_hash", F.ceil(F.col("count") / task_share).alias("_salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), "_key_hash", "left").withColumn("_salt", salt)
+        return marked.withColumn("_key_hash", F.expr("_key_hash ^ _salt")).drop("_salt", "_salts")
+
+    # The partition's number also spreads exact copies, and is the same when a task is rerun.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, F.pmod(row_hash, salts)), salted(directory, every_salt)
+
+
 def lookup(rows: DataFrame, directory: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a directory that has one row per key.
+    """Join rows that may crowd on one key to a directory that has one or a few rows per key.
 
     Spark broadcasts the directory if it measures small enough, and otherwise splits the hot
     partitions of `rows` over many tasks. It can split them only if both sides come straight from a
     shuffle and nothing downstream relies on that shuffle's layout, which is not so when the
     directory or the result is aggregated by the same key. Joining on a hash of the key as well
     gives the join a layout of its own, and so keeps the split possible in every plan.
+
+    In a session that would not split them, hot keys are counted in an extra pass and salted.
     """
     keys = key_list(on)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     left, right = rows.selectExpr("*", key_hash), directory.selectExpr("*", key_hash)
+    if not splits_hot_keys(rows.sparkSession):
+        left, right = _salt_hot_keys(left, right)
     added = [] if how in ("semi", "anti") else [c for c in directory.columns if c not in keys]
     return left.join(right, ["_key_hash", *keys], how).selectExpr(*rows.columns, *added)
 
@@ -71,12 +98,11 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     Its estimate of the result is as low, so make that the left side of a left join, which Spark
     never broadcasts.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = F.col("_chunk")
     return (
         rows.where(first <= last)
         .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-        .repartition(tasks, F.xxhash64(*rows.columns, chunk))
+        .repartition(shuffle_width(rows.sparkSession), F.xxhash64(*rows.columns, chunk))
         .withColumn(name, F.explode(F.sequence(chunk, F.least(last, chunk + (RANGE_CHUNK - 1)))))
         .drop("_chunk")
     )

@@ -65,7 +65,7 @@ def stream_verified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish verified payments as their transfers land, without waiting for confirmation."""
     data = Deployment(spark, data_dir)
     store = data.empty_store()
-    start = partial(payments.start_verified_payments, registry=data.registry, store=store)
+    start = partial(payments.start_verified_payments, read_registry=data.read_registry, store=store)
     replay(start, _as_it_arrived(data, TRANSFERS))
     return store.snapshot().read(payments.LIVE_PAYMENTS)
 
@@ -74,7 +74,7 @@ def stream_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report live revenue per wallet in ten-minute windows, with late arrivals counted apart."""
     data = Deployment(spark, data_dir)
     store = data.empty_store()
-    start = partial(payments.start_revenue_windows, registry=data.registry, store=store)
+    start = partial(payments.start_revenue_windows, read_registry=data.read_registry, store=store)
     replay(start, _as_it_arrived(data, TRANSFERS))
     return store.snapshot().read(payments.REVENUE_WINDOWS)
 

@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_PARTITION = 1_000_000
+# For wider shuffles Spark reports average block sizes, which hide a hot key, unless told otherwise.
+MAX_MEASURED_PARTITIONS = 2_000
 
 # Streams remember keys for all time, so their state must not live on the executors' heaps.
 ON_DISK_STATE = {
@@ -22,9 +25,10 @@ SESSION_SETTINGS = {
     **ON_DISK_STATE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lookups count on adaptive execution to broadcast small tables and to split hot keys.
+    # Adaptive execution broadcasts small tables and splits hot keys without an extra pass.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Row counts of writes come back as events, which a full queue would drop on a busy cluster.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Of two JSON members with one name the last counts, as it does for most JSON clients.
@@ -44,19 +48,40 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("payledger").config(map=settings).getOrCreate()
 
 
-def derive_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A session whose settings start as those of `spark`, and can change without affecting it."""
-    derived = spark.newSession()
-    for name, value in {**defaults, **spark.conf.getAll}.items():
-        if derived.conf.isModifiable(name):
-            derived.conf.set(name, value)
-    return derived
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session is set up to notice a hot key in a join and to split it by itself."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return False
+    measures_skew = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return measures_skew or shuffle_width(spark) <= MAX_MEASURED_PARTITIONS
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """A shuffle width for where Spark cannot narrow it by itself: caches and streaming state."""
     needed = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_PARTITION)
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(needed, shuffle_width(spark))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

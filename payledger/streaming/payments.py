@@ -5,6 +5,7 @@ only in streams that have no stateful operator, so these jobs have none. They re
 deliveries in a table of the payments they have handled instead.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -61,20 +62,24 @@ REVENUE_WINDOWS = Table(
 )
 
 
-def _live_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
-    tracked = tracked_transfers(transfers, registry.settings.token)
-    return LIVE_PAYMENTS.conform(verified_payments(tracked, registry))
+def _note_new_payments(draft: Draft, table: Table, raw: DataFrame, registry: Registry) -> DataFrame:
+    """Append to `table` the verified payments of a batch that it does not hold, and return them."""
+    payments = verified_payments(tracked_transfers(raw, registry.settings.token), registry)
+    return append_missing(draft, table, table.conform(payments).distinct(), "seq").rows
 
 
 def start_verified_payments(
-    transfers: DataFrame, registry: Registry, store: Store, every: timedelta | None = None
+    transfers: DataFrame,
+    read_registry: Callable[[], Registry],
+    store: Store,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each verified payment to `LIVE_PAYMENTS`, once."""
+    """Append each payment to `LIVE_PAYMENTS` once, verified against the registry as it is then."""
 
-    def publish(draft: Draft, payments: DataFrame) -> None:
-        append_missing(draft, LIVE_PAYMENTS, payments.distinct(), "seq")
+    def publish(draft: Draft, raw: DataFrame) -> None:
+        _note_new_payments(draft, LIVE_PAYMENTS, raw, read_registry())
 
-    return start_job(_live_payments(transfers, registry), store, "live_payments", publish, every)
+    return start_job(transfers, store, "live_payments", publish, every)
 
 
 def revenue_windows(payments: DataFrame) -> DataFrame:
@@ -93,13 +98,15 @@ def revenue_windows(payments: DataFrame) -> DataFrame:
 
 
 def start_revenue_windows(
-    transfers: DataFrame, registry: Registry, store: Store, every: timedelta | None = None
+    transfers: DataFrame,
+    read_registry: Callable[[], Registry],
+    store: Store,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep `REVENUE_WINDOWS` current. A payment counts once, however late it comes."""
 
-    def count_in(draft: Draft, payments: DataFrame) -> None:
-        fresh = append_missing(draft, COUNTED_PAYMENTS, payments.distinct(), "seq")
-        draft.append(REVENUE_WINDOWS, revenue_windows(fresh.rows))
+    def count_in(draft: Draft, raw: DataFrame) -> None:
+        fresh = _note_new_payments(draft, COUNTED_PAYMENTS, raw, read_registry())
+        draft.append(REVENUE_WINDOWS, revenue_windows(fresh))
 
-    payments = COUNTED_PAYMENTS.conform(_live_payments(transfers, registry))
-    return start_job(payments, store, "revenue_windows", count_in, every)
+    return start_job(transfers, store, "revenue_windows", count_in, every)

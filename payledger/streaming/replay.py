@@ -1,14 +1,15 @@
 """Running a streaming job over stored tables, to backfill it or to compare it with a batch job."""
 
 from collections.abc import Callable
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.numbers import or_zero
-from payledger.session import ON_DISK_STATE, derive_session, partitions_for
+from payledger.session import ON_DISK_STATE, configured, partitions_for
 from payledger.sources.files import Files
 from payledger.sources.schemas import Table
 from payledger.sources.scratch import scratch_folder, scratch_scope
@@ -16,6 +17,9 @@ from payledger.streaming.batches import read_inbox
 
 CUT_ACCURACY = 100
 
+# A stream takes its settings from the session as it starts, so only one may start at a time.
+_starting = Lock()
+
 
 class Feed(NamedTuple):
     """Stored rows, and the number by which they are delivered. Nulls go first."""
@@ -36,13 +40,19 @@ def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
     return row_count
 
 
+def _state_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
+    """State on disk unless the session chose otherwise, in no more partitions than is useful."""
+    settings = {name: spark.conf.get(name, default) for name, default in ON_DISK_STATE.items()}
+    return {**settings, "spark.sql.shuffle.partitions": str(partitions_for(spark, row_count))}
+
+
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int = 3) -> None:
     """Feed a job its input in several deliveries, one micro-batch each.
 
     `start` takes one stream per feed and starts a query that stops when it has caught up. It is
     called anew for every delivery, so all but the first batch run on state restored from disk.
     """
-    spark = derive_session(feeds[0].rows.sparkSession, ON_DISK_STATE)
+    spark = feeds[0].rows.sparkSession
     files = Files(spark)
     with scratch_scope(spark):
         folders = [scratch_folder(spark, "deliveries") for _ in feeds]
@@ -51,11 +61,12 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int =
             row_count += _cut_into_deliveries(feed, deliveries, f"{folder}/waiting")
             files.make_folder(f"{folder}/inbox")
             streams.append(read_inbox(spark, feed.table, f"{folder}/inbox"))
-        spark.conf.set("spark.sql.shuffle.partitions", partitions_for(spark, row_count))
 
         for number in range(deliveries):
             for folder in folders:
                 delivery = f"{folder}/waiting/delivery={number}"
                 if files.exists(delivery):
                     files.move(delivery, f"{folder}/inbox/{number}")
-            start(*streams).awaitTermination()
+            with _starting, configured(spark, _state_settings(spark, row_count)):
+                query = start(*streams)
+            query.awaitTermination()

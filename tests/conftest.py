@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from payledger.session import build_session
+from payledger.session import build_session, configured
 from payledger.sources.store import Store
-from tests.sessions import TEST_SESSION, WIDE_CLUSTER, configured
+from tests.sessions import TEST_SESSION, WIDE_CLUSTER
 
 
 @pytest.fixture(scope="session")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from payledger.operators import ordering
+from payledger.session import configured
 from payledger.sources.schemas import Table
 from tests.rows import frame, values
-from tests.sessions import WIDE_CLUSTER, configured
+from tests.sessions import WIDE_CLUSTER
 
 NUMBERS = Table("numbers", {"id": "bigint", "key": "string", "value": "bigint", "rare": "bigint"})
 

@@ -12,11 +12,12 @@ from payledger.operators import joins
 from payledger.operators.blocks import BlockRange
 from payledger.operators.ordering import first_per
 from payledger.plans.catalog import all_queries
+from payledger.session import configured
 from payledger.sources.schemas import LEDGER, TRANSFERS
 from payledger.sources.scratch import materialize
 from tests import small_market
+from tests.comparing import assert_same_rows
 from tests.rows import START, TOKEN, frame, payment, values
-from tests.sessions import configured
 
 # Spark's limits for broadcasts and for skewed partitions, scaled down to a few thousand rows.
 SMALL_EXECUTORS = {
@@ -59,6 +60,22 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(skewed, final_pl
     assert "skew=true" in final_plan(summed_up(joins.lookup(skewed, directory, "key", how)))
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, skewed, final_plan):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2048"}):
+        assert "skew=true" in final_plan(joins.lookup(skewed, skewed.groupBy("key").count(), "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_salts_a_hot_key_where_spark_would_not_split_it(spark, skewed, how):
+    hot_key_matches = how != "anti"
+    directory = skewed.where((F.col("key") % 2 == 0) == hot_key_matches).groupBy("key").count()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup(skewed, directory, "key", how)
+        rows_per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        assert_same_rows(joined.collect(), skewed.join(directory, "key", how).collect())
+    assert max(rows_per_task) < 3_000
+
+
 def test_a_few_new_rows_are_checked_without_shuffling_history(spark, skewed, final_plan):
     new = spark.range(1, 7, numPartitions=1).toDF("key")
     absent = joins.absent_from(new, materialize(skewed), "key")
