@@ -30,10 +30,14 @@ class Feed(NamedTuple):
 
 
 def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
-    """Write the rows to subfolders of similar size, equal order values together, and count them."""
+    """Write the rows to subfolders with about as many order values each, and count them."""
     shares = [cut / deliveries for cut in range(1, deliveries + 1)]
-    quantiles = F.percentile_approx(feed.order, shares, CUT_ACCURACY)
-    row_count, bounds = feed.rows.agg(F.count("*"), quantiles).first()
+    row_count, bounds = (
+        feed.rows.groupBy(feed.order.alias("value"))
+        .count()
+        .agg(or_zero(F.sum("count")), F.percentile_approx("value", shares, CUT_ACCURACY))
+        .first()
+    )
     passed = [or_zero((feed.order > bound).cast("int")) for bound in (bounds or [])[:-1]]
     numbered = feed.rows.withColumn("delivery", sum(passed, F.lit(0)))
     numbered.write.partitionBy("delivery").parquet(folder)

@@ -90,10 +90,11 @@ def test_the_run_log_tells_good_failed_and_killed_runs_apart(store):
     assert counters == [(3, 1, 1, "no luck")]
 
 
-def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
-    def folder(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path).parent
+def folder(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     outside = folder(scratch.materialize(spark.range(1)))
     with scratch.scratch_scope(spark):
         inside = folder(scratch.materialize(spark.range(1)))
@@ -102,6 +103,14 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert not inside.exists()
 
 
+def test_a_new_generation_is_computed_from_the_old_one_and_replaces_it(spark):
+    states = scratch.Generations()
+    first = states.write(spark.range(2)).rows
+    second = states.write(first.selectExpr("id + 10 AS id")).rows
+    assert values(second, "id") == [10, 11]
+    assert not folder(first).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

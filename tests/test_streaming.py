@@ -18,10 +18,10 @@ from payledger.sources.run_log import read_run_log
 from payledger.sources.schemas import HEAD_RESPONSES, LEADERBOARD, LEDGER, TRANSFERS
 from payledger.streaming import batches, confirmations, sessions, wallets
 from payledger.streaming.daemon import PENDING_TRANSFERS, Daemon
-from payledger.streaming.replay import Feed
+from payledger.streaming.replay import Feed, replay
 from tests.comparing import assert_matches_sql
 from tests.odd_market import OddMarket
-from tests.rows import address, at, deliver, head, payment, transfer, values, write_tables
+from tests.rows import address, at, deliver, frame, head, payment, transfer, values, write_tables
 from tests.small_market import AT_HEAD_101, NOTE_ROWS, TRANSFER_ROWS, registry, standings
 
 
@@ -52,6 +52,24 @@ def test_random_arrival_order_changes_nothing(spark, tmp_path, monkeypatch, name
     assert_matches_sql(getattr(streams, name)(spark, data_dir), expected_sql(name), data_dir)
 
 
+def test_a_replay_has_ordered_batches_even_if_one_block_holds_most_rows(spark, store):
+    blocks = [1, 2, *[3] * 50, 4, 5, 6]
+    ledger = frame(spark, LEDGER, [payment(n, at(hours=b), "a", "b") for n, b in enumerate(blocks)])
+    seen = []
+
+    def start(stream):
+        def note(batch, batch_id):
+            seen.append(values(batch, "block_number"))
+
+        return batches.start_batches(stream, store, "note", note, None)
+
+    settings_before = spark.conf.getAll
+    replay(start, Feed(LEDGER, ledger, F.col("block_number")))
+    assert len(seen) == 3
+    assert sum(seen, []) == blocks
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_batch_that_is_offered_again_is_stored_once(store, inbox):
     first, second = (payment(n, at(hours=n), "ann", "alpha") for n in (1, 2))
     commit = batches.commit_once(store, "copy", lambda draft, rows: draft.append(LEDGER, rows))
