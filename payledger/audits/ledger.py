@@ -11,6 +11,7 @@ from payledger.operators.blocks import BlockRange
 from payledger.operators.joins import lookup, stack
 from payledger.operators.ordering import exact_quantiles, first_per
 from payledger.operators.payments import (
+    LEDGER_ADDRESSES,
     LEDGER_PRECEDENCE,
     first_payment_per_hash,
     lowercase_addresses,
@@ -55,8 +56,8 @@ def reconcile(
         )
         .dropna(subset="finding")
     )
-    logged = lookup(raw.select("tx_hash"), findings.select("tx_hash"), "tx_hash", "semi")
-    logged = logged.distinct().withColumn("in_log", F.lit(True))
+    logged = raw.select("tx_hash").distinct().join(findings.select("tx_hash"), "tx_hash", "semi")
+    logged = logged.withColumn("in_log", F.lit(True))
     return findings.join(logged, "tx_hash", "left").fillna(False, "in_log")
 
 
@@ -65,7 +66,8 @@ def diagnose_transfers(
 ) -> DataFrame:
     """For every transfer, the first rule that keeps the next run from booking it, or `due`."""
     valid = valid_transfers(raw, registry.settings.token)
-    named = lookup(valid, registry.payees, "to_address", "left")
+    once = valid.select("seq", "tracked", "tx_hash", "block_number", *LEDGER_ADDRESSES).distinct()
+    named = lookup(once, registry.payees, "to_address", "left")
     named = lookup(named, registry.senders, "from_address", "left")
     not_a_payment = (
         F.when(~F.col("tracked"), "other_token")
@@ -80,7 +82,7 @@ def diagnose_transfers(
     )
     stored = ledger.select("tx_hash", F.lit(True).alias("stored"))
     decided = materialize(
-        lookup(screened.distinct(), stored, "tx_hash", "left").withColumn(
+        lookup(screened, stored, "tx_hash", "left").withColumn(
             "verdict", F.coalesce("verdict", not_for_this_run)
         )
     )
@@ -102,11 +104,11 @@ def multi_transfer_loss(payments: DataFrame) -> DataFrame:
             F.count("*").alias(f"{prefix}_count"), total("value_usdc").alias(f"{prefix}_usdc")
         )
 
-    once = payments.select("tx_hash", *LEDGER_PRECEDENCE, "to_address", "value_usdc").distinct()
-    kept = first_per(once, ["tx_hash", "block_number"], LEDGER_PRECEDENCE)
+    made = materialize(payments.select("tx_hash", *LEDGER_PRECEDENCE, "to_address", "value_usdc"))
+    kept = first_per(made, ["tx_hash", "block_number"], LEDGER_PRECEDENCE)
     kept_count, kept_usdc = or_zero("kept_count"), or_zero("kept_usdc")
     return (
-        per_wallet(once, "all")
+        per_wallet(made, "all")
         .join(per_wallet(kept, "kept"), "wallet_address", "left")
         .select(
             "wallet_address",

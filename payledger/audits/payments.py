@@ -73,7 +73,7 @@ def refunded_payments(
         "tx_hash",
     )
     charges = payments.select(*SAME_CHARGE).distinct()
-    returns = materialize(lookup(reversed_transfers, charges, SAME_CHARGE, "semi").distinct())
+    returns = materialize(lookup(reversed_transfers.distinct(), charges, SAME_CHARGE, "semi"))
     returned = lookup(payments, returns.select(*SAME_CHARGE).distinct(), SAME_CHARGE, "semi")
     # Within a block, transfers come before payments, and the payment with the least hash is last.
     matched = look_back(

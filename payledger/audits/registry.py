@@ -48,11 +48,10 @@ def note_problems(registry: Registry) -> DataFrame:
 
 def unverified_payers(transfers: DataFrame, registry: Registry) -> DataFrame:
     """Who pays providers without being a sender, with their name in the registry, if any."""
-    incoming = lookup(transfers, registry.wallets("to_address"), "to_address", "semi")
+    needed = transfers.select("seq", "from_address", "to_address", "value_usdc", "block_time")
+    incoming = lookup(needed.distinct(), registry.wallets("to_address"), "to_address", "semi")
     payers = (
         lookup(incoming, registry.senders, "from_address", "anti")
-        .select("seq", "from_address", "to_address", "value_usdc", "block_time")
-        .distinct()
         .groupBy("from_address")
         .agg(
             F.count("*").alias("transfer_count"),

@@ -169,7 +169,7 @@ def sync_by_wallet(
     the run are written. Returns their leaderboard rows, with `inserted` true for the new ones.
     """
     cursors = materialize(wallet_cursors(draft.read(LEDGER), registry.wallets()))
-    payments = materialize(verified_payments(after_wallet_cursors(transfers, cursors), registry))
+    payments = materialize(after_wallet_cursors(verified_payments(transfers, registry), cursors))
     _, stats = book_payments(draft, payments, run_at)
 
     paid_wallets = payments.select(F.col("to_address").alias("wallet_address")).distinct()

@@ -127,9 +127,10 @@ def inside_wallet_ranges(transfers: DataFrame, ranges: DataFrame) -> DataFrame:
     starts = ranges.select(
         F.col("wallet").alias("to_address"), F.col("from_block").alias("block_number"), "to_block"
     )
-    candidates = lookup(transfers, starts.select("to_address").distinct(), "to_address", "semi")
+    wallets = starts.select("to_address").distinct()
+    candidates = lookup(transfers.distinct(), wallets, "to_address", "semi")
     swept = look_back(
-        stack(candidates.distinct(), starts),
+        stack(candidates, starts),
         "to_address",
         ["block_number", F.desc_nulls_last("to_block"), "seq"],
         reach=earlier_max(F.col("to_block")),

@@ -21,17 +21,18 @@ LEDGER_PRECEDENCE = ["block_number", ENTRY, "seq"]
 
 
 def incoming_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
-    """The transfers into a provider's wallet, each booked to exactly one provider."""
-    return lookup(transfers, registry.payees, "to_address")
+    """The transfers into a provider's wallet, each once and booked to exactly one provider."""
+    return lookup(transfers.distinct(), registry.payees, "to_address")
 
 
 def verified_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
-    """The transfers from a registered sender to a provider, with the names of both."""
-    return incoming_payments(lookup(transfers, registry.senders, "from_address"), registry)
+    """The transfers from a registered sender to a provider, each once, with the names of both."""
+    from_senders = lookup(transfers.distinct(), registry.senders, "from_address")
+    return lookup(from_senders, registry.payees, "to_address")
 
 
 def first_payment_per_hash(payments: DataFrame) -> DataFrame:
-    """One payment per transaction hash, the same whatever the row order and the repeats."""
+    """One payment per transaction hash, the same whatever the row order."""
     return first_per(payments, "tx_hash", LEDGER_PRECEDENCE)
 
 

@@ -45,10 +45,9 @@ def provider_funnel(transfers: DataFrame, registry: Registry) -> DataFrame:
 def wallet_backlog(transfers: DataFrame, ledger: DataFrame, registry: Registry) -> DataFrame:
     """Per provider wallet: its own resume block, and the incoming transfers from there on."""
     cursors = materialize(wallet_cursors(ledger, registry.wallets()))
+    once = transfers.select("seq", "to_address", "block_number", "value_usdc").distinct()
     backlog = (
-        after_wallet_cursors(transfers, cursors)
-        .select("seq", "to_address", "block_number", "value_usdc")
-        .distinct()
+        after_wallet_cursors(once, cursors)
         .groupBy(F.col("to_address").alias("wallet_address"))
         .agg(
             F.count("*").alias("backlog_count"),
@@ -78,7 +77,7 @@ def run_summary(
     """One row on what a run over `blocks` would read, insert, seed and refresh."""
     payments = verified_payments(blocks.select(transfers), registry)
     candidates = materialize(
-        payments.select("tx_hash", "to_address", "value_usdc", *LEDGER_PRECEDENCE).distinct()
+        payments.select("tx_hash", "to_address", "value_usdc", *LEDGER_PRECEDENCE)
     )
     inserted = absent_from(first_payment_per_hash(candidates), ledger, "tx_hash")
     seeded = unlisted_providers(board, registry.identities)

@@ -1,7 +1,8 @@
 """From raw transfer text to typed rows, and the selections that runs make among them.
 
-None of these operators removes repeated deliveries. That takes a shuffle, which is cheaper once a
-caller has filtered and projected, and which a caller that keeps one row per hash does not need.
+Typing leaves repeated deliveries in, since removing them is cheaper once a caller has filtered and
+projected. Callers remove them before any join: exact copies compress so well that Spark would not
+see a task's share of them as large.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -94,8 +95,9 @@ def by_wallet(transfers: DataFrame) -> DataFrame:
 def wallet_statements(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     """The transfers in and out of each of the wallets, numbered in chain order."""
     details = ["direction", "counterparty", "tx_hash", "block_number", "value_usdc"]
-    touching = lookup(by_wallet(transfers), wallets, "wallet_address", "semi")
-    once = touching.select("wallet_address", "seq", *details).distinct()
-    return numbered(once, ["block_number", "seq"], "wallet_address").select(
+    needed = transfers.drop("block_time", "gas_used", "landed_at").distinct()
+    touching = lookup(by_wallet(needed), wallets, "wallet_address", "semi")
+    lines = touching.select("wallet_address", "seq", *details)
+    return numbered(lines, ["block_number", "seq"], "wallet_address").select(
         "wallet_address", "seq", "place", *details
     )

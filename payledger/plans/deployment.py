@@ -101,7 +101,7 @@ class Deployment(Inputs):
 
     @property
     def payments(self) -> DataFrame:
-        """The verified payments in any block, repeated deliveries included."""
+        """The verified payments in any block, each once."""
         return verified_payments(self.tracked, self.registry)
 
     def empty_store(self) -> Store:

@@ -96,19 +96,19 @@ def wallet_transfer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def incoming_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book every transfer into a provider wallet to one provider, whoever sent it."""
     data = Deployment(spark, data_dir)
-    return payments.incoming_payments(data.tracked, data.registry).drop("landed_at").distinct()
+    return payments.incoming_payments(data.tracked.drop("landed_at"), data.registry)
 
 
 def verified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transfers from a registered sender to a provider, with the names of both."""
     verified = Deployment(spark, data_dir).payments
-    return verified.select("seq", *payments.PAYMENT_COLUMNS, registry.ENTRY).distinct()
+    return verified.select("seq", *payments.PAYMENT_COLUMNS, registry.ENTRY)
 
 
 def payment_format_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the verified payments that the ledger accepts but stricter format checks would not."""
     problem = F.explode(payments.format_problems()).alias("problem")
-    return Deployment(spark, data_dir).payments.select("seq", "tx_hash", problem).distinct()
+    return Deployment(spark, data_dir).payments.select("seq", "tx_hash", problem)
 
 
 def first_payment_per_hash(spark: SparkSession, data_dir: str) -> DataFrame:

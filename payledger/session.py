@@ -28,7 +28,9 @@ SESSION_SETTINGS = {
     # Adaptive execution broadcasts small tables and splits hot keys without an extra pass.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A hot key's rows are alike and compress well, so their bytes understate their number.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Row counts of writes come back as events, which a full queue would drop on a busy cluster.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Of two JSON members with one name the last counts, as it does for most JSON clients.

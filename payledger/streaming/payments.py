@@ -65,7 +65,7 @@ REVENUE_WINDOWS = Table(
 def _note_new_payments(draft: Draft, table: Table, raw: DataFrame, registry: Registry) -> DataFrame:
     """Append to `table` the verified payments of a batch that it does not hold, and return them."""
     payments = verified_payments(tracked_transfers(raw, registry.settings.token), registry)
-    return append_missing(draft, table, table.conform(payments).distinct(), "seq").rows
+    return append_missing(draft, table, payments, "seq").rows
 
 
 def start_verified_payments(

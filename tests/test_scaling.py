@@ -136,6 +136,13 @@ def test_senders_who_pay_everybody_create_no_wallet_pairs(spark, monkeypatch):
     assert pairs_met == [100]
 
 
+def test_copies_of_a_transfer_are_combined_before_the_first_shuffle(spark, data_root, final_plan):
+    with configured(spark, SMALL_EXECUTORS):
+        plan = final_plan(all_queries()["first_payment_per_hash"](spark, str(data_root / "sf0.01")))
+    first_stage = plan[: plan.index("FileScan parquet [seq")].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage
+
+
 def test_a_run_on_landed_transfers_pushes_its_blocks_to_the_files(spark, store, final_plan):
     with store.transaction() as draft:
         landing.land_transfers(draft, frame(spark, TRANSFERS, small_market.TRANSFER_ROWS), TOKEN)
