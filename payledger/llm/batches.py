@@ -51,6 +51,13 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
 
 
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings laid end to end, and the offsets at which they start and end."""
+    _, offset_buffer, data = (wide := strings.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of every string, the same on every machine."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

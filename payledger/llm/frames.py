@@ -28,7 +28,7 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Column | str) -> Column:
     """The first 128 bits of SHA-256, which stand for a text in joins and counts."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 

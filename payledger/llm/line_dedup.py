@@ -44,12 +44,15 @@ def _positions_to_drop(docs: DataFrame, min_documents: int) -> DataFrame:
     return dropped.groupBy("key").agg(F.collect_set("position").alias("positions"))
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, with_counts: bool = True
+) -> DataFrame:
     """Remove from every document the lines that at least `min_documents` documents have.
 
     Texts are split at `\\n`. Lines compare without white space at their ends and with A to Z in
     lower case. The others stay as they were written, in their order. Every row is returned with
-    the new `text`, `n_lines` (before) and `n_dropped`. Only built-in Spark functions are used.
+    its new `text` and, `with_counts`, with `n_lines` (before) and `n_dropped`. Only built-in Spark
+    functions are used.
 
     - Blank lines always stay. A null or empty text is one blank line and is returned as it is.
     - A document that loses all its lines stays, with an empty text.
@@ -66,11 +69,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     def reassembled(lines: Column) -> dict[str, Column]:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
         shortened = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
-        return {
-            "text": F.when(F.isnull(dropped), F.col("text")).otherwise(shortened),
+        text = F.when(F.isnull(dropped), F.col("text")).otherwise(shortened)
+        counts = {
             "n_lines": F.size(lines).cast("bigint"),
             "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
         }
+        return {"text": text} | (counts if with_counts else {})
 
     marked = extend_from(docs, document_key(), drops, lambda match: {dropped: match["positions"]})
     return extend(marked, _lines(), reassembled).drop(dropped)

@@ -3,17 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.llm import decontamination, jaccard_join, line_dedup
+from payledger.llm import jaccard_join
+from payledger.llm import text_measures as m
+from payledger.llm.decontamination import measure_contamination
 from payledger.llm.frames import text_or_empty
-from payledger.llm.tables import read_benchmark, read_documents
+from payledger.llm.language_id import identify_language, train_language_model
+from payledger.llm.line_dedup import drop_common_lines
+from payledger.llm.packing import pack_sequences
+from payledger.llm.quality_classifier import score_quality, train_quality_model
+from payledger.llm.quality_rules import judge_quality, n_base_failures, plan_cascade
+from payledger.llm.sharding import assign_shards, equal_text_links, text_size
+from payledger.llm.tables import read_benchmark, read_documents, read_pages, visible_text
+from payledger.llm.token_counts import count_tokens
+from payledger.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from payledger.sources.scratch import materialize
+
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+FOLDS, HELD_OUT_FOLD = 4, 2
+TOKEN_LIMIT = 512
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep crawling each page's URL. A page is bad if its text fails the quality rules."""
+    texts = read_pages(spark, data_dir).select("page_id", "url", visible_text().alias("text"))
+    is_bad = F.when(F.isnotnull("text"), ~F.col("kept")).alias("is_bad")
+    judged = judge_quality(texts, plan_cascade(texts))
+    labelled = materialize(judged.select("page_id", "url", is_bad))
+    return judge_urls(labelled, F.col("is_bad"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity"
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in the training sequences."""
+    return pack_sequences(count_tokens(read_documents(spark, data_dir)))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
-    docs = read_documents(spark, data_dir)
-    measured = decontamination.measure_contamination(docs, read_benchmark(spark, data_dir))
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return measured.select(
+    return measure_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -28,8 +64,58 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir))
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of near equal bytes, with equal texts kept together."""
+    docs = read_documents(spark, data_dir)
+    checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
+    manifest = docs.select("doc_id", text_size().alias("size"), checksum)
+    return assign_shards(manifest, equal_text_links(docs)).select(
+        *manifest.columns,
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a scorer trained on the corpus's own weak labels."""
+    docs = read_documents(spark, data_dir)
+    return score_quality(docs, train_quality_model(docs)).select("doc_id", "score", "kept")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network that has not seen the held-out quarter of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(HELD_OUT_FOLD))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and in tokens."""
+    return count_tokens(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base measures, and whether the quality rules keep it."""
+    docs = read_documents(spark, data_dir)
+    base = (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words)
+    return judge_quality(docs, plan_cascade(docs), (*base, n_base_failures)).select(
+        "doc_id",
+        *(measure.__name__ for measure in base),
+        (F.col("n_base_failures") > 0).alias("base_failed"),
+        "kept",
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to line deduplication, and a digest of what it keeps."""
-    cleaned = line_dedup.drop_common_lines(read_documents(spark, data_dir))
+    cleaned = drop_common_lines(read_documents(spark, data_dir))
     digest = F.sha2(text_or_empty(), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)

@@ -1,6 +1,11 @@
 """The corpus tables of a folder that holds `NAME.parquet` for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_HIDDEN = r"(?is)<(script|style|head|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+_LINE_BREAK = r"(?i)</?(?:p|div|br|li|tr|h[1-6])\b[^<>]*>"
+_TAG = "<[^<>]*>"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +25,9 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw web pages: `page_id`, `url` and `html`."""
     return _read(spark, data_dir, "pages")
+
+
+def visible_text() -> Column:
+    """Roughly what a reader sees of a page's `html`, which is enough to judge its quality."""
+    shown = F.regexp_replace("html", _HIDDEN, "")
+    return F.regexp_replace(F.regexp_replace(shown, _LINE_BREAK, "\n"), _TAG, "")
