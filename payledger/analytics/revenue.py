@@ -110,7 +110,7 @@ def revenue_trend(ledger: DataFrame, min_days: int = 14) -> DataFrame:
         F.sum(((n * y - sum_y).cast("double") / n) ** 2).alias("paid_spread"),
     )
     moment = F.col("moment")
-    x_spread = n * (n * n - 1) / 12
+    x_spread = n.cast("double") * (n * n - 1) / 12
     y_spread = F.col("paid_spread") + (n - F.col("paid_days")) * (sum_y.cast("double") / n) ** 2
     slope = moment.cast("double") / 2 / x_spread
     return sums.select(

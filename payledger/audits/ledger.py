@@ -1,5 +1,6 @@
 """Is the ledger complete and right?"""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -22,38 +23,36 @@ from payledger.operators.transfers import rejected_transfers, tracked_transfers,
 from payledger.settings import BLOCK_SECONDS, POLL_SECONDS, Settings
 from payledger.sources.scratch import materialize
 
-OVERDUE_SECONDS = POLL_SECONDS + Settings.safety_buffer * BLOCK_SECONDS
+COMPARED = ("block_number", "value_usdc", "from_address", "to_address")
 
 
-def reconcile(
-    ledger: DataFrame, raw: DataFrame, registry: Registry, first_block: int, last_block: int
+def disagreements(
+    ledger: DataFrame,
+    raw: DataFrame,
+    registry: Registry,
+    first_block: int,
+    last_block: int,
+    details: Sequence[str] = COMPARED,
 ) -> DataFrame:
     """The hashes in a block range on which the ledger and the transfer log disagree.
 
-    A payment is `missing` from the ledger, or `unexpected` in it, or it `differs` in block, amount
-    or addresses. `in_log` tells a row that the chain undid from one that is no longer verified.
+    The `finding` is that a payment is `missing` from the ledger, or `unexpected` in it, or that it
+    `differs` in block, amount or addresses. `expected` holds the log's `details`, and `stored` what
+    was compared. `in_log` tells a row that the chain undid from one that is no longer verified.
     """
     audited = F.col("block_number").between(first_block, last_block)
-    compared = F.struct("block_number", "value_usdc", "from_address", "to_address")
     transfers = tracked_transfers(raw, registry.settings.token).where(audited)
     expected = first_payment_per_hash(verified_payments(transfers, registry))
     stored = lowercase_addresses(ledger.where(audited))
     finding = (
         F.when(F.isnull("stored"), "missing")
         .when(F.isnull("expected"), "unexpected")
-        .when(F.col("expected") != F.col("stored"), "differs")
+        .when(F.struct(*(f"expected.{name}" for name in COMPARED)) != F.col("stored"), "differs")
     )
     findings = materialize(
-        expected.select("tx_hash", compared.alias("expected"))
-        .join(stored.select("tx_hash", compared.alias("stored")), "tx_hash", "full")
-        .select(
-            "tx_hash",
-            finding.alias("finding"),
-            F.col("expected.block_number").alias("expected_block"),
-            F.col("stored.block_number").alias("stored_block"),
-            F.col("expected.value_usdc").alias("expected_usdc"),
-            F.col("stored.value_usdc").alias("stored_usdc"),
-        )
+        expected.select("tx_hash", F.struct(*details).alias("expected"))
+        .join(stored.select("tx_hash", F.struct(*COMPARED).alias("stored")), "tx_hash", "full")
+        .withColumn("finding", finding)
         .dropna(subset="finding")
     )
     logged = raw.select("tx_hash").distinct().join(findings.select("tx_hash"), "tx_hash", "semi")
@@ -61,6 +60,21 @@ def reconcile(
     return findings.join(logged, "tx_hash", "left").fillna(False, "in_log")
 
 
+def reconcile(
+    ledger: DataFrame, raw: DataFrame, registry: Registry, first_block: int, last_block: int
+) -> DataFrame:
+    """The `disagreements` as a report, with each side's block and amount."""
+    return disagreements(ledger, raw, registry, first_block, last_block).select(
+        "tx_hash",
+        "finding",
+        F.col("expected.block_number").alias("expected_block"),
+        F.col("stored.block_number").alias("stored_block"),
+        F.col("expected.value_usdc").alias("expected_usdc"),
+        F.col("stored.value_usdc").alias("stored_usdc"),
+        "in_log",
+    )
+
+
 def diagnose_transfers(
     raw: DataFrame, ledger: DataFrame, registry: Registry, blocks: BlockRange
 ) -> DataFrame:
@@ -121,8 +135,12 @@ def multi_transfer_loss(payments: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lag(ledger: DataFrame, overdue_seconds: int = OVERDUE_SECONDS) -> DataFrame:
-    """Per day, the exact median, 95th percentile and maximum of the time from block to ledger."""
+def ingest_lag(ledger: DataFrame, safety_buffer: int = Settings.safety_buffer) -> DataFrame:
+    """Per day, the exact median, 95th percentile and maximum of the time from block to ledger.
+
+    A payment is overdue if it took longer than its confirmation and one poll interval.
+    """
+    overdue_seconds = POLL_SECONDS + safety_buffer * BLOCK_SECONDS
     lags = ledger.dropna(subset="created_at").select(
         day_of("block_time").alias("payment_date"),
         seconds_between(F.col("block_time"), F.col("created_at")).alias("lag"),

@@ -1,31 +1,48 @@
 """Track token payments from registered senders to registered providers."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from payledger.errors import PayledgerError
 from payledger.functions.times import utc_now
-from payledger.jobs import backup, database_sync, landing, maintenance, monitoring, sync
+from payledger.jobs import (
+    backup,
+    database_state,
+    landing,
+    ledger_repair,
+    maintenance,
+    monitoring,
+    state,
+    sync,
+)
+from payledger.jobs.database_sync import DatabaseSync
 from payledger.jobs.state import state_status
 from payledger.operators.blocks import BlockRange
-from payledger.operators.reports import active_leaderboard
+from payledger.operators.registry import ENTRY
+from payledger.operators.reports import active_leaderboard, run_health
+from payledger.options import (
+    add_query_parameters,
+    add_settings,
+    query_arguments,
+    session_settings,
+    summary,
+)
 from payledger.plans.catalog import all_queries
 from payledger.plans.deployment import PER_WALLET_SETTINGS, Deployment
-from payledger.session import build_session
+from payledger.session import build_session, configured
 from payledger.settings import POLL_SECONDS, Settings
 from payledger.sources import schemas
 from payledger.sources.database import Database
 from payledger.sources.inputs import Inputs
 from payledger.sources.run_log import logged_run
 from payledger.sources.store import Store
-from payledger.streaming import confirmations, payments, responses, sessions, wallets
+from payledger.streaming import confirmations, daemon, payments, responses, sessions, wallets
 from payledger.streaming.batches import read_inbox
-from payledger.streaming.daemon import Daemon
 
 Options = argparse.Namespace
 Command = Callable[[Deployment, Options], DataFrame | str | None]
@@ -51,6 +68,13 @@ STREAMS = {
 }
 
 
+# The modules that declare tables to which runs or batches append.
+TABLE_MODULES = (
+    *(schemas, state, landing, sync, ledger_repair),
+    *(confirmations, daemon, payments, responses, sessions, wallets),
+)
+
+
 def _head(data: Deployment, options: Options) -> int:
     return data.read_head() if options.head is None else options.head
 
@@ -72,8 +96,9 @@ def _setup(data: Deployment, options: Options) -> DataFrame:
     """Take over existing state tables from the data folder, and create the missing ones."""
     with data.store.transaction() as draft:
         tables = (*maintenance.STATE_TABLES, schemas.RUN_LOG)
-        maintenance.load_state(draft, data, tables, options.copy)
+        maintenance.load_state(draft, data, tables, copy=not options.in_place)
         maintenance.set_up(draft, options.run_time)
+        data.remember_settings(draft)
     return state_status(data.store.snapshot())
 
 
@@ -83,10 +108,13 @@ def _status(data: Deployment, options: Options) -> DataFrame:
 
 
 def _land(data: Deployment, options: Options) -> str:
-    """Check new raw transfers into the typed table that `sync --source landed` reads."""
+    """Check new files of raw transfers into the typed table, ahead of a run."""
+    token = data.settings.token
     with data.prepared_store().transaction() as draft:
-        typed, rejected = landing.land_transfers(draft, data.transfers, data.settings.token)
-    return f"Landed {typed.count} transfers and quarantined {rejected.count}."
+        raw = landing.unread_rows(draft, schemas.TRANSFERS, data.path(schemas.TRANSFERS), token)
+        landed = landing.land_transfers(draft, raw, token)
+        rejected = landing.quarantine(draft, landed.rows)
+    return f"Landed {landed.count - rejected.count} transfers and quarantined {rejected.count}."
 
 
 def _sync(data: Deployment, options: Options) -> str:
@@ -94,11 +122,12 @@ def _sync(data: Deployment, options: Options) -> str:
     with logged_run(data.prepared_store()) as draft:
         run = (data.registry, _head(data, options), options.run_time)
         if options.source == "responses":
-            result = sync.sync_responses(draft, data.transfer_responses, *run)
+            result = sync.sync_responses(draft, data.path(schemas.TRANSFER_RESPONSES), *run)
         elif options.source == "landed":
             result = sync.sync_transfers(draft, landing.landed_transfers(draft), *run)
         else:
-            result = sync.sync_transfer_log(draft, data.transfers, *run)
+            result = sync.sync_transfer_log(draft, data.path(schemas.TRANSFERS), *run)
+        data.remember_settings(draft)
     return f"{_covered(result.blocks)} Payments added: {result.added_count}."
 
 
@@ -108,12 +137,20 @@ def _sync_by_wallet(data: Deployment, options: Options) -> DataFrame:
         return sync.sync_by_wallet(draft, data.tracked, data.registry, options.run_time)
 
 
+def _database_sync(data: Deployment, options: Options) -> DatabaseSync:
+    databases = (Database(data.spark, url) for url in (options.registry_url, options.payments_url))
+    sources = (lambda: data.transfers, lambda: _head(data, options))
+    return DatabaseSync(*databases, data.settings, *sources)
+
+
 def _sync_databases(data: Deployment, options: Options) -> str:
     """Make one run with the registry and the state in relational databases."""
-    registry = Database(data.spark, options.registry_url)
-    state = Database(data.spark, options.payments_url)
-    run = (_head(data, options), options.run_time, data.settings)
-    return _covered(database_sync.sync_databases(registry, state, data.tracked, *run))
+    return _covered(_database_sync(data, options).run(options.run_time))
+
+
+def _daemon_databases(data: Deployment, options: Options) -> None:
+    """Keep the state in a payments database current, with a run at once and at every interval."""
+    _database_sync(data, options).serve(Event(), timedelta(seconds=options.every))
 
 
 def _replay(data: Deployment, options: Options) -> str:
@@ -124,15 +161,15 @@ def _replay(data: Deployment, options: Options) -> str:
     return f"Payments added: {added.count}."
 
 
-def _daemon(data: Deployment, options: Options) -> None:
-    """Keep the state current as files of transfers arrive, in rising block order."""
-    daemon = Daemon(data.prepared_store(), data.settings, data.read_registry, data.read_head)
-    transfers = _inbox(data, options, schemas.TRANSFERS)
-    if options.once:
-        daemon.start(transfers).awaitTermination()
-        daemon.run()
-    else:
-        daemon.serve(transfers, timedelta(seconds=options.every))
+def _daemon(data: Deployment, options: Options) -> str | None:
+    """Keep the state current as files of transfers arrive, with marks or in rising block order."""
+    sources = (data.read_registry, data.read_head)
+    service = daemon.Daemon(data.prepared_store(), data.settings, *sources, marked=options.marked)
+    deliveries = _inbox(data, options, daemon.DELIVERIES)
+    if not options.once and options.complete_through is None:
+        return service.serve(deliveries, timedelta(seconds=options.every))
+    counts = service.catch_up(deliveries, options.complete_through)
+    return f"Payments added: {counts.added}. Too late to be booked: {counts.late}."
 
 
 def _stream(data: Deployment, options: Options) -> None:
@@ -148,13 +185,39 @@ def _stream(data: Deployment, options: Options) -> None:
 
 def _repair(data: Deployment, options: Options) -> DataFrame:
     """Lower-case all stored addresses and recompute the leaderboard."""
+    if options.payments_url:
+        database = Database(data.spark, options.payments_url)
+        database_state.repair_address_case(database, options.run_time)
+        return active_leaderboard(database.read(schemas.LEADERBOARD, split_by=ENTRY))
     with data.prepared_store().transaction() as draft:
         maintenance.repair_address_case(draft, options.run_time)
     return active_leaderboard(data.store.snapshot().read(schemas.LEADERBOARD))
 
 
+def _repair_from_log(data: Deployment, options: Options) -> DataFrame:
+    """Add, correct and retract payments behind the cursor, as the transfer log has them."""
+    with data.prepared_store().transaction() as draft:
+        repair = (data.transfers, data.registry, options.first_block, options.run_time)
+        report = ledger_repair.repair_from_log(draft, *repair)
+    return report.where("added_rows + corrected_rows + removed_rows > 0")
+
+
+def _compact(data: Deployment, options: Options) -> str:
+    """Rewrite the tables that runs or batches have left in many small folders."""
+    declared = (value for module in TABLE_MODULES for value in vars(module).values())
+    tables = {table.name: table for table in declared if isinstance(table, schemas.Table)}
+    store = Store(data.spark, options.store) if options.store else data.prepared_store()
+    with store.transaction() as draft:
+        rewritten = maintenance.compact(draft, tables.values(), max(2, options.min_folders))
+    return f"Rewritten: {', '.join(rewritten) or 'nothing'}."
+
+
 def _migrate(data: Deployment, options: Options) -> DataFrame:
     """Shed legacy state, empty the ledger and zero the leaderboard."""
+    if options.payments_url:
+        database = Database(data.spark, options.payments_url)
+        database_state.migrate_and_reset(database, options.run_time, options.rewind)
+        return database.read(schemas.GLOBAL_STATE)
     with data.prepared_store().transaction() as draft:
         maintenance.migrate_and_reset(draft, options.run_time, options.rewind)
     return state_status(data.store.snapshot())
@@ -168,32 +231,25 @@ def _backup(data: Deployment, options: Options) -> DataFrame:
 
 def _health(data: Deployment, options: Options) -> DataFrame:
     """Write the four health reports to a new folder, and sum them up."""
-    tables = (data.run_log, data.ledger, data.leaderboard)
+    if options.payments_url:
+        database = Database(data.spark, options.payments_url)
+        return database_state.check_health(database, options.run_time, options.to)
+    tables = (run_health(data.run_log), data.ledger, data.leaderboard)
     return monitoring.health_check(*tables, options.run_time, options.to)
 
 
 def _query(data: Deployment, options: Options) -> DataFrame | None:
     """Run a named query, and show its result or write it as Parquet."""
-    result = all_queries()[options.name](data.spark, data.folder)
+    result = options.query(data.spark, data.folder, **query_arguments(options, options.query))
     return result.write.parquet(options.to) if options.to else result
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
-    command.add_argument("--token", default=defaults.token, help="address of the tracked token")
-    command.add_argument("--namespace", default=defaults.namespace, help="parent of the providers")
-    command.add_argument(
-        "--sender-prefix", default=defaults.sender_prefix, help="start of the senders' names"
-    )
-    command.add_argument(
-        "--safety-buffer",
-        type=int,
-        default=defaults.safety_buffer,
-        help="blocks to wait for before a block is confirmed",
-    )
+def _add_command(commands, name: str, run: Command, purpose: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose, description=purpose)
+    command.set_defaults(run=run, defaults=Settings())
+    command.add_argument("--data", required=True, help="folder of the deployment's tables")
+    add_settings(command)
+    return command
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -202,49 +258,66 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
 
-    def add(name: str, run: Command, settings: Settings | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
-        command.add_argument("--data", required=True, help="folder of the deployment's tables")
-        if settings:
-            _add_settings(command, settings)
-        return command
+    def add(name: str, run: Command) -> argparse.ArgumentParser:
+        return _add_command(commands, name, run, summary(run))
 
     setup = add("setup", _setup)
-    setup.add_argument("--copy", action="store_true", help="copy the tables into the store")
+    setup.add_argument("--in-place", action="store_true", help="use the files without copying them")
     add("status", _status)
-    add("land", _land, Settings())
-    one_run = add("sync", _sync, Settings())
+    add("land", _land)
+    one_run = add("sync", _sync)
     one_run.add_argument("--source", choices=["log", "responses", "landed"], default="log")
-    by_wallet = add("sync-by-wallet", _sync_by_wallet, PER_WALLET_SETTINGS)
-    databases = add("sync-databases", _sync_databases, Settings())
-    databases.add_argument("--registry-url", required=True, help="JDBC URL of the registry")
-    databases.add_argument("--payments-url", required=True, help="JDBC URL of the state")
-    replay = add("replay", _replay, Settings())
-    daemon = add("daemon", _daemon, Settings())
-    stream = add("stream", _stream, Settings())
+    by_wallet = add("sync-by-wallet", _sync_by_wallet)
+    by_wallet.set_defaults(defaults=PER_WALLET_SETTINGS)
+    databases = add("sync-databases", _sync_databases)
+    replay = add("replay", _replay)
+    service = add("daemon", _daemon)
+    service.add_argument("--marked", action="store_true", help="move the cursor by marks alone")
+    service.add_argument(
+        "--complete-through", type=int, metavar="BLOCK", help="catch up once, with this mark"
+    )
+    database_service = add("daemon-databases", _daemon_databases)
+    database_service.set_defaults(head=None)
+    stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--max-batch-bytes", type=int, help="split a backlog into several batches")
     repair = add("repair", _repair)
+    mend = add("repair-from-log", _repair_from_log)
+    mend.add_argument("--first-block", type=int, required=True, help="where the log starts")
+    compact = add("compact", _compact)
+    compact.add_argument("--store", help="the store of a stream; default: the deployment's state")
+    compact.add_argument("--min-folders", type=int, default=maintenance.MIN_FOLDERS)
     migrate = add("migrate", _migrate)
     migrate.add_argument("--rewind", action="store_true", help="also set the cursor to block 0")
     back_up = add("backup", _backup)
     health = add("health", _health)
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
 
-    for command in (setup, one_run, by_wallet, databases, replay, repair, migrate, health):
+    for command in (setup, one_run, by_wallet, databases, replay, repair, mend, migrate, health):
         command.add_argument(
             "--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now"
         )
     for command in (one_run, databases):
         command.add_argument("--head", type=int, help="chain height; default: the last usable poll")
-    for command in (daemon, stream):
-        command.add_argument("--inbox", help="files arrive in INBOX/TABLE.parquet/; default: DATA")
+    for command in (databases, database_service):
+        command.add_argument("--registry-url", required=True, help="JDBC URL of the registry")
+        command.add_argument("--payments-url", required=True, help="JDBC URL of the state")
+    for command in (repair, migrate, health):
+        command.add_argument("--payments-url", help="JDBC URL, if the state is in a database")
+    for command in (service, database_service, stream):
         command.add_argument("--every", type=float, default=POLL_SECONDS, metavar="SECONDS")
+    for command in (service, stream):
+        command.add_argument("--inbox", help="files arrive in INBOX/TABLE.parquet/; default: DATA")
         command.add_argument("--once", action="store_true", help="stop after catching up")
-    for command in (stream, back_up, health, query):
-        command.add_argument("--to", required=command is not query, help="folder to write to")
+    for command in (stream, back_up, health):
+        command.add_argument("--to", required=True, help="folder to write to")
+
+    by_name = commands.add_parser("query", help=summary(_query))
+    queries = by_name.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = _add_command(queries, name, _query, summary(query))
+        command.set_defaults(query=query)
+        command.add_argument("--to", help="folder to write to")
+        add_query_parameters(command, query)
     return parser
 
 
@@ -253,13 +326,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     if options.run is None:
         for name, query in all_queries().items():
-            print(f"{name:28} {_summary(query)}")
+            print(f"{name:28} {summary(query)}")
         return 0
 
-    chosen = {name: value for name, value in vars(options).items() if name in vars(Settings())}
+    spark = build_session()
     try:
-        data = Deployment(build_session(), options.data, Settings(**chosen))
-        outcome = options.run(data, options)
+        with configured(spark, session_settings(options)):
+            outcome = options.run(Deployment(spark, options.data, options.defaults), options)
     except PayledgerError as error:
         print(f"payledger: {error}", file=sys.stderr)
         return 1

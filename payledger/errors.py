@@ -31,3 +31,11 @@ class NoSharedDatabase(PayledgerError):
 
 class NotSetUp(PayledgerError):
     """A job was started on a deployment that has no state yet."""
+
+
+class UnsteadyLoad(PayledgerError):
+    """Rows could not be written to a database exactly once."""
+
+
+class StoppedByDrill(PayledgerError):
+    """A recovery drill has ended a run between its writes and its commit."""

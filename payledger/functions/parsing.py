@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 BIGINT_DIGITS = 18
 
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, trailing line breaks included, has the pattern. False for null."""
@@ -45,29 +53,28 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def json_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
+def json_members(text: Column, members: str) -> Column:
+    """The declared members of a JSON object. One that is missing or of another type is null.
 
-    Spark's parser stops at the end of the first value and ignores whatever follows. The text is
-    therefore parsed as the first element of an array whose second and last element is the text's
-    own checksum: that element is in its place only if the text held exactly one value.
+    Of two members with one name, the last counts.
     """
-    checksum = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    return F.from_json(text, members, _STRICT_JSON)
 
-    def only_value(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(enclosed)), only_value)[0]
+def json_document(text: Column, members: str) -> Column:
+    """As `json_members`, but null unless the text, of any size, is exactly one complete object.
+
+    Spark's parser ignores what follows the first value, and reads on after a broken member. So the
+    text is first skipped through as the first element of an array whose second element holds the
+    text's own checksum: that is in its place only if the text was one well-formed object.
+    """
+    checksum = F.xxhash64(text)
+    enclosed = F.concat(F.lit("["), text, F.format_string(',{"text_checksum":%d}]', checksum))
+    second = F.get(json_members(enclosed, "array<struct<text_checksum: bigint>>"), 1)
+    return F.when(second["text_checksum"] == checksum, json_members(text, members))
 
 
 def text_member(document: Column, name: str) -> Column:
-    """A member of a JSON object if it is text. Numbers and nested values give null."""
-    member = F.try_variant_get(document, f"$.{name}", "variant")
+    """A member that was declared as a variant, if it is text. Anything else gives null."""
+    member = document[name]
     return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
-
-
-def has_member(document: Column, name: str) -> Column:
-    """Whether a JSON object has the member, with a value other than null."""
-    return F.try_variant_get(document, f"$.{name}", "string").isNotNull()

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from payledger.functions.numbers import total
 from payledger.graph.components import connected_components
 from payledger.operators.joins import lookup, stack
+from payledger.operators.ordering import first_per
 from payledger.operators.registry import Registry
-from payledger.sources.scratch import Generations, materialize
+from payledger.sources.scratch import Generations, materialize, write_scratch
 
 # A valid address has at most 42 characters, so this many rows of a frontier are a few megabytes.
 BROADCAST_FRONTIER = 100_000
 PASSES_PER_LEAP = 12
+# Thinning the transfers is repeated while it leaves less than this share of them.
+WORTH_REPEATING = 0.95
 
 
 def _arrivals(moves: DataFrame) -> DataFrame:
@@ -22,19 +25,41 @@ def _arrivals(moves: DataFrame) -> DataFrame:
     return moves.selectExpr("to_address AS address", arrival)
 
 
+def _usable_moves(moves: DataFrame, reached: DataFrame, earliest_news: int) -> DataFrame:
+    """The transfers that may still be the last of a trail which is as good as any known.
+
+    Every trail not followed yet passes an address that was only just reached, so it ends after the
+    earliest of these arrivals. Its last payer has been reached, or receives another such transfer,
+    in an earlier block. Dropping what strangers paid can expose more of them, so it is repeated.
+    """
+    known = reached.selectExpr("address AS to_address", "known_block")
+    later = lookup(moves.where(F.col("block_number") > earliest_news), known, "to_address", "left")
+    usable = write_scratch(later.where("block_number <= coalesce(known_block, block_number)"))
+    while True:
+        fundings = stack(usable.rows, known.withColumnRenamed("known_block", "block_number"))
+        payers = fundings.groupBy(F.col("to_address").alias("from_address")).agg(
+            F.min("block_number").alias("funded_in")
+        )
+        funded = lookup(usable.rows, payers, "from_address").where("funded_in < block_number")
+        before, usable = usable.count, write_scratch(funded.select(*moves.columns))
+        if usable.count >= before * WORTH_REPEATING:
+            return usable.rows
+
+
 def _along_first_fundings(moves: DataFrame, reached: DataFrame, source: str) -> DataFrame:
-    """The arrivals of all addresses whose very first fundings form a chain from a reached one.
+    """The arrivals of all addresses whose first usable fundings form a chain from a reached one.
 
-    That is how funds run through fresh addresses, often for thousands of hops. First fundings form
-    a forest, so the chains of any length are the component that holds what is already reached.
+    That is how funds run through relays, often for thousands of hops. First fundings form a
+    forest, so the chains of any length are the component that holds what is already reached.
     """
-    unreached = lookup(_arrivals(moves), reached, "address", "anti")
-    first = materialize(unreached.groupBy("address").agg(F.min("arrival").alias("arrival")))
+    first = materialize(_arrivals(moves).groupBy("address").agg(F.min("arrival").alias("arrival")))
     funders = stack(
         reached.withColumn("b", F.lit(source)), first.withColumn("b", F.col("address"))
     ).selectExpr("address AS via_address", "arrival.first_block AS funded_in", "b")
     links = lookup(first.selectExpr("address AS a", "arrival.*"), funders, "via_address")
-    groups = connected_components(materialize(links.where("funded_in < first_block")))
+    # With two links, an address could join its funder's unproven chain to the source's.
+    links = first_per(links.where("funded_in < first_block"), "a", [F.col("b") != source])
+    groups = connected_components(materialize(links))
     source_group = groups.where(F.col("node") == source).select("group").scalar()
     chained = groups.where(F.col("group") == source_group).selectExpr("node AS address")
     return first.join(chained, "address", "semi")
@@ -47,7 +72,8 @@ def payout_trace(
 
     Funds move on only in a strictly later block. Each pass follows the transfers of just those
     addresses that the pass before reached earlier than was known. A trace that goes on for many
-    passes also leaps to the ends of chains, so that it does not take a pass for each of their hops.
+    passes also sheds the transfers that can no longer matter and leaps to the ends of chains, so
+    that it does not take a pass for each of their hops.
     """
     source = source.lower()
     moves = materialize(
@@ -64,6 +90,7 @@ def payout_trace(
         state = states.write(
             offers.groupBy("address").agg(best.alias("arrival"), is_news.alias("is_news")),
             news=F.count_if("is_news"),
+            earliest_news=F.min(F.when(F.col("is_news"), F.col("arrival.first_block"))),
         )
         if not state.measures["news"]:
             break
@@ -75,6 +102,7 @@ def payout_trace(
             onward = lookup(moves, frontier, "from_address")
         offers = stack(reached, _arrivals(onward.where("block_number > known_block")))
         if number % passes_per_leap == 0:
+            moves = _usable_moves(moves, reached, state.measures["earliest_news"])
             offers = stack(offers, _along_first_fundings(moves, reached, source))
     return state.rows.select("address", "arrival.*")
 

@@ -4,40 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.jobs.state import append_missing
-from payledger.operators.joins import stack
-from payledger.operators.transfers import rejected_transfers, valid_transfers
-from payledger.session import side_by_side
-from payledger.sources.schemas import REJECTED_TRANSFERS, TYPED_TRANSFER_COLUMNS, TYPED_TRANSFERS
+from payledger.operators.transfers import checked_transfers, quarantined
+from payledger.sources.files import literal_path
+from payledger.sources.schemas import (
+    CHECKED_TRANSFERS,
+    PENDING_ELEMENTS,
+    REJECTED_TRANSFERS,
+    TYPED_TRANSFER_COLUMNS,
+    Table,
+)
 from payledger.sources.scratch import Written
 from payledger.sources.store import Draft, Snapshot
 
+READ_FILES = Table("read_files", {"path": "string", "length": "bigint", "modified": "bigint"})
+LANDED_TOKEN = "landed_token"
 
-def quarantine_transfers(draft: Draft, raw: DataFrame) -> Written:
-    """Keep each malformed transfer once, with its raw text and the reason."""
-    return append_missing(draft, REJECTED_TRANSFERS, rejected_transfers(raw).distinct(), "seq")
 
+def forget_landings(draft: Draft) -> None:
+    """Make the next run read all raw files again."""
+    for table in (READ_FILES, CHECKED_TRANSFERS, PENDING_ELEMENTS):
+        draft.drop(table.name)
 
-def land_transfers(draft: Draft, raw: DataFrame, token: str) -> tuple[Written, Written]:
-    """Add the transfers not seen before to the typed table or the quarantine. Returns both."""
-    valid = TYPED_TRANSFERS.conform(valid_transfers(raw, token)).distinct()
-    typed, rejected = side_by_side(
-        draft.spark,
-        lambda: append_missing(draft, TYPED_TRANSFERS, valid, "seq"),
-        lambda: quarantine_transfers(draft, raw),
-    )
-    return typed, rejected
+
+def unread_rows(draft: Draft, table: Table, folder: str, token: str) -> DataFrame:
+    """The rows in those files of a folder that no committed run has read for this token.
+
+    The draft notes them as read. A file that was rewritten since counts as a new one.
+    """
+    if draft.properties.get(LANDED_TOKEN) != token.lower():
+        forget_landings(draft)
+        draft.properties[LANDED_TOKEN] = token.lower()
+    listing = draft.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+    unread = append_missing(draft, READ_FILES, files, files.columns).rows
+    return table.read(draft.spark, *(literal_path(file.path) for file in unread.collect()))
+
+
+def quarantine(draft: Draft, checked: DataFrame) -> Written:
+    """Keep each malformed one of some checked transfers once, with its raw text and the reason."""
+    return append_missing(draft, REJECTED_TRANSFERS, quarantined(checked).distinct(), "seq")
+
+
+def land_transfers(draft: Draft, raw: DataFrame, token: str) -> Written:
+    """Check raw transfers in one pass, and add those not seen before to the typed table."""
+    return append_missing(draft, CHECKED_TRANSFERS, checked_transfers(raw, token).distinct(), "seq")
 
 
 def landed_transfers(state: Snapshot) -> DataFrame:
     """The landed transfers of the tracked token. A filter on their blocks reaches the files."""
-    return state.read(TYPED_TRANSFERS).where("tracked").drop("tracked")
+    return state.read(CHECKED_TRANSFERS).where("tracked").select("seq", *TYPED_TRANSFER_COLUMNS)
 
 
 def landing_report(state: Snapshot) -> DataFrame:
     """One row per landed transfer: its typed values, or the reason for which it was rejected."""
-    rejected = state.read(REJECTED_TRANSFERS).select(
-        "seq", "reject_reason", F.lit(False).alias("tracked")
-    )
-    return stack(rejected, state.read(TYPED_TRANSFERS)).select(
-        "seq", "reject_reason", "tracked", *TYPED_TRANSFER_COLUMNS
-    )
+    shown = ["seq", "rejected.reject_reason", "tracked", *TYPED_TRANSFER_COLUMNS]
+    return state.read(CHECKED_TRANSFERS).select(*shown)

@@ -1,15 +1,18 @@
 """Setting a store up, repairing it and resetting it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.jobs.landing import forget_landings
 from payledger.jobs.state import forget_tallies, has_cursor, write_cursor
 from payledger.operators.leaderboard import refresh_leaderboard, reset_figures, wallet_stats
 from payledger.operators.payments import lowercase_addresses
 from payledger.session import side_by_side
+from payledger.sources.files import literal_path
 from payledger.sources.inputs import Inputs
 from payledger.sources.schemas import GLOBAL_STATE, LEADERBOARD, LEDGER, Table
 from payledger.sources.store import Draft
@@ -19,6 +22,8 @@ STATE_TABLES = (LEDGER, LEADERBOARD, GLOBAL_STATE)
 # Tables that held per-block progress and run counters before the cursor and the run log did.
 LEGACY_TABLES = ("block_processing_log", "tracker_state")
 
+MIN_FOLDERS = 24
+
 
 def _load_cursor(draft: Draft, global_state: DataFrame) -> None:
     cursor = global_state.orderBy(F.desc("last_processed_block")).first()
@@ -27,12 +32,12 @@ def _load_cursor(draft: Draft, global_state: DataFrame) -> None:
 
 
 def load_state(
-    draft: Draft, inputs: Inputs, tables: Sequence[Table] = STATE_TABLES, copy: bool = False
+    draft: Draft, inputs: Inputs, tables: Sequence[Table] = STATE_TABLES, copy: bool = True
 ) -> None:
     """Take over those of the tables that the store lacks and the input folder has.
 
-    Unless they are copied, their files become the first folder of each table where they lie, so a
-    ledger of any size is loaded at once. No job changes these files, and nothing else may.
+    Without `copy`, the files that are there now become part of the state where they lie, so a
+    ledger of any size is loaded at once. Nothing may change them. Files added later are ignored.
     """
     for table in tables:
         is_present = has_cursor(draft) if table is GLOBAL_STATE else draft.has(table)
@@ -44,7 +49,8 @@ def load_state(
         elif copy:
             draft.replace(table, table.read(draft.spark, path))
         else:
-            draft.adopt(table, path)
+            files = table.read(draft.spark, path).inputFiles()
+            draft.adopt(table, *(literal_path(unquote(file)) for file in sorted(files)))
 
 
 def set_up(draft: Draft, run_at: datetime) -> None:
@@ -83,3 +89,16 @@ def migrate_and_reset(draft: Draft, run_at: datetime, rewind: bool = False) -> N
     forget_tallies(draft)
     if rewind or not has_cursor(draft):
         write_cursor(draft, 0, run_at)
+        forget_landings(draft)
+
+
+def compact(draft: Draft, tables: Iterable[Table], min_folders: int = MIN_FOLDERS) -> list[str]:
+    """Rewrite as one folder each table that runs have left in many, and return their names."""
+    scattered = [t for t in tables if len(draft.folders.get(t.name, [])) >= min_folders]
+    for table in scattered:
+        rows = draft.read(table)
+        if table.sorted_by:
+            draft.replace(table, rows.repartitionByRange(table.sorted_by))
+        else:
+            draft.replace(table, rows.hint("rebalance"))
+    return [table.name for table in scattered]

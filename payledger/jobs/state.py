@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions.numbers import or_zero
 from payledger.functions.times import as_utc, timestamp
 from payledger.operators.joins import Keys, absent_from, one_row, stack
 from payledger.operators.leaderboard import PAIR, combined_figures, payment_figures
@@ -18,7 +19,17 @@ from payledger.sources.schemas import FIGURE_COLUMNS, LEADERBOARD, LEDGER, Table
 from payledger.sources.scratch import Written
 from payledger.sources.store import Draft, Snapshot
 
-WALLET_STATS = Table("wallet_stats", {"wallet_address": "string", **FIGURE_COLUMNS})
+_SENDERS = "unique_sender_count"
+
+
+def _add_up_figures(increments: DataFrame) -> DataFrame:
+    by_wallet = increments.groupBy("wallet_address")
+    return by_wallet.agg(*combined_figures(), or_zero(F.sum(_SENDERS)).alias(_SENDERS))
+
+
+WALLET_STATS = Table(
+    "wallet_stats", {"wallet_address": "string", **FIGURE_COLUMNS}, resolve=_add_up_figures
+)
 WALLET_SENDERS = Table("wallet_senders", dict.fromkeys(PAIR, "string"))
 
 
@@ -63,20 +74,24 @@ def append_missing(draft: Draft, table: Table, rows: DataFrame, key: Keys) -> Wr
     return draft.append(table, rows)
 
 
+def count_in(draft: Draft, ledger_rows: DataFrame) -> None:
+    """Add payments to the figures of their wallets. Nothing is written for any other wallet."""
+    payments = payment_figures(ledger_rows)
+    first_timers = append_missing(draft, WALLET_SENDERS, payments.select(*PAIR).distinct(), PAIR)
+    new_senders = first_timers.rows.withColumn(_SENDERS, F.lit(1))
+    draft.append(WALLET_STATS, _add_up_figures(stack(payments, new_senders)))
+
+
 def tally_payments(draft: Draft, added: Written) -> DataFrame:
     """Count newly appended ledger rows in, and return the figures of every paid wallet.
 
     The first time, the whole ledger is counted.
     """
-    if draft.has(WALLET_STATS) and not added.count:
-        return draft.read(WALLET_STATS)
-    payments = payment_figures(added.rows if draft.has(WALLET_STATS) else draft.read(LEDGER))
-    first_timers = append_missing(draft, WALLET_SENDERS, payments.select(*PAIR).distinct(), PAIR)
-    senders = "unique_sender_count"
-    new_senders = first_timers.rows.withColumn(senders, F.lit(1))
-    parts = stack(draft.read(WALLET_STATS), payments, new_senders)
-    stats = parts.groupBy("wallet_address").agg(*combined_figures(), F.sum(senders).alias(senders))
-    return draft.replace(WALLET_STATS, stats).rows
+    if not draft.has(WALLET_STATS):
+        count_in(draft, draft.read(LEDGER))
+    elif added.count:
+        count_in(draft, added.rows)
+    return draft.read(WALLET_STATS)
 
 
 def forget_tallies(draft: Draft) -> None:

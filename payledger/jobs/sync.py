@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.jobs.landing import quarantine_transfers
+from payledger.jobs import landing
 from payledger.jobs.state import append_missing, read_cursor, tally_payments, write_cursor
 from payledger.operators import responses
 from payledger.operators.blocks import (
@@ -15,7 +15,7 @@ from payledger.operators.blocks import (
     inside_wallet_ranges,
     wallet_cursors,
 )
-from payledger.operators.joins import lookup
+from payledger.operators.joins import lookup, stack
 from payledger.operators.leaderboard import (
     refresh_leaderboard,
     seed_leaderboard,
@@ -32,9 +32,12 @@ from payledger.sources.schemas import (
     FIGURE_COLUMNS,
     LEADERBOARD,
     LEDGER,
+    PENDING_ELEMENTS,
     PROVIDER_COLUMNS,
     REJECTED_ELEMENTS,
     REJECTED_WALLETS,
+    TRANSFER_RESPONSES,
+    TRANSFERS,
     Table,
 )
 from payledger.sources.scratch import Written, materialize
@@ -43,6 +46,13 @@ from payledger.sources.store import Draft
 # The providers that the latest run by wallet wrote to the leaderboard.
 LAST_UPSERTS = Table("last_upserts", {**PROVIDER_COLUMNS, **FIGURE_COLUMNS, "inserted": "boolean"})
 
+# Every answer that a run has read, without its body.
+ANSWER_OUTCOMES = Table(
+    "answer_outcomes",
+    {name: kind for name, kind in TRANSFER_RESPONSES.columns.items() if name != "body"}
+    | {"outcome": "string"},
+)
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -96,42 +106,59 @@ def sync_transfers(
 
 
 def sync_transfer_log(
-    draft: Draft, raw: DataFrame, registry: Registry, head: int, run_at: datetime
+    draft: Draft, folder: str, registry: Registry, head: int, run_at: datetime
 ) -> SyncResult:
-    """Stage one run over the raw transfer log. Malformed rows go to a quarantine table."""
+    """Stage one run over the raw transfer log in a folder. Malformed rows go to a quarantine table.
+
+    Only files that no earlier run has read are opened, each once. Their rows join the typed table,
+    from which this run and later ones take their blocks.
+    """
     if (blocks := next_blocks(draft, registry, head)).up_to_date:
         return _idle(draft, blocks)
-    transfers = tracked_transfers(raw, registry.settings.token)
+    token = registry.settings.token
+
+    def land() -> Written:
+        raw = landing.unread_rows(draft, TRANSFERS, folder, token)
+        return landing.land_transfers(draft, raw, token)
+
+    landed, _ = side_by_side(draft.spark, land, lambda: registry.provider_wallets)
     result, _ = side_by_side(
         draft.spark,
-        lambda: sync_transfers(draft, transfers, registry, head, run_at),
-        lambda: quarantine_transfers(draft, raw),
+        lambda: sync_transfers(draft, landing.landed_transfers(draft), registry, head, run_at),
+        lambda: landing.quarantine(draft, landed.rows),
     )
     return result
 
 
 def sync_responses(
-    draft: Draft, answers: DataFrame, registry: Registry, head: int, run_at: datetime
+    draft: Draft, folder: str, registry: Registry, head: int, run_at: datetime
 ) -> SyncResult:
-    """Stage one run over the explorer's raw answers.
+    """Stage one run over the explorer's raw answers in a folder.
+
+    Only files that no earlier run has read are parsed. Their unconfirmed transfers stay pending.
 
     A request that failed holds up neither other wallets nor the cursor. It is kept in the table of
     failed ranges, from which `replay_ranges` recovers its payments.
     """
     if (blocks := next_blocks(draft, registry, head)).up_to_date:
         return _idle(draft, blocks)
-    position = ["response_id", "element_index"]
-    parsed = materialize(responses.parse_responses(answers).drop("body"))
-    elements = responses.response_elements(parsed)
-    incoming = (
-        tracked_transfers(elements, registry.settings.token)
-        .where(F.col("to_address") == F.col("wallet"))
-        .withColumn("seq", F.struct(*position))
-    )
+    position, token = ["response_id", "element_index"], registry.settings.token
+
+    def parse() -> DataFrame:
+        answers = landing.unread_rows(draft, TRANSFER_RESPONSES, folder, token)
+        return materialize(responses.parse_responses(answers).drop("body"))
+
+    parsed, _ = side_by_side(draft.spark, parse, lambda: registry.provider_wallets)
+    elements = materialize(responses.response_elements(parsed))
+    incoming = tracked_transfers(elements, token).where(F.col("to_address") == F.col("wallet"))
+    incoming = PENDING_ELEMENTS.conform(incoming.withColumn("seq", F.struct(*position)))
+    pending = stack(draft.read(PENDING_ELEMENTS), incoming)
+    unconfirmed = pending.where(F.col("block_number") > blocks.next_cursor)
     rejected = rejected_transfers(elements).distinct()
     result, *_ = side_by_side(
         draft.spark,
-        lambda: sync_transfers(draft, incoming, registry, head, run_at),
+        lambda: sync_transfers(draft, pending, registry, head, run_at),
+        lambda: draft.replace(PENDING_ELEMENTS, unconfirmed),
         lambda: _record_failures(draft, parsed),
         lambda: append_missing(draft, REJECTED_ELEMENTS, rejected, position),
     )
@@ -139,9 +166,13 @@ def sync_responses(
 
 
 def _record_failures(draft: Draft, parsed: DataFrame) -> Written:
-    requests = parsed.select(*responses.REQUEST).distinct()
+    """Judge each request that has new answers by all the answers that it ever had."""
+    outcomes = ANSWER_OUTCOMES.conform(parsed).distinct()
+    new = append_missing(draft, ANSWER_OUTCOMES, outcomes, "response_id").rows
+    requests = new.select(*responses.REQUEST).distinct()
+    attempts = lookup(draft.read(ANSWER_OUTCOMES), requests, responses.REQUEST, "semi")
     not_asked_again = draft.read(FAILED_RANGES).join(requests, responses.REQUEST, "anti")
-    return draft.replace(FAILED_RANGES, responses.failed_ranges(parsed).union(not_asked_again))
+    return draft.replace(FAILED_RANGES, responses.failed_ranges(attempts).union(not_asked_again))
 
 
 def record_failed_ranges(draft: Draft, answers: DataFrame) -> Written:
@@ -168,8 +199,8 @@ def sync_by_wallet(
     There is no shared cursor and no wait for confirmation, and only providers that have payments in
     the run are written. Returns their leaderboard rows, with `inserted` true for the new ones.
     """
-    cursors = materialize(wallet_cursors(draft.read(LEDGER), registry.wallets()))
-    payments = materialize(after_wallet_cursors(verified_payments(transfers, registry), cursors))
+    cursors = wallet_cursors(draft.read(LEDGER), registry.wallets())
+    payments = materialize(verified_payments(after_wallet_cursors(transfers, cursors), registry))
     _, stats = book_payments(draft, payments, run_at)
 
     paid_wallets = payments.select(F.col("to_address").alias("wallet_address")).distinct()

@@ -4,6 +4,7 @@ import string
 from collections.abc import Callable, Mapping
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +89,6 @@ def sample_texts(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
         if size <= room:
             drawn.append(ticket)
             room -= size
-    # One literal keeps the plan small, where a list of values would be sent one by one.
-    listed = F.from_json(F.lit(str(drawn)), "array<bigint>")
-    tickets = docs.sparkSession.range(1).select(F.explode(listed).alias("ticket"))
+    tickets = docs.sparkSession.createDataFrame(pa.table({"ticket": pa.array(drawn, pa.int64())}))
     chosen = texts.join(F.broadcast(tickets), "ticket", "semi")
     return chosen.dropDuplicates(["ticket"]).select("ticket", "text")

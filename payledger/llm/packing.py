@@ -86,7 +86,7 @@ def pack_sequences(
     per piece: the `n_tokens` from `start` in document `doc_id` lie at `offset` in `sequence_id`,
     whose length is `capacity`. Pieces are numbered from 0. Sequence ids are unique, with gaps.
 
-    - A document with no tokens, or a null or negative count, has one row of no tokens in no sequence.
+    - A document whose count is zero, null or negative has one row of no tokens in no sequence.
     - A document of any length is cut into pieces of the longest size, and a remainder.
     - Null ids and repeated rows are packed like all others, each row for itself.
     - Ties go by a hash of the piece, so the order and partitioning of the input do not matter.

@@ -45,7 +45,7 @@ class Features(NamedTuple):
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
-    """Each word's rough length and its first and last byte, with letters and digits by kind only."""
+    """Each word's rough length and its first and last byte, with letters and digits by kind."""
     kinds = np.minimum(np.arange(256), 128)
     for first, last in ("az", "AZ", "09"):
         kinds[ord(first) : ord(last) + 1] = ord(first)

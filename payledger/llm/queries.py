@@ -30,7 +30,7 @@ TOKEN_LIMIT = 512
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep crawling each page's URL. A page is bad if its text fails the quality rules."""
+    """Whether to crawl each page's URL. A page counts as bad if it fails the quality rules."""
     texts = read_pages(spark, data_dir).select("page_id", "url", visible_text().alias("text"))
     is_bad = F.when(F.isnotnull("text"), ~F.col("kept")).alias("is_bad")
     judged = judge_quality(texts, plan_cascade(texts))
@@ -65,7 +65,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of near equal bytes, with equal texts kept together."""
+    """Every document's place in eight shards of near equal bytes, with equal texts together."""
     docs = read_documents(spark, data_dir)
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
     manifest = docs.select("doc_id", text_size().alias("size"), checksum)

@@ -41,7 +41,7 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _pour(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """Add a `shard` to rows, taken by their `ticket`, that raises the emptiest shards to one level."""
+    """Add a `shard` to rows, in `ticket` order, that raises the emptiest shards to one level."""
     amount = rows.agg(F.sum("size")).first()[0] or 0
     if not amount:
         return rows.withColumn("shard", F.lit(0))
@@ -54,7 +54,7 @@ def _pour(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
 
 
 def _tallies(nodes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with its `degree`, its `cut` edges, the best other shard as `target`, and `gain`."""
+    """Each node with its `degree`, `cut` edges, best other shard (`target`) and `gain` there."""
     neighbours = nodes.selectExpr("node AS neighbour", "shard AS target")
     votes = lookup(edges, neighbours, "neighbour").groupBy("node", "target").count()
     away = F.col("target") != F.col("shard")
@@ -137,7 +137,8 @@ def _assign(
     """Items with a `node`, a `size` and a `ticket`, each with its `shard` and `place` in it."""
     stored = write_scratch(items, total=F.sum("size"))
     total = stored.measures["total"] or 0
-    both_ways = links.select("a", "b").union(links.select("b", "a")).where("a != b")
+    pairs = links.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    both_ways = pairs.union(pairs.select("b", "a"))
     edges = materialize(both_ways.toDF("node", "neighbour").distinct())
     ends = edges.select("node").distinct()
 
@@ -178,7 +179,7 @@ def assign_shards(
         raise ValueError("shards must be at least 1, and slack must not be negative")
     own, name = [f"c{number}" for number in range(len(docs.columns))], unused_name()
     size = F.greatest(F.col("size"), F.lit(0)).cast("bigint")
-    items = docs.select("*", "doc_id", size).toDF(*own, "node", "size")
+    items = docs.select("*", F.col("doc_id").cast("bigint"), size).toDF(*own, "node", "size")
     items = items.withColumn("ticket", F.xxhash64(F.struct(*own).cast("string")))
     position = F.struct("shard", (F.col("place") - 1).alias("slot")).alias("position")
     assigned = worked_out(

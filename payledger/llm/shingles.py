@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from payledger.functions.numbers import or_zero
 from payledger.llm.batches import (
     as_lists,
     from_lists,
@@ -30,6 +31,7 @@ from payledger.llm.batches import (
     split_words,
 )
 from payledger.llm.frames import document_key, text_or_empty
+from payledger.operators.joins import lookup
 
 BLOCK_BYTES = 4 << 20
 _BYTES_PER_ROW = 32
@@ -138,21 +140,7 @@ def _profile_block(
     )
 
 
-def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For every row: `doc_id`, document `key`, the `size` of its set, `digest` and `shared`.
-
-    `digest` is the same for equal sets. It is null where so many shingles are the document's own
-    that no other can reach the threshold. For at least one row of every digest, `shared` lists the
-    shingles that other documents have too, by rising frequency and then hash. Elsewhere it is empty.
-    """
-    rows = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        document_key().alias("key"),
-        text_or_empty().alias("text"),
-    )
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    parts = max(ceil(total_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-
+def _profiles(rows: DataFrame, parts: int, width: int, threshold: Fraction) -> DataFrame:
     def blocks() -> GroupedData:
         return rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(parts))).groupBy("block")
 
@@ -165,3 +153,26 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     counts = blocks().applyInArrow(count_block, _COUNTS)
     totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
     return blocks().cogroup(totals.groupBy("block")).applyInArrow(profile_block, _PROFILES)
+
+
+def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """For every row: `doc_id`, document `key`, the `size` of its set, `digest` and `shared`.
+
+    `digest` is the same for equal sets. It is null where so many shingles are the document's own
+    that no other can reach the threshold. For at least one row of every digest, `shared` lists the
+    shingles that other documents have too, by rising frequency and hash. Elsewhere it is empty.
+    """
+    rows = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        document_key().alias("key"),
+        text_or_empty().alias("text"),
+    )
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    distinct = rows.groupBy(F.xxhash64("doc_id", "text"), size.alias("size")).count()
+    total_bytes, most_repeats = distinct.agg(or_zero(F.sum("size")), F.max("count")).first()
+    parts = max(ceil(total_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    if most_repeats == 1:
+        return _profiles(rows, parts, width, threshold)
+    # Rows that are alike in id and text would all meet in one block.
+    profiles = _profiles(rows.dropDuplicates(["key"]), parts, width, threshold)
+    return lookup(rows.drop("text"), profiles.drop("doc_id"), "key")

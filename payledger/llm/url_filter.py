@@ -157,13 +157,17 @@ def _templates(pages: DataFrame, is_bad: Column, settings: TreeSettings) -> Data
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
     """The `name` and `verdict` of the longest rule that fits the columns `host` and `path`."""
+
+    def precedence(rule: UrlRule) -> tuple[int, int, bool]:
+        return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
+
     dotted_host, fitting = F.concat(F.lit("."), "host"), []
-    for rule in sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK)):
+    for rule in sorted(rules, key=precedence, reverse=True):
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}, not {rule.verdict!r}")
         fits = dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
         outcome = F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict))
-        fitting.insert(0, F.when(fits, outcome))
+        fitting.append(F.when(fits, outcome))
     return F.coalesce(*fitting, F.lit(None)).cast("struct<name: string, verdict: string>")
 
 

@@ -2,78 +2,65 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.numbers import floor_divide
 from payledger.functions.times import seconds_between, timestamp
-from payledger.operators.joins import stack
-from payledger.sources.scratch import write_scratch
+from payledger.sources.scratch import materialize
 
 WEEK_SECONDS = 7 * 24 * 60 * 60
 LAGS = 3
-TRAINING_WEEKS = 3
-RIDGE = 1e-6
 
 REPEAT_LAST_WEEK = [1.0] + [0.0] * (LAGS - 1)
 
 
-def _weeks_ago(weeks: int) -> str:
-    return f"count_{weeks}_weeks_ago"
+def _count_at(column: str, value: int) -> Column:
+    return F.sum(F.when(F.col(column) == value, F.col("count")).otherwise(0))
 
 
-def _weekly_counts(ledger: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per wallet paid before the cutoff, its recent weekly counts. Week 0 starts at the cutoff."""
-    ago = -floor_divide(seconds_between(timestamp(cutoff), F.col("block_time")), WEEK_SECONDS)
-    weeks = range(LAGS + TRAINING_WEEKS + 1)
-    return (
-        ledger.select(F.lower("to_address").alias("wallet_address"), ago.alias("ago"))
-        .groupBy("wallet_address")
-        .agg(
-            F.max("ago").alias("age_weeks"),
-            *(F.count_if(F.col("ago") == week).alias(_weeks_ago(week)) for week in weeks),
-        )
-        .where(F.col("age_weeks") > 0)
-    )
+def _fit_weights(weeks: DataFrame) -> list[float]:
+    """How much each of the last weeks says about the next, by weighted least squares.
 
-
-def _fit_weights(counts: DataFrame) -> list[float]:
-    """How much each of the last weeks says about the next, learned from the weeks before week 0."""
-    lags = [f"lag_{lag}" for lag in range(1, LAGS + 1)]
-    examples = stack(
-        *(
-            counts.where(F.col("age_weeks") > week)
-            .select(*(_weeks_ago(week + lag) for lag in range(LAGS + 1)))
-            .toDF("label", *lags)
-            for week in range(1, TRAINING_WEEKS + 1)
-        )
+    Every week before the cutoff is an example for every wallet. Those after `LAGS` weeks without
+    a payment are left out only because they add nothing to the sums.
+    """
+    lags = [F.col(f"lag_{lag}") for lag in range(LAGS + 1)]
+    examples = (
+        weeks.withColumn("lag", F.explode(F.lit(list(range(LAGS + 1)))))
+        .where("ago > lag")
+        .groupBy("wallet_address", F.col("ago") - F.col("lag"))
+        .agg(*(_count_at("lag", lag).alias(f"lag_{lag}") for lag in range(LAGS + 1)))
+        .where(sum(lags[1:]) > 0)
     )
     # The variance of a count grows with its size. Unweighted, the busiest wallet would decide.
-    weight = 1 / (1 + sum(F.col(lag) for lag in lags) / LAGS)
-    examples = VectorAssembler(inputCols=lags, outputCol="features").transform(examples)
-    regression = LinearRegression(
-        solver="normal", fitIntercept=False, weightCol="weight", regParam=RIDGE
-    )
-    return regression.fit(examples.withColumn("weight", weight)).coefficients.toArray().tolist()
+    weight = 1 / (1 + sum(lags[1:]) / LAGS)
+    sums = examples.agg(*(F.sum(weight * a * b) for a in lags[1:] for b in lags)).first()
+    if sums[0] is None:
+        return REPEAT_LAST_WEEK
+    moments = np.reshape(sums, (LAGS, LAGS + 1))
+    return np.linalg.lstsq(moments[:, 1:], moments[:, 0], rcond=1e-9)[0].tolist()
 
 
 def forecast_volume(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     """Each wallet's forecast for the week from `cutoff` on, beside the last and the actual week.
 
-    With too little history to learn from, the forecast repeats the last week.
+    Only if no week before the cutoff follows an earlier payment is the last week just repeated.
     """
-    last_week = F.col(_weeks_ago(1))
-    has_history = F.col(_weeks_ago(2)) > 0
-    counts = write_scratch(
-        _weekly_counts(ledger, cutoff), spread=F.var_pop(F.when(has_history, last_week))
-    )
-    weights = _fit_weights(counts.rows) if counts.measures["spread"] else REPEAT_LAST_WEEK
-    forecast = sum(weight * F.col(_weeks_ago(lag)) for lag, weight in enumerate(weights, start=1))
-    return counts.rows.select(
-        "wallet_address",
-        last_week.alias("last_week_count"),
-        F.col(_weeks_ago(0)).alias("actual_count"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_count"),
+    ago = -floor_divide(seconds_between(timestamp(cutoff), F.col("block_time")), WEEK_SECONDS)
+    wallet = F.lower("to_address").alias("wallet_address")
+    weeks = materialize(ledger.groupBy(wallet, ago.alias("ago")).count())
+    weights = enumerate(_fit_weights(weeks), start=1)
+    forecast = sum(weight * _count_at("ago", lag) for lag, weight in weights)
+    return (
+        weeks.groupBy("wallet_address")
+        .agg(
+            F.max("ago").alias("age_weeks"),
+            _count_at("ago", 1).alias("last_week_count"),
+            _count_at("ago", 0).alias("actual_count"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_count"),
+        )
+        .where(F.col("age_weeks") > 0)
+        .drop("age_weeks")
     )

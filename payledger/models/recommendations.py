@@ -1,66 +1,77 @@
-"""Wallets to recommend to each sender, from what senders with the same favourites pay.
+"""Wallets to recommend to each sender, from the wallets that other senders switch between.
 
-A sender belongs to the audience of each of its favourite wallets, and to the audience of everyone.
-The model is the share of each audience that pays each wallet, and a wallet's score for a sender is
-its best share in any of the sender's audiences. Unlike a wallet-by-wallet co-occurrence table, this
-has only a few rows per pair of sender and wallet, however many wallets one sender pays.
+Each wallet has a list of the wallets that its senders paid just before or after it, scored by the
+share of its senders who did. One more list scores every wallet by its share of all senders. A
+wallet's score for a sender is its best in that list or in the list of any wallet the sender paid.
+
+Every payment enters the model, yet it has at most two rows per payment. Pairing all the wallets of
+a sender would instead cost their square.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.operators.joins import expand_range, lookup, stack
-from payledger.operators.ordering import numbered, top_per
+from payledger.operators.ordering import earlier_last, look_back, numbered, top_per
 from payledger.sources.scratch import materialize
 
-FAVOURITES = 3
-# Imagined members who pay nobody. They keep a tiny audience from looking unanimous.
+# Imagined senders who pay nobody else. They keep a tiny audience from looking unanimous.
 PRIOR_MEMBERS = 5
-# Addresses are in lower case here, so no wallet's audience has this name.
+# Addresses are in lower case here, so no wallet's list has this name.
 EVERYONE = "EVERYONE"
 
+_PAIR = ["from_address", "wallet_address"]
+_IN_ORDER = ["block_time", "tx_hash"]
 
-def _memberships(paid: DataFrame) -> DataFrame:
-    """Each sender's audiences, with the number of wallets that the sender has paid."""
-    reach = paid.groupBy("from_address").agg(F.count("*").alias("wallets_paid"))
-    favourites = top_per(paid, "from_address", [F.desc("payments"), "wallet_address"], FAVOURITES)
-    audiences = favourites.select("from_address", F.col("wallet_address").alias("audience"))
-    return stack(
-        audiences.join(reach, "from_address"), reach.withColumn("audience", F.lit(EVERYONE))
-    )
 
+def _switches(payments: DataFrame) -> DataFrame:
+    """Each sender's distinct pairs of wallets paid one after the other, in both directions."""
+    previous = earlier_last(F.col("wallet_address"))
+    steps = look_back(payments, "from_address", _IN_ORDER, previous=previous)
+    both_ways = "stack(2, previous, wallet_address, wallet_address, previous)"
+    switches = steps.where("previous != wallet_address").selectExpr("from_address", both_ways)
+    return switches.toDF("from_address", "list", "wallet_address").distinct()
 
-def _audience_tastes(paid: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The wallets that each audience pays, ranked by the share of it that does."""
-    sizes = memberships.groupBy("audience").agg(F.count("*").alias("members"))
-    payers = lookup(paid, memberships, "from_address").groupBy("audience", "wallet_address").count()
-    shares = lookup(payers, sizes, "audience").select(
-        "audience",
+
+def _ranked_lists(payments: DataFrame, paid: DataFrame, readers: DataFrame) -> DataFrame:
+    """The wallets of every `list`, with their `score` and `rank`."""
+    votes = stack(_switches(payments), paid.withColumn("list", F.lit(EVERYONE)))
+    sizes = readers.groupBy("list").agg(F.count("*").alias("members"))
+    shares = lookup(votes.groupBy("list", "wallet_address").count(), sizes, "list").select(
+        "list",
         "wallet_address",
         (F.col("count") / (F.col("members") + PRIOR_MEMBERS)).alias("score"),
     )
-    return numbered(shares, [F.desc("score"), "wallet_address"], "audience", "rank")
+    return materialize(numbered(shares, [F.desc("score"), "wallet_address"], "list", "rank"))
 
 
 def recommend_wallets(ledger: DataFrame, count: int = 5) -> DataFrame:
-    """For each sender, the `count` best-scored wallets that it has not paid, or all if fewer."""
-    pair = ["from_address", "wallet_address"]
-    paid = materialize(
-        ledger.select(F.lower("from_address"), F.lower("to_address"))
-        .toDF(*pair)
-        .groupBy(*pair)
-        .agg(F.count("*").alias("payments"))
-    )
-    memberships = materialize(_memberships(paid))
-    # Even if a sender has paid all the best wallets of an audience, this deep there are enough
-    # others, and nothing deeper can beat them.
-    wanted = expand_range(memberships, F.lit(1), F.col("wallets_paid") + count, "rank")
-    candidates = (
-        lookup(wanted, _audience_tastes(paid, memberships), ["audience", "rank"], "left")
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"))
-        .dropna(subset="score")
-        .join(paid, pair, "anti")
-    )
-    best = top_per(candidates, "from_address", [F.desc("score"), "wallet_address"], count)
-    return best.select("from_address", "place", "wallet_address", "score")
+    """For each sender, the `count` best-scored wallets that it has not paid, or all if fewer.
+
+    A sender first reads the top of each of its lists, and then reads on only in those that can
+    still beat what it has found. The result is that of scoring every wallet.
+    """
+    payments = ledger.select(F.lower("from_address"), F.lower("to_address"), *_IN_ORDER)
+    payments = payments.toDF(*_PAIR, *_IN_ORDER)
+    paid = materialize(payments.select(*_PAIR).distinct())
+    reach = paid.groupBy("from_address").agg(F.count("*").alias("wallets_paid"))
+    own_lists = lookup(paid.withColumnRenamed("wallet_address", "list"), reach, "from_address")
+    readers = stack(own_lists, reach.withColumn("list", F.lit(EVERYONE)))
+    lists = _ranked_lists(payments, paid, readers)
+
+    def read(readers: DataFrame, first: int, last: Column) -> DataFrame:
+        wanted = expand_range(readers, F.lit(first).cast("bigint"), last, "rank")
+        return lookup(wanted, lists, ["list", "rank"], "left")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        scored = found.groupBy(*_PAIR).agg(F.max("score").alias("score")).dropna(subset="score")
+        unpaid = scored.join(paid, _PAIR, "anti")
+        return top_per(unpaid, "from_address", [F.desc("score"), "wallet_address"], count)
+
+    tops = materialize(read(readers, 1, F.lit(count)))
+    to_beat = best_of(tops).where(f"place = {count}").selectExpr("from_address", "score AS bar")
+    promising = lookup(tops.where(F.col("rank") == count), to_beat, "from_address", "left")
+    promising = promising.where("score >= coalesce(bar, 0)").select(*readers.columns)
+    # Even if a sender has paid all the best wallets of a list, this deep there are enough others.
+    deeper = read(promising, count + 1, F.col("wallets_paid") + count)
+    return best_of(stack(tops, deeper)).select("from_address", "place", "wallet_address", "score")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from payledger.errors import NoUsableHead
 from payledger.functions.numbers import or_zero
-from payledger.functions.parsing import has_member, hex_number, json_document, once, text_member
-from payledger.operators.joins import lookup, stack
+from payledger.functions.parsing import hex_number, json_document, once, text_member
+from payledger.operators.joins import FILTER_FROM_KEYS, lookup, stack, thinned
 from payledger.operators.ordering import earlier_max, look_back
 from payledger.operators.responses import http_succeeded
+from payledger.sources.scratch import Written, write_scratch
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ def usable_heads(head_responses: DataFrame) -> DataFrame:
     height = hex_number(text_member(document, "result"))
     return (
         head_responses.where(http_succeeded())
-        .withColumn("document", once(json_document(F.col("body"))))
-        .where(~has_member(document, "error"))
+        .withColumn("document", once(json_document(F.col("body"), "result variant, error string")))
+        .where(document["error"].isNull())
         .select("poll_id", "fetched_at", once(height).alias("height"))
         .dropna(subset="height")
     )
@@ -101,21 +102,31 @@ def describe_next_range(global_state: DataFrame, head: int, safety_buffer: int)
     )
 
 
-def wallet_cursors(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
+def wallet_cursors(ledger: DataFrame, wallets: DataFrame) -> Written:
     """Each wallet with its own `from_block`: the one after its last stored payment, or 0."""
     last_blocks = ledger.groupBy(F.lower("to_address").alias("wallet_address")).agg(
         F.max("block_number").alias("last_block")
     )
-    return wallets.join(last_blocks, "wallet_address", "left").select(
+    cursors = wallets.join(last_blocks, "wallet_address", "left").select(
         "wallet_address", or_zero(F.col("last_block") + 1).alias("from_block")
     )
+    return write_scratch(cursors, earliest=F.min("from_block"))
 
 
-def after_wallet_cursors(transfers: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The transfers into each wallet from its own `from_block` on."""
-    cursors = cursors.withColumnRenamed("wallet_address", "to_address")
-    incoming = lookup(transfers, cursors, "to_address")
-    return incoming.where(F.col("block_number") >= F.col("from_block")).drop("from_block")
+def after_wallet_cursors(transfers: DataFrame, cursors: Written) -> DataFrame:
+    """The transfers into each wallet from its own `from_block` on. Repeats may remain.
+
+    Few cursors are broadcast, and nothing is shuffled. With many, transfers are thinned by wallet
+    and by the earliest cursor, and their copies combined, before they are joined.
+    """
+    by_wallet = cursors.rows.withColumnRenamed("wallet_address", "to_address")
+    if cursors.count <= FILTER_FROM_KEYS:
+        incoming = transfers.join(F.broadcast(by_wallet), "to_address")
+    else:
+        recent = transfers.where(F.col("block_number") >= cursors.measures["earliest"])
+        likely = thinned(recent, by_wallet.select("to_address"), cursors.count)
+        incoming = lookup(likely.distinct(), by_wallet, "to_address")
+    return incoming.where(F.col("block_number") >= F.col("from_block")).select(*transfers.columns)
 
 
 def inside_wallet_ranges(transfers: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ Keys = str | Sequence[str]
 
 RANGE_CHUNK = 10_000
 
-# Beyond this many keys, Spark is unlikely to broadcast them as they are.
+# Keys are hashes, addresses, numbers and paths, so this many are some tens of megabytes at most.
 FILTER_FROM_KEYS = 100_000
 # Bounds the broadcast Bloom filter to about 100 MB, however many keys there are.
 MAX_FILTER_BLOCKS = 1_500_000
@@ -57,6 +57,8 @@ def lookup(rows: DataFrame, directory: DataFrame, on: Keys, how: str = "inner")
     gives the join a layout of its own, and so keeps the split possible in every plan.
 
     In a session that would not split them, hot keys are counted in an extra pass and salted.
+
+    The keys must have the same types on both sides, since a hash depends on the type.
     """
     keys = key_list(on)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
@@ -67,26 +69,37 @@ def lookup(rows: DataFrame, directory: DataFrame, on: Keys, how: str = "inner")
     return left.join(right, ["_key_hash", *keys], how).selectExpr(*rows.columns, *added)
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    """The rows whose key is among `at_most` wanted ones, and perhaps a few more, without a shuffle.
+
+    The keys are the columns of `wanted`. They are broadcast if they are few, and else a Bloom
+    filter of them is. Neither is slowed by a hot key.
+    """
+    keys = wanted.columns
+    if at_most <= FILTER_FROM_KEYS:
+        return rows.join(F.broadcast(wanted), keys, "semi").select(*rows.columns)
+    bloom = BloomFilter(keys, min(blocks_for(at_most), MAX_FILTER_BLOCKS))
+    screened = bloom.screen(rows, F.broadcast(bloom.build(wanted)), "_suspect")
+    return screened.where("_suspect").drop("_suspect")
+
+
 def absent_from(rows: DataFrame, history: DataFrame, on: Keys) -> DataFrame:
-    """The rows, unique by key, whose key is not in a far larger table.
+    """The rows whose key is not in a far larger table.
 
     A plain anti join would shuffle all of `history` to add a small share of new rows. Here its key
-    columns are only scanned, within the range that the first key spans in `rows`. They are thinned
-    out where they lie, by the new keys if these fit a broadcast and else by a Bloom filter of them.
+    columns are only scanned, within the range that the first key spans in `rows`, and thinned out
+    where they lie.
     """
     keys = key_list(on)
     new = write_scratch(rows, least=F.min(keys[0]), greatest=F.max(keys[0]))
     if not new.count:
         return new.rows
     in_range = F.col(keys[0]).between(new.measures["least"], new.measures["greatest"])
-    old_keys, new_keys = history.where(in_range).select(*keys), new.rows.select(*keys)
-    if new.count <= FILTER_FROM_KEYS:
-        known = old_keys.join(new_keys, keys, "semi")
-    else:
-        bloom = BloomFilter(keys, min(blocks_for(new.count), MAX_FILTER_BLOCKS))
-        screened = bloom.screen(old_keys, F.broadcast(bloom.build(new_keys)), "_suspect")
+    new_keys = new.rows.select(*keys)
+    known = thinned(history.where(in_range).select(*keys), new_keys, new.count)
+    if new.count > FILTER_FROM_KEYS:
         # These are usually few. Once that is known, the many new rows need no shuffle.
-        known = materialize(screened.where("_suspect").join(new_keys, keys, "semi"))
+        known = materialize(known.join(new_keys, keys, "semi"))
     return new.rows.join(known, keys, "anti").select(*rows.columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions.parsing import is_address, is_hash
 from payledger.functions.times import timestamp
-from payledger.operators.joins import absent_from, lookup
+from payledger.operators.joins import lookup
 from payledger.operators.ordering import first_per
 from payledger.operators.registry import ENTRY, Registry
 from payledger.sources.schemas import LEDGER
@@ -22,13 +22,12 @@ LEDGER_PRECEDENCE = ["block_number", ENTRY, "seq"]
 
 def incoming_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
     """The transfers into a provider's wallet, each once and booked to exactly one provider."""
-    return lookup(transfers.distinct(), registry.payees, "to_address")
+    return lookup(registry.bound_for_providers(transfers).distinct(), registry.payees, "to_address")
 
 
 def verified_payments(transfers: DataFrame, registry: Registry) -> DataFrame:
     """The transfers from a registered sender to a provider, each once, with the names of both."""
-    from_senders = lookup(transfers.distinct(), registry.senders, "from_address")
-    return lookup(from_senders, registry.payees, "to_address")
+    return lookup(incoming_payments(transfers, registry), registry.senders, "from_address")
 
 
 def first_payment_per_hash(payments: DataFrame) -> DataFrame:
@@ -42,11 +41,6 @@ def as_ledger_rows(payments: DataFrame, run_at: datetime) -> DataFrame:
     return payments.select(*PAYMENT_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
 
 
-def new_ledger_rows(payments: DataFrame, ledger: DataFrame, run_at: datetime) -> DataFrame:
-    """The rows that these payments add to a ledger: one per hash that it does not hold yet."""
-    return absent_from(as_ledger_rows(first_payment_per_hash(payments), run_at), ledger, "tx_hash")
-
-
 def lowercase_addresses(rows: DataFrame, columns: Sequence[str] = LEDGER_ADDRESSES) -> DataFrame:
     """The same rows with their addresses in lower case."""
     return rows.withColumns({name: F.lower(name) for name in columns})

@@ -44,10 +44,11 @@ def provider_funnel(transfers: DataFrame, registry: Registry) -> DataFrame:
 
 def wallet_backlog(transfers: DataFrame, ledger: DataFrame, registry: Registry) -> DataFrame:
     """Per provider wallet: its own resume block, and the incoming transfers from there on."""
-    cursors = materialize(wallet_cursors(ledger, registry.wallets()))
-    once = transfers.select("seq", "to_address", "block_number", "value_usdc").distinct()
+    cursors = wallet_cursors(ledger, registry.wallets())
+    needed = transfers.select("seq", "to_address", "block_number", "value_usdc")
     backlog = (
-        after_wallet_cursors(once, cursors)
+        after_wallet_cursors(needed, cursors)
+        .distinct()
         .groupBy(F.col("to_address").alias("wallet_address"))
         .agg(
             F.count("*").alias("backlog_count"),
@@ -55,7 +56,7 @@ def wallet_backlog(transfers: DataFrame, ledger: DataFrame, registry: Registry)
             F.max("block_number").alias("last_block"),
         )
     )
-    joined = cursors.join(backlog, "wallet_address", "left")
+    joined = cursors.rows.join(backlog, "wallet_address", "left")
     return joined.withColumns({name: or_zero(name) for name in ("backlog_count", "backlog_usdc")})
 
 

@@ -7,17 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.errors import NamespaceNotFound
-from payledger.operators.joins import lookup
+from payledger.operators.joins import expand_range, lookup, thinned
 from payledger.operators.ordering import first_per
+from payledger.session import shuffle_width
 from payledger.settings import Settings
-from payledger.sources.scratch import materialize
+from payledger.sources.scratch import Written, write_scratch
 
 ROOT_HASH = "0x" + "0" * 64
 WALLET_NOTE = "~wallet"
 PROVIDER_ID_NOTE = "~provider-id"
 ADDRESS_LENGTH = 42
+# One task combines about so many of an entry's wallets with its ids.
+WALLETS_PER_PART = 16
 
 ENTRY = "provider_entry_namehash"
+_PART = [ENTRY, "part"]
 
 
 def resolve_namespace(entries: DataFrame, path: str) -> str:
@@ -105,21 +109,31 @@ class Registry:
 
     @property
     def providers(self) -> DataFrame:
-        """Every combination of a member with one of its wallets and one of its ids."""
-        wallets = self._member_wallets.where(_fits_ledger())
-        return lookup(wallets, self.provider_ids, ENTRY).select(
-            ENTRY, "provider_entry_name", "wallet_address", "provider_id"
+        """Every combination of a member with one of its wallets and one of its ids.
+
+        A few notes can make many combinations, which no measure of the join's input would reveal.
+        So an entry's wallets are dealt over the tasks first, and its ids go to each of these.
+        """
+        wallets = self.provider_wallets.drop("provider_id")
+        parts = wallets.groupBy(ENTRY).agg(F.ceil(F.count("*") / WALLETS_PER_PART).alias("parts"))
+        part = F.pmod(F.xxhash64("wallet_address"), "parts")
+        dealt = lookup(wallets, parts, ENTRY).withColumn("part", part)
+        ids = lookup(self.provider_ids, parts, ENTRY)
+        return (
+            dealt.repartition(shuffle_width(wallets.sparkSession), *_PART)
+            .join(expand_range(ids, F.lit(0), F.col("parts") - 1, "part").hint("merge"), _PART)
+            .select(ENTRY, "provider_entry_name", "wallet_address", "provider_id")
         )
 
     @cached_property
-    def _declared_wallets(self) -> DataFrame:
+    def _declared_wallets(self) -> Written:
         """Written once, since a run uses it several times and joins choose by its size."""
         least_ids = (
             self.note_values(PROVIDER_ID_NOTE, "provider_id")
             .groupBy(ENTRY)
             .agg(F.min("provider_id").alias("provider_id"))
         )
-        return materialize(lookup(self._member_wallets, least_ids, ENTRY))
+        return write_scratch(lookup(self._member_wallets, least_ids, ENTRY))
 
     @property
     def provider_wallets(self) -> DataFrame:
@@ -128,12 +142,12 @@ class Registry:
         Every choice among a provider's ids falls on the least, so the jobs use this in place of
         `providers` and never multiply an entry's wallets by its ids.
         """
-        return self._declared_wallets.where(_fits_ledger())
+        return self._declared_wallets.rows.where(_fits_ledger())
 
     @property
     def overlong_wallets(self) -> DataFrame:
         """The wallets that are set aside for being longer than an address."""
-        return self._declared_wallets.where(~_fits_ledger())
+        return self._declared_wallets.rows.where(~_fits_ledger())
 
     @property
     def identities(self) -> DataFrame:
@@ -154,6 +168,11 @@ class Registry:
         """The distinct provider wallets, in a column called `name`."""
         return self.provider_wallets.select(F.col("wallet_address").alias(name)).distinct()
 
+    def bound_for_providers(self, transfers: DataFrame) -> DataFrame:
+        """The transfers into provider wallets, and perhaps a few others, without a shuffle."""
+        wallets = self.provider_wallets.select(F.col("wallet_address").alias("to_address"))
+        return thinned(transfers, wallets, self._declared_wallets.count)
+
     @property
     def senders(self) -> DataFrame:
         """The accounts that may pay providers, by `from_address`."""

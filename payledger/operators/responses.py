@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.numbers import or_zero
-from payledger.functions.parsing import json_document, once, text_member
+from payledger.functions.parsing import json_document, json_members, once, text_member
 
 # The explorer's words for a success, for an empty range and for being called too often.
 OK_STATUS = "1"
@@ -21,7 +21,9 @@ ELEMENT_MEMBERS = {
     "value": "raw_value",
     "gasUsed": "gas_used",
 }
-RESULT_SCHEMA = f"array<struct<{', '.join(f'`{name}`: string' for name in ELEMENT_MEMBERS)}>>"
+ELEMENT_SCHEMA = ", ".join(f"`{name}` string" for name in ELEMENT_MEMBERS)
+# Elements stay JSON text at first, so that one which is no object cannot spoil the others.
+BODY_SCHEMA = "status variant, message variant, result array<string>"
 
 REQUEST = ["wallet", "contract_address", "from_block", "to_block"]
 
@@ -48,19 +50,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(message.contains(RATE_LIMIT_PHRASE), "rate_limited")
         .otherwise("api_error")
     )
-    documents = responses.withColumn("document", once(json_document(body)))
+    documents = responses.withColumn("document", once(json_document(body, BODY_SCHEMA)))
     classified = documents.withColumn("outcome", once(outcome))
-
-    def result(schema: str) -> Column:
-        return F.when(F.col("outcome") == "ok", F.try_variant_get(document, "$.result", schema))
-
+    result = F.when(F.col("outcome") == "ok", document["result"])
     return classified.withColumns(
         {
             "wallet": F.lower("wallet"),
             "contract_address": F.lower("contract_address"),
             "body_bytes": or_zero(F.octet_length("body")).cast("bigint"),
-            "transfer_count": or_zero(F.array_size(result("array<variant>"))).cast("bigint"),
-            "result": result(RESULT_SCHEMA),
+            "transfer_count": or_zero(F.array_size(result)).cast("bigint"),
+            "result": result,
         }
     ).drop("document")
 
@@ -77,7 +76,9 @@ def response_elements(parsed: DataFrame) -> DataFrame:
     elements = parsed.select(
         "response_id", *answer, F.posexplode_outer("result").alias("element_index", "element")
     )
-    return elements.where(F.col("element_index").isNotNull()).select(
+    members = json_members(F.col("element"), ELEMENT_SCHEMA)
+    elements = elements.where(F.col("element_index").isNotNull()).withColumn("element", members)
+    return elements.select(
         "response_id",
         "element_index",
         *answer,

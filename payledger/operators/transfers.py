@@ -14,7 +14,7 @@ from payledger.functions.times import from_epoch_seconds
 from payledger.operators.joins import lookup
 from payledger.operators.ordering import numbered
 from payledger.operators.registry import ADDRESS_LENGTH
-from payledger.sources.schemas import RAW_TRANSFER_COLUMNS
+from payledger.sources.schemas import RAW_TRANSFER_COLUMNS, REJECTED_TRANSFERS
 
 HASH_LENGTH = 66
 EPOCH_DIGITS = 10
@@ -80,6 +80,22 @@ def rejected_transfers(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reject_reason()).dropna(subset="reject_reason")
 
 
+def checked_transfers(raw: DataFrame, token: str) -> DataFrame:
+    """Every row of the log in one pass: typed if it is valid, and else whole under `rejected`."""
+    is_valid = F.isnull("reject_reason")
+    return raw.withColumn("reject_reason", reject_reason()).select(
+        *_other_columns(raw),
+        (is_valid & is_token(token)).alias("tracked"),
+        *(F.when(is_valid, column).alias(name) for name, column in _typed_columns().items()),
+        F.when(~is_valid, F.struct(*REJECTED_TRANSFERS.columns)).alias("rejected"),
+    )
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The rejected ones among checked transfers, as `rejected_transfers` gives them."""
+    return checked.where(F.isnotnull("rejected.reject_reason")).select("rejected.*")
+
+
 def by_wallet(transfers: DataFrame) -> DataFrame:
     """Each transfer once per address it touches, with that side's direction and counterparty."""
     payer, recipient = F.col("from_address"), F.col("to_address")

@@ -5,10 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payledger.audits import fetches, leaderboard, ledger, payments, registry, runs
 from payledger.operators.blocks import usable_heads
 from payledger.operators.responses import classify_responses
-from payledger.plans.deployment import Deployment
-
-# The transfer log starts here, so older ledger rows have nothing to be compared with.
-FIRST_LOGGED_BLOCK = 9_000_000
+from payledger.plans.deployment import FIRST_LOGGED_BLOCK, Deployment
 
 
 def ledger_reconciliation(
@@ -32,7 +29,8 @@ def multi_transfer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how long payments took from their block to the ledger."""
-    return ledger.ingest_lag(Deployment(spark, data_dir).ledger)
+    data = Deployment(spark, data_dir)
+    return ledger.ingest_lag(data.ledger, data.settings.safety_buffer)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,21 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payledger.plans import analytics, audits, graph, jobs, models, reports, steps, streams
+from payledger.plans import (
+    analytics,
+    audits,
+    databases,
+    graph,
+    jobs,
+    models,
+    reports,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (jobs, steps, reports, audits, analytics, graph, models, streams)
+AREAS = (jobs, databases, steps, reports, audits, analytics, graph, models, streams)
 
 _SQL_FOLDER = files("payledger.plans") / "sql"
 

@@ -1,6 +1,6 @@
 """A deployment's folder: its input tables and, once it is set up, the store of its state."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -13,12 +13,12 @@ from payledger.operators.blocks import BlockRange, chain_head, stored_cursor
 from payledger.operators.payments import verified_payments
 from payledger.operators.registry import Registry
 from payledger.operators.transfers import tracked_transfers
-from payledger.settings import Settings
+from payledger.settings import SESSION_NAMES, Settings
 from payledger.sources.inputs import Inputs
 from payledger.sources.run_log import read_run_log
 from payledger.sources.schemas import GLOBAL_STATE, LEADERBOARD, LEDGER, RUN_LOG, Table
 from payledger.sources.scratch import scratch_folder
-from payledger.sources.store import Snapshot, Store
+from payledger.sources.store import Draft, Snapshot, Store
 
 STATE_FOLDER = "state"
 
@@ -28,6 +28,8 @@ RUN_TIME = datetime(2025, 5, 1)
 CHECK_TIME = datetime(2025, 3, 15)
 # The provider wallet that queries about a single wallet look at unless given another.
 WATCHED_WALLET = "0x047bdb201fa199858243131e8589ba35013abc5e"
+# The transfer log starts here, so older ledger rows have nothing to be compared with.
+FIRST_LOGGED_BLOCK = 9_000_000
 
 # The deployment that ran with one cursor per wallet: another namespace, and any account may pay.
 PER_WALLET_SETTINGS = Settings(namespace="grid-beta.hub", sender_prefix="")
@@ -46,14 +48,36 @@ class Deployment(Inputs):
 
     Until the deployment is set up, ledger, leaderboard, cursor and run log are input tables like
     the others. From then on they are read from its store.
+
+    Its settings are those that the session names, else those that its state remembers, and else the
+    `defaults`.
     """
 
-    settings: Settings = Settings()
+    defaults: Settings = Settings()
+    state_folder: str | None = None
+
+    @cached_property
+    def _chosen_settings(self) -> dict[str, str | int]:
+        chosen = dict(self._state.properties.get("settings", {}))
+        for name, setting in SESSION_NAMES.items():
+            if (text := self.spark.conf.get(setting, None)) is not None:
+                chosen[name] = type(getattr(self.defaults, name))(text)
+        return chosen
+
+    @property
+    def settings(self) -> Settings:
+        """The rules that decide which transfers are payments."""
+        return replace(self.defaults, **self._chosen_settings)
+
+    def remember_settings(self, draft: Draft) -> None:
+        """Stage the chosen settings, so that later jobs and queries follow them unasked."""
+        if self._chosen_settings:
+            draft.properties["settings"] = self._chosen_settings
 
     @cached_property
     def store(self) -> Store:
         """Where the jobs keep this deployment's state."""
-        return Store(self.spark, f"{self.folder}/{STATE_FOLDER}")
+        return Store(self.spark, self.state_folder or f"{self.folder}/{STATE_FOLDER}")
 
     @cached_property
     def _state(self) -> Snapshot:
@@ -113,5 +137,5 @@ class Deployment(Inputs):
         store = self.empty_store()
         with store.transaction() as draft:
             draft.branch_from(self._state)
-            load_state(draft, self)
+            load_state(draft, self, copy=False)
         return store

@@ -2,20 +2,30 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.audits.ledger import reconcile
+from payledger.errors import StoppedByDrill
 from payledger.functions.numbers import total
-from payledger.jobs import backup, database_sync, maintenance, monitoring, sync
+from payledger.jobs import backup, ledger_repair, maintenance, monitoring, sync
 from payledger.jobs.state import read_cursor, state_status
 from payledger.operators import reports
 from payledger.operators.joins import one_row, stack
-from payledger.operators.registry import ENTRY
-from payledger.plans.deployment import CHECK_TIME, PER_WALLET_SETTINGS, RUN_TIME, Deployment
-from payledger.sources.embedded_database import named_or_embedded
+from payledger.operators.leaderboard import wallet_stats, with_figures
+from payledger.operators.previews import run_summary
+from payledger.plans.deployment import (
+    CHECK_TIME,
+    FIRST_LOGGED_BLOCK,
+    PER_WALLET_SETTINGS,
+    RUN_TIME,
+    Deployment,
+)
+from payledger.settings import Settings
 from payledger.sources.run_log import logged_run
-from payledger.sources.schemas import ENTRIES, LEADERBOARD, LEDGER, NOTES
+from payledger.sources.schemas import LEADERBOARD, LEDGER, TRANSFER_RESPONSES, TRANSFERS
 from payledger.sources.scratch import materialize, scratch_folder
 from payledger.sources.store import Snapshot
 
@@ -25,12 +35,12 @@ AUDIT_TIMES = ("created_at", "updated_at")
 DRILL_HEADS = (300_000, 300_000, 800_000, 700_000, 1_200_000)
 DRILL_STOPPED_RUN = 3
 
-REGISTRY_URL_SETTING = "spark.payledger.registryUrl"
-PAYMENTS_URL_SETTING = "spark.payledger.paymentsUrl"
-
-
-class _StoppedByDrill(Exception):
-    """Ends a run after its files are written and before they are committed."""
+# What a second deployment over the same tables tracks, unless it is given other settings.
+NEW_DEPLOYMENT = Settings(
+    token="0x58b8f1cdb30af8ea7642190cd602a613f17d720c",
+    namespace="grid-beta.hub",
+    safety_buffer=43_200,
+)
 
 
 def sync_incremental(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:
@@ -38,7 +48,7 @@ def sync_incremental(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     data = Deployment(spark, data_dir)
     store = data.trial_store()
     with logged_run(store) as draft:
-        sync.sync_transfer_log(draft, data.transfers, data.registry, data.read_head(), run_at)
+        sync.sync_transfer_log(draft, data.path(TRANSFERS), data.registry, data.read_head(), run_at)
     return store.snapshot().read(LEADERBOARD)
 
 
@@ -48,7 +58,7 @@ def sync_backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIM
     store = data.empty_store()
     with logged_run(store) as draft:
         maintenance.set_up(draft, run_at)
-        sync.sync_transfer_log(draft, data.transfers, data.registry, data.read_head(), run_at)
+        sync.sync_transfer_log(draft, data.path(TRANSFERS), data.registry, data.read_head(), run_at)
     return reports.ranked_by_total(store.snapshot().read(LEADERBOARD).drop(*AUDIT_TIMES))
 
 
@@ -58,7 +68,7 @@ def sync_from_responses(
     """Make one run fed by the explorer's raw answers, and return the rows added to the ledger."""
     data = Deployment(spark, data_dir)
     with logged_run(data.trial_store()) as draft:
-        answers, head = data.transfer_responses, data.read_head()
+        answers, head = data.path(TRANSFER_RESPONSES), data.read_head()
         return sync.sync_responses(draft, answers, data.registry, head, run_at).added
 
 
@@ -102,40 +112,21 @@ def sync_scheduled_with_restart(
     def run(head: int, stop: bool = False) -> sync.SyncResult:
         with logged_run(store) as draft:
             registry = data.read_registry()
-            result = sync.sync_transfer_log(draft, data.transfers, registry, head, run_at)
+            result = sync.sync_transfer_log(draft, data.path(TRANSFERS), registry, head, run_at)
             if stop:
-                raise _StoppedByDrill("stopped before the commit by a recovery drill")
+                raise StoppedByDrill("stopped before the commit by a recovery drill")
             return result
 
     states = []
     for run_no, distance in enumerate(DRILL_HEADS, start=1):
         if run_no == DRILL_STOPPED_RUN:
-            with suppress(_StoppedByDrill):
+            with suppress(StoppedByDrill):
                 run(first_cursor + distance, stop=True)
         result = run(first_cursor + distance)
         states.append(_state_after_run(run_no, result, store.snapshot()))
     return stack(*states)
 
 
-def sync_with_databases(
-    spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME
-) -> DataFrame:
-    """Make one run between a registry and a payments database, and return the new leaderboard.
-
-    Tables that the databases lack are first loaded from the input folder.
-    """
-    data = Deployment(spark, data_dir)
-    with (
-        named_or_embedded(spark, REGISTRY_URL_SETTING) as registry,
-        named_or_embedded(spark, PAYMENTS_URL_SETTING) as payments,
-    ):
-        database_sync.load_tables(registry, data, (ENTRIES, NOTES))
-        database_sync.load_tables(payments, data, maintenance.STATE_TABLES)
-        head = data.read_head()
-        database_sync.sync_databases(registry, payments, data.tracked, head, run_at, data.settings)
-        return materialize(payments.read(LEADERBOARD, split_by=ENTRY))
-
-
 def replay_failed_ranges(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME
 ) -> DataFrame:
@@ -156,6 +147,19 @@ def repair_address_case(
     return reports.active_leaderboard(store.snapshot().read(LEADERBOARD))
 
 
+def repair_ledger_from_log(
+    spark: SparkSession,
+    data_dir: str,
+    first_block: int = FIRST_LOGGED_BLOCK,
+    run_at: datetime = RUN_TIME,
+) -> DataFrame:
+    """Add, correct and retract payments by the transfer log, and show each provider's changes."""
+    data = Deployment(spark, data_dir)
+    with data.trial_store().transaction() as draft:
+        repair = (data.transfers, data.registry, first_block, run_at)
+        return ledger_repair.repair_from_log(draft, *repair)
+
+
 def migrate_and_reset(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:
     """Shed legacy state and start afresh; return the zeroed leaderboard with the state's sizes."""
     store = Deployment(spark, data_dir).trial_store()
@@ -186,13 +190,49 @@ def setup_state(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME)
     return stack(*statuses)
 
 
+def deploy_and_verify(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_TIME,
+    first_block: int = FIRST_LOGGED_BLOCK,
+    hours: float = 72,
+) -> DataFrame:
+    """Set up a new deployment, preview and make its first run, and check the written state."""
+    reopen = partial(Deployment, spark, data_dir, NEW_DEPLOYMENT, scratch_folder(spark, "store"))
+    with reopen().store.transaction() as draft:
+        maintenance.set_up(draft, run_at)
+
+    data = reopen()
+    state, blocks = (data.ledger, data.leaderboard), data.next_blocks
+    preview = materialize(run_summary(data.tracked, *state, data.registry, blocks))
+    with logged_run(data.store) as draft:
+        sync.sync_transfer_log(draft, data.path(TRANSFERS), data.registry, blocks.head, run_at)
+
+    written = reopen()
+    ledger, board = written.ledger, written.leaderboard
+    findings = reconcile(ledger, data.transfers, data.registry, first_block, written.cursor)
+    leader = reports.ranked_by_total(board).where("place = 1").select("wallet_address")
+    return one_row(
+        preview.select("to_block", "candidate_rows", "inserted_rows", "seeded_providers"),
+        written.global_state.selectExpr("last_processed_block AS cursor_block"),
+        ledger.agg(F.count("*").alias("ledger_rows"), total("value_usdc").alias("ledger_total")),
+        findings.agg(F.count("*").alias("finding_count")),
+        reports.stale_providers(board, run_at, hours).agg(F.count("*").alias("stale_count")),
+        with_figures(leader, wallet_stats(ledger)).selectExpr(
+            "wallet_address AS top_wallet",
+            "total_usdc_received AS top_wallet_usdc",
+            "unique_sender_count AS top_wallet_senders",
+        ),
+    )
+
+
 def health_check(
     spark: SparkSession, data_dir: str, checked_at: datetime = CHECK_TIME
 ) -> DataFrame:
     """Write the four health reports, and sum them up in one row."""
     data = Deployment(spark, data_dir)
-    folder = scratch_folder(spark, "health")
-    return monitoring.health_check(data.run_log, data.ledger, data.leaderboard, checked_at, folder)
+    counters, folder = reports.run_health(data.run_log), scratch_folder(spark, "health")
+    return monitoring.health_check(counters, data.ledger, data.leaderboard, checked_at, folder)
 
 
 def ledger_partitioned_backup(spark: SparkSession, data_dir: str) -> DataFrame:

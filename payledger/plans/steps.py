@@ -9,7 +9,7 @@ from payledger.jobs import landing, sync
 from payledger.operators import blocks, leaderboard, payments, registry, responses, transfers
 from payledger.operators.joins import stack
 from payledger.plans.deployment import RUN_TIME, Deployment
-from payledger.sources.schemas import LEDGER, TYPED_TRANSFER_COLUMNS
+from payledger.sources.schemas import TYPED_TRANSFER_COLUMNS
 
 
 def resolve_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def validate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Deployment(spark, data_dir)
     store = data.empty_store()
     with store.transaction() as draft:
-        landing.land_transfers(draft, data.transfers, data.settings.token)
+        landed = landing.land_transfers(draft, data.transfers, data.settings.token)
+        landing.quarantine(draft, landed.rows)
     return landing.landing_report(store.snapshot())
 
 
@@ -121,9 +122,8 @@ def append_ledger(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIM
     """Append the confirmed payments whose hashes are new to the ledger, and return their rows."""
     data = Deployment(spark, data_dir)
     with data.trial_store().transaction() as draft:
-        confirmed = data.next_blocks.select(data.payments)
-        new_rows = payments.new_ledger_rows(confirmed, draft.read(LEDGER), run_at)
-        return draft.append(LEDGER, new_rows).rows
+        added, _ = sync.book_payments(draft, data.next_blocks.select(data.payments), run_at)
+        return added.rows
 
 
 def seed_leaderboard(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:

@@ -6,8 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payledger.functions.numbers import total
 from payledger.functions.parsing import whole_number
-from payledger.functions.times import time_slot
+from payledger.functions.times import time_slot, timestamp
+from payledger.jobs.state import WALLET_STATS, read_cursor
+from payledger.operators.joins import one_row, stack
+from payledger.operators.payments import verified_payments
 from payledger.plans.deployment import RUN_TIME, Deployment
 from payledger.sources.schemas import (
     HEAD_RESPONSES,
@@ -17,9 +21,11 @@ from payledger.sources.schemas import (
     TRANSFERS,
     Table,
 )
+from payledger.sources.scratch import scratch_scope
+from payledger.sources.store import Snapshot
 from payledger.streaming import confirmations, payments, responses, sessions, wallets
-from payledger.streaming.daemon import Daemon
-from payledger.streaming.replay import Feed, replay
+from payledger.streaming.daemon import PENDING_TRANSFERS, Daemon, RunCounts
+from payledger.streaming.replay import Deliveries, Feed, replay
 
 ARRIVAL_TIMES = {
     TRANSFERS: "landed_at",
@@ -28,6 +34,10 @@ ARRIVAL_TIMES = {
     LEDGER: "block_time",
 }
 
+# The drill of a marked feed: three weekly deliveries, the rest, and one that holds only its mark.
+DELIVERY_TIMES = (datetime(2025, 4, 8), datetime(2025, 4, 15), datetime(2025, 4, 22))
+BLOCKS_PER_MARK = 300_000
+
 
 def _as_it_arrived(data: Deployment, table: Table) -> Feed:
     return Feed(table, data.read(table), time_slot(ARRIVAL_TIMES[table], timedelta(seconds=1)))
@@ -39,10 +49,46 @@ def sync_daemon(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME)
     store = data.trial_store()
     daemon = Daemon(store, data.settings, data.read_registry, data.read_head, lambda: run_at)
     replay(daemon.start, Feed(TRANSFERS, data.transfers, whole_number(F.col("block_number"))))
-    daemon.run(feed_is_complete=True)
+    daemon.run(unmarked_through=data.read_head())
     return store.snapshot().read(LEADERBOARD).drop("created_at", "updated_at")
 
 
+def _after_delivery(data: Deployment, number: int, counts: RunCounts, state: Snapshot) -> DataFrame:
+    pending = verified_payments(state.read(PENDING_TRANSFERS), data.registry)
+    figures = one_row(
+        pending.agg(F.count("*").alias("pending_rows")),
+        state.read(LEADERBOARD).agg(total("total_usdc_received").alias("board_total")),
+    )
+    return figures.select(
+        F.lit(number).alias("delivery_no"),
+        F.lit(read_cursor(state).block).cast("bigint").alias("cursor_block"),
+        F.lit(counts.added).cast("bigint").alias("inserted_rows"),
+        F.lit(counts.late).cast("bigint").alias("late_rows"),
+        *figures.columns,
+    )
+
+
+def catch_up_from_deliveries(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME
+) -> DataFrame:
+    """Follow the log as it landed, by each delivery's mark, and keep payments that come too late.
+
+    Returns the committed state after each delivery, for which the daemon is started anew.
+    """
+    data = Deployment(spark, data_dir)
+    store, first_cursor = data.trial_store(), data.cursor
+    times_passed = sum((F.col("landed_at") >= timestamp(t)).cast("int") for t in DELIVERY_TIMES)
+    feed = Feed(TRANSFERS, data.transfers, times_passed, ends=range(len(DELIVERY_TIMES) + 1))
+    sources, runs = (data.read_registry, data.read_head, lambda: run_at), []
+    with scratch_scope(spark):
+        arriving = Deliveries([feed], len(feed.ends) + 1)
+        for number in arriving:
+            daemon = Daemon(store, data.settings, *sources)
+            counts = daemon.catch_up(*arriving.streams, first_cursor + number * BLOCKS_PER_MARK)
+            runs.append((number, counts, store.snapshot()))
+    return stack(*(_after_delivery(data, *run) for run in runs))
+
+
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of raw explorer answers into a typed table that has each transfer once."""
     data = Deployment(spark, data_dir)
@@ -93,7 +139,7 @@ def stream_wallet_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Deployment(spark, data_dir)
     store = data.empty_store()
     replay(partial(wallets.start_wallet_stats, store=store), _as_it_arrived(data, LEDGER))
-    return store.snapshot().read(wallets.WALLET_FIGURES)
+    return store.snapshot().read(WALLET_STATS)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,6 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Row counts of writes come back as events, which a full queue would drop on a busy cluster.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
-    # Of two JSON members with one name the last counts, as it does for most JSON clients.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Addresses are hex text, so loading the ICU case tables would only slow the start.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.

@@ -5,6 +5,14 @@ from dataclasses import dataclass
 POLL_SECONDS = 600
 BLOCK_SECONDS = 2
 
+# Under these names, a Spark session overrides the settings of the deployments that it opens.
+SESSION_NAMES = {
+    "token": "spark.payledger.token",
+    "namespace": "spark.payledger.namespace",
+    "sender_prefix": "spark.payledger.senderPrefix",
+    "safety_buffer": "spark.payledger.safetyBuffer",
+}
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -1,10 +1,16 @@
 """Small-file operations on any file system that Spark can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The session's Hadoop file systems, for the few things that are not DataFrame writes."""
 

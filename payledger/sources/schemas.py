@@ -17,12 +17,15 @@ class Table:
     A table whose rows change is written as a log of changes. Its `resolve` turns any stretch of
     that log into one row per key; each single write must already hold every key only once.
     Files are sorted by `sorted_by`, so that a range filter on that column skips most of them.
+    In a database, `key` is the primary key, and no text of a table that `is_raw` has a bound.
     """
 
     name: str
     columns: Mapping[str, str]
     resolve: Callable[[DataFrame], DataFrame] | None = None
     sorted_by: str | None = None
+    key: str | None = None
+    is_raw: bool = False
 
     @property
     def ddl(self) -> str:
@@ -52,6 +55,7 @@ ENTRIES = Table(
         "full_name": "string",
         "tba": "string",
     },
+    key="namehash",
 )
 
 NOTES = Table("notes", {"entry_hash": "string", "label": "string", "interpreted_data": "string"})
@@ -105,6 +109,7 @@ LEDGER = Table(
         "created_at": TIME,
         "updated_at": TIME,
     },
+    key="tx_hash",
 )
 
 PROVIDER_COLUMNS = {
@@ -125,6 +130,7 @@ FIGURE_COLUMNS = {
 LEADERBOARD = Table(
     "leaderboard",
     {**PROVIDER_COLUMNS, **FIGURE_COLUMNS, "created_at": TIME, "updated_at": TIME},
+    key="provider_entry_namehash",
 )
 
 # Per-provider progress that one shared cursor has replaced.
@@ -158,13 +164,26 @@ TYPED_TRANSFER_COLUMNS = {
     "gas_used": "bigint",
 }
 
-TYPED_TRANSFERS = Table(
-    "typed_transfers",
-    {"seq": "bigint", "tracked": "boolean", **TYPED_TRANSFER_COLUMNS},
+REJECTED_TRANSFERS = Table(
+    "rejected_transfers", {**TRANSFERS.columns, "reject_reason": "string"}, key="seq", is_raw=True
+)
+
+CHECKED_TRANSFERS = Table(
+    "checked_transfers",
+    {
+        "seq": "bigint",
+        "tracked": "boolean",
+        **TYPED_TRANSFER_COLUMNS,
+        "rejected": f"struct<{REJECTED_TRANSFERS.ddl}>",
+    },
     sorted_by="block_number",
 )
 
-REJECTED_TRANSFERS = Table("rejected_transfers", {**TRANSFERS.columns, "reject_reason": "string"})
+# The transfers in answers already read that no run has found confirmed yet.
+PENDING_ELEMENTS = Table(
+    "pending_response_elements",
+    {"seq": "struct<response_id: bigint, element_index: int>", **TYPED_TRANSFER_COLUMNS},
+)
 
 REJECTED_ELEMENTS = Table(
     "rejected_response_elements",
@@ -176,7 +195,7 @@ REJECTED_ELEMENTS = Table(
     },
 )
 
-REJECTED_WALLETS = Table("rejected_wallets", PROVIDER_COLUMNS)
+REJECTED_WALLETS = Table("rejected_wallets", PROVIDER_COLUMNS, is_raw=True)
 
 FAILED_RANGES = Table(
     "failed_ranges",

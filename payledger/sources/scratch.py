@@ -6,6 +6,7 @@ one it also tells the optimizer its true size, so the next join is broadcast if
 
 import atexit
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
@@ -23,6 +24,8 @@ from payledger.errors import NoSharedFolder
 from payledger.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Measures come back as an event. If a busy session drops it, they are taken from the files instead.
+MEASURE_WAIT_SECONDS = 60
 
 _lock = Lock()
 _own_folders: dict[str, str] = {}
@@ -38,13 +41,26 @@ class Written:
     measures: dict[str, Any]
 
 
+def _is_reported(observation: Observation) -> bool:
+    outcome, deadline = observation._jo.future(), time.monotonic() + MEASURE_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if outcome.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
+
+
 def write_table(rows: DataFrame, path: str, **measures: Column) -> Written:
     """Write rows to a new folder, evaluating the aggregates in `measures` in the same pass."""
     observation = Observation()
+    measures["row_count"] = F.count("*")
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("row_count"), *aggregates).write.parquet(path)
-    measured = dict(observation.get)
+    rows.observe(observation, *aggregates).write.parquet(path)
     read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if _is_reported(observation):
+        measured = dict(observation.get)
+    else:
+        measured = read_back.agg(*aggregates).first().asDict()
     return Written(read_back, measured.pop("row_count"), measured)
 
 

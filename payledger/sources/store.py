@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,23 +24,13 @@ from payledger.sources.files import Files
 from payledger.sources.schemas import Table
 from payledger.sources.scratch import Written, scratch_scope, write_table
 
-MAX_FOLDERS_PER_TABLE = 24
-
 # How a commit file refers to the root, so that a store can be moved or copied as a whole.
 RELATIVE_ROOT = "."
 
 
-class Folder(NamedTuple):
-    """Part of a table. The number of rows is unknown for files that were adopted, not written."""
-
-    path: str
-    row_count: int | None
-
-    def rebased(self, old_root: str, new_root: str) -> "Folder":
-        """The same folder under another root, unless it lies outside the old one."""
-        if not self.path.startswith(f"{old_root}/"):
-            return self
-        return self._replace(path=new_root + self.path.removeprefix(old_root))
+def _rebased(path: str, old_root: str, new_root: str) -> str:
+    """The same folder under another root, unless it lies outside the old one."""
+    return new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path
 
 
 class Store:
@@ -89,7 +79,7 @@ class Snapshot:
         record = json.loads(store.files.read_text(store.commit_path(version))) if version else {}
         self.properties: dict[str, Any] = record.get("properties", {})
         self.folders = {
-            name: [Folder(*folder).rebased(RELATIVE_ROOT, store.root) for folder in folders]
+            name: [_rebased(folder, RELATIVE_ROOT, store.root) for folder in folders]
             for name, folders in record.get("tables", {}).items()
         }
 
@@ -103,10 +93,8 @@ class Snapshot:
         `written` filters the files before changes are resolved, so that old ones can be skipped.
         If it holds for one version of a row it must hold for all later versions.
         """
-        return self._read(table, self.folders.get(table.name, []), written)
-
-    def _read(self, table: Table, folders: list[Folder], written: Column | None) -> DataFrame:
-        rows = table.read(self.spark, *(folder.path for folder in folders))
+        folders = self.folders.get(table.name, [])
+        rows = table.read(self.spark, *folders)
         if written is not None:
             rows = rows.where(written)
         return table.conform(table.resolve(rows)) if table.resolve and len(folders) > 1 else rows
@@ -123,13 +111,12 @@ class Draft(Snapshot):
         """An unused folder for a table. A retry never meets the files of a failed attempt."""
         return f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame, **measures: Column) -> tuple[Folder, Written]:
+    def _write(self, table: Table, rows: DataFrame, **measures: Column) -> tuple[str, Written]:
         path = self.new_path(table)
         rows = table.conform(rows)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.sorted_by)
-        written = write_table(rows, path, **measures)
-        return Folder(path, written.count), written
+        return path, write_table(rows, path, **measures)
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Add rows to a table, creating it if need be."""
@@ -137,8 +124,6 @@ class Draft(Snapshot):
         folders = self.folders.setdefault(table.name, [])
         if written.count:
             folders.append(folder)
-        if len(folders) > MAX_FOLDERS_PER_TABLE:
-            self._merge_newest_folders(table)
         return written
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
@@ -151,9 +136,9 @@ class Draft(Snapshot):
         """Leave the table with its schema and no rows."""
         self.replace(table, table.read(self.spark))
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet files the whole table. They are never copied or changed."""
-        self.folders[table.name] = [Folder(self.store.files.qualify(path), None)]
+    def adopt(self, table: Table, *paths: str) -> None:
+        """Make existing Parquet files the whole table. Name a folder only if nothing adds to it."""
+        self.folders[table.name] = list(paths)
 
     def branch_from(self, other: Snapshot) -> None:
         """Start from the state of another store, sharing its files and never changing them."""
@@ -163,26 +148,12 @@ class Draft(Snapshot):
         """Leave a table out of the next version, if it is in this one."""
         self.folders.pop(table_name, None)
 
-    def _merge_newest_folders(self, table: Table) -> None:
-        """Rewrite the newest folders as one, back to the first that is bigger than all of them.
-
-        Frequent small runs thus leave few files, and the bulk of a table is not rewritten.
-        """
-        folders = self.folders[table.name]
-        merged = [folders.pop(), folders.pop()]
-        while folders and folders[-1].row_count is not None:
-            if folders[-1].row_count > sum(folder.row_count for folder in merged):
-                break
-            merged.append(folders.pop())
-        folder, _ = self._write(table, self._read(table, merged, None))
-        folders.append(folder)
-
     def commit(self) -> None:
         """Publish all changes at once, unless there are none or another run committed first."""
         if (self.folders, self.properties) == self._unchanged:
             return
         tables = {
-            name: [folder.rebased(self.store.root, RELATIVE_ROOT) for folder in folders]
+            name: [_rebased(folder, self.store.root, RELATIVE_ROOT) for folder in folders]
             for name, folders in self.folders.items()
         }
         record = json.dumps({"tables": tables, "properties": self.properties}, indent=1)

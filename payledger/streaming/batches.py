@@ -13,18 +13,21 @@ from payledger.sources.store import Draft, Store
 
 Step = Callable[[Draft, DataFrame], object]
 
+# Spark would skip a file whose modification time is over a week before that of the newest one.
+ANY_AGE = "3650000d"
+
 
 def read_inbox(
     spark: SparkSession, table: Table, folder: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream.
+    """The Parquet files that appear anywhere under a folder, however old they are, as a stream.
 
     A limit on the batch size may split a delivery, so jobs that need ordered input take none.
     """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return reader.schema(table.ddl).parquet(folder)
 
 
 def first_sightings(stream: DataFrame, key: Keys) -> DataFrame:

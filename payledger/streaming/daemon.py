@@ -1,24 +1,35 @@
-"""The main job as a long-running service, fed by a stream of transfers in rising block order."""
+"""The main job as a long-running service, fed by a stream of transfers.
+
+A run may pass only blocks that the feed has delivered in full. The feed says how far that is by a
+mark: a file with the one column `complete_through_block`, which arrives with a delivery or after
+it. A delivery that holds nothing else still moves the cursor. A feed without marks has to come in
+rising block order, so that a block is complete once a later one has arrived.
+"""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.times import utc_now
-from payledger.jobs.landing import quarantine_transfers
+from payledger.jobs.landing import quarantine
+from payledger.jobs.state import append_missing, read_cursor
 from payledger.jobs.sync import next_blocks, sync_transfers
+from payledger.operators.joins import absent_from
+from payledger.operators.payments import PAYMENT_COLUMNS, verified_payments
 from payledger.operators.registry import Registry
-from payledger.operators.transfers import valid_transfers
+from payledger.operators.transfers import checked_transfers
 from payledger.session import side_by_side
 from payledger.settings import POLL_SECONDS, Settings
 from payledger.sources.run_log import logged_run
-from payledger.sources.schemas import TYPED_TRANSFERS, Table
+from payledger.sources.schemas import LEDGER, TRANSFERS, TYPED_TRANSFER_COLUMNS, Table
+from payledger.sources.scratch import write_scratch
 from payledger.sources.store import Draft, Store
 from payledger.streaming.batches import commit_once, start_batches
 
@@ -26,22 +37,32 @@ logger = logging.getLogger(__name__)
 
 POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
 
-PENDING_TRANSFERS = Table("pending_transfers", TYPED_TRANSFERS.columns)
-DELIVERED_BLOCK = "delivered_through_block"
+MARK = "complete_through_block"
+DELIVERIES = Table(TRANSFERS.name, {**TRANSFERS.columns, MARK: "bigint"})
+
+PENDING_TRANSFERS = Table("pending_transfers", {"seq": "bigint", **TYPED_TRANSFER_COLUMNS})
+# Payments that arrived after the cursor had passed their block. `repair-from-log` books them.
+LATE_PAYMENTS = Table(
+    "late_payments", {"seq": "bigint", **{name: LEDGER.columns[name] for name in PAYMENT_COLUMNS}}
+)
+
+
+class RunCounts(NamedTuple):
+    """The payments that a run booked, and those that it found to have come too late."""
+
+    added: int
+    late: int
 
 
-def _sync_pending(draft: Draft, registry: Registry, head: int, run_at: datetime) -> None:
-    """Stage a run over the pending transfers, and keep those that it does not reach."""
-    blocks = next_blocks(draft, registry, head)
-    if blocks.up_to_date:
-        return
-    pending = draft.read(PENDING_TRANSFERS).where("tracked")
-    unconfirmed = pending.where(F.col("block_number") > blocks.next_cursor)
-    side_by_side(
-        draft.spark,
-        lambda: sync_transfers(draft, pending, registry, head, run_at),
-        lambda: draft.replace(PENDING_TRANSFERS, unconfirmed),
-    )
+def _raise_mark(draft: Draft, block: int | None) -> None:
+    if block is not None:
+        draft.properties[MARK] = max(block, draft.properties.get(MARK, block))
+
+
+def _keep_late_payments(draft: Draft, behind_cursor: DataFrame, registry: Registry) -> int:
+    payments = verified_payments(behind_cursor, registry)
+    unbooked = absent_from(payments, draft.read(LEDGER), "tx_hash")
+    return append_missing(draft, LATE_PAYMENTS, unbooked, "seq").count
 
 
 @dataclass
@@ -51,6 +72,8 @@ class Daemon:
     A stream delivers each row once, but a run may take only confirmed blocks. A batch is therefore
     first committed to a table of pending transfers, and runs take from there what is safe. That
     also makes a failed run harmless: its transfers are still pending for the next one.
+
+    From the first mark on, rows no longer move the cursor. With `marked`, they never do.
     """
 
     store: Store
@@ -58,10 +81,11 @@ class Daemon:
     read_registry: Callable[[], Registry]
     read_head: Callable[[], int]
     clock: Callable[[], datetime] = utc_now
+    marked: bool = False
     _one_at_a_time: RLock = field(default_factory=RLock, init=False, repr=False)
 
-    def start(self, transfers: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start consuming a stream of raw transfers."""
+    def start(self, deliveries: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start consuming a stream of raw transfers and, if it has their column, marks."""
         land = commit_once(self.store, "daemon", self._land)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,26 +93,57 @@ class Daemon:
                 land(batch, batch_id)
                 self._try_run()
 
-        return start_batches(transfers, self.store, "daemon", on_batch, every)
+        return start_batches(deliveries, self.store, "daemon", on_batch, every)
 
-    def serve(self, transfers: DataFrame, every: timedelta = POLL_INTERVAL) -> None:
+    def serve(self, deliveries: DataFrame, every: timedelta = POLL_INTERVAL) -> None:
         """Run until the stream is stopped, also making up for missed runs while no files arrive."""
-        query = self.start(transfers, every)
+        query = self.start(deliveries, every)
         while not query.awaitTermination(every.total_seconds()):
             if not query.status["isDataAvailable"]:
                 self._try_run()
 
-    def run(self, feed_is_complete: bool = False) -> None:
+    def catch_up(self, deliveries: DataFrame, complete_through: int | None = None) -> RunCounts:
+        """Take in all that is waiting, with a mark for it if there is one, and make one run.
+
+        A feed that has no marks is taken to be complete up to the chain head, as a batch run takes
+        the log to be. The head is read first, so that it says nothing about later arrivals.
+        """
+        head, land = self.read_head(), commit_once(self.store, "daemon", self._land)
+        with self._one_at_a_time:
+            start_batches(deliveries, self.store, "daemon", land, None).awaitTermination()
+            with self.store.transaction() as draft:
+                _raise_mark(draft, complete_through)
+            return self.run(unmarked_through=head)
+
+    def run(self, unmarked_through: int | None = None) -> RunCounts:
         """Make one run over the pending transfers.
 
-        Its head is the chain's, but no higher than the last block delivered in full, unless the
-        caller knows that the feed has delivered everything up to the chain head.
+        Its head is the chain's, but no higher than the last block delivered in full. For a feed
+        without marks, a caller who knows that block may pass it as `unmarked_through`.
         """
         with self._one_at_a_time, logged_run(self.store) as draft:
-            head = self.read_head()
-            if not feed_is_complete:
-                head = min(head, draft.properties.get(DELIVERED_BLOCK, 0))
-            _sync_pending(draft, self.read_registry(), head, self.clock())
+            head, registry = self.read_head(), self.read_registry()
+            cursor = read_cursor(draft).block
+            pending, block = draft.read(PENDING_TRANSFERS), F.col("block_number")
+            # A block beyond the head cannot be real yet, and more of the highest one may follow.
+            behind, seen_in_full = pending.agg(
+                F.count_if(block <= cursor), F.max(F.when(block <= head, block - 1))
+            ).first()
+            if self.marked or MARK in draft.properties:
+                head = min(head, draft.properties.get(MARK, 0))
+            else:
+                head = min(head, unmarked_through or seen_in_full or 0)
+
+            blocks = next_blocks(draft, registry, head)
+            if blocks.up_to_date and not behind:
+                return RunCounts(0, 0)
+            late = behind and _keep_late_payments(draft, pending.where(block <= cursor), registry)
+            result, _ = side_by_side(
+                draft.spark,
+                lambda: sync_transfers(draft, pending, registry, head, self.clock()),
+                lambda: draft.replace(PENDING_TRANSFERS, pending.where(block > blocks.next_cursor)),
+            )
+            return RunCounts(result.added_count, late)
 
     def _try_run(self) -> None:
         try:
@@ -96,14 +151,13 @@ class Daemon:
         except Exception:
             logger.exception("The run failed. Its transfers stay pending for the next one.")
 
-    def _land(self, draft: Draft, raw: DataFrame) -> None:
-        valid = valid_transfers(raw, self.settings.token)
-        landed, _ = side_by_side(
+    def _land(self, draft: Draft, batch: DataFrame) -> None:
+        if MARK not in batch.columns:
+            batch = batch.withColumn(MARK, F.lit(None).cast("bigint"))
+        checked = write_scratch(checked_transfers(batch, self.settings.token), mark=F.max(MARK))
+        side_by_side(
             draft.spark,
-            lambda: draft.append(PENDING_TRANSFERS, valid, highest=F.max("block_number")),
-            lambda: quarantine_transfers(draft, raw),
+            lambda: draft.append(PENDING_TRANSFERS, checked.rows.where("tracked")),
+            lambda: quarantine(draft, checked.rows.dropna(subset="seq")),
         )
-        if landed.count:
-            # The next batch may bring more of the highest block.
-            before = draft.properties.get(DELIVERED_BLOCK, 0)
-            draft.properties[DELIVERED_BLOCK] = max(before, landed.measures["highest"] - 1)
+        _raise_mark(draft, checked.measures["mark"])

@@ -1,6 +1,6 @@
 """Running a streaming job over stored tables, to backfill it or to compare it with a batch job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from threading import Lock
 from typing import NamedTuple
 
@@ -22,15 +22,19 @@ _starting = Lock()
 
 
 class Feed(NamedTuple):
-    """Stored rows, and the number by which they are delivered. Nulls go first."""
+    """Stored rows, and the number by which they are delivered. Nulls go first.
+
+    `ends` are the greatest numbers of all deliveries but the last. They are chosen if not given.
+    """
 
     table: Table
     rows: DataFrame
     order: Column
+    ends: Sequence[int] | None = None
 
 
 def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
-    """Write the rows to subfolders with about as many order values each, and count them."""
+    """Write the rows to subfolders, by default with about as many numbers each, and count them."""
     shares = [cut / deliveries for cut in range(1, deliveries + 1)]
     row_count, bounds = (
         feed.rows.groupBy(feed.order.alias("value"))
@@ -38,7 +42,8 @@ def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
         .agg(or_zero(F.sum("count")), F.percentile_approx("value", shares, CUT_ACCURACY))
         .first()
     )
-    passed = [or_zero((feed.order > bound).cast("int")) for bound in (bounds or [])[:-1]]
+    ends = (bounds or [])[:-1] if feed.ends is None else feed.ends
+    passed = [or_zero((feed.order > end).cast("int")) for end in ends]
     numbered = feed.rows.withColumn("delivery", sum(passed, F.lit(0)))
     numbered.write.partitionBy("delivery").parquet(folder)
     return row_count
@@ -50,6 +55,28 @@ def _state_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
     return {**settings, "spark.sql.shuffle.partitions": str(partitions_for(spark, row_count))}
 
 
+class Deliveries:
+    """Feeds as `streams` that start empty. Each step of an iteration makes one delivery arrive."""
+
+    def __init__(self, feeds: Sequence[Feed], deliveries: int) -> None:
+        spark = feeds[0].rows.sparkSession
+        self._files, self._deliveries = Files(spark), deliveries
+        self._folders = [scratch_folder(spark, "deliveries") for _ in feeds]
+        self.streams, self.row_count = [], 0
+        for feed, folder in zip(feeds, self._folders, strict=True):
+            self.row_count += _cut_into_deliveries(feed, deliveries, f"{folder}/waiting")
+            self._files.make_folder(f"{folder}/inbox")
+            self.streams.append(read_inbox(spark, feed.table, f"{folder}/inbox"))
+
+    def __iter__(self) -> Iterator[int]:
+        for number in range(self._deliveries):
+            for folder in self._folders:
+                delivery = f"{folder}/waiting/delivery={number}"
+                if self._files.exists(delivery):
+                    self._files.move(delivery, f"{folder}/inbox/{number}")
+            yield number + 1
+
+
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int = 3) -> None:
     """Feed a job its input in several deliveries, one micro-batch each.
 
@@ -57,20 +84,9 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int =
     called anew for every delivery, so all but the first batch run on state restored from disk.
     """
     spark = feeds[0].rows.sparkSession
-    files = Files(spark)
     with scratch_scope(spark):
-        folders = [scratch_folder(spark, "deliveries") for _ in feeds]
-        streams, row_count = [], 0
-        for feed, folder in zip(feeds, folders, strict=True):
-            row_count += _cut_into_deliveries(feed, deliveries, f"{folder}/waiting")
-            files.make_folder(f"{folder}/inbox")
-            streams.append(read_inbox(spark, feed.table, f"{folder}/inbox"))
-
-        for number in range(deliveries):
-            for folder in folders:
-                delivery = f"{folder}/waiting/delivery={number}"
-                if files.exists(delivery):
-                    files.move(delivery, f"{folder}/inbox/{number}")
-            with _starting, configured(spark, _state_settings(spark, row_count)):
-                query = start(*streams)
+        arriving = Deliveries(feeds, deliveries)
+        for _ in arriving:
+            with _starting, configured(spark, _state_settings(spark, arriving.row_count)):
+                query = start(*arriving.streams)
             query.awaitTermination()

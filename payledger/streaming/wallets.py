@@ -8,20 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.times import interval, time_slot, timestamp
+from payledger.jobs.state import count_in
 from payledger.operators.joins import stack
-from payledger.operators.leaderboard import PAIR, combined_figures, payment_figures
 from payledger.operators.ordering import first_per
 from payledger.session import side_by_side
-from payledger.sources.schemas import FIGURE_COLUMNS, TIME, Table
+from payledger.sources.schemas import TIME, Table
 from payledger.sources.scratch import write_scratch
 from payledger.sources.store import Draft, Store
-from payledger.streaming.batches import first_sightings, start_job
-
-WALLET_FIGURES = Table(
-    "wallet_figures",
-    {"wallet_address": "string", **FIGURE_COLUMNS},
-    resolve=lambda versions: first_per(versions, "wallet_address", [F.desc("transaction_count")]),
-)
+from payledger.streaming.batches import start_job
 
 LAST_PAYMENTS = Table("last_payments", {"wallet_address": "string", "last_payment_at": TIME})
 
@@ -37,23 +31,9 @@ STREAM_TIME = "silence_alerts_time"
 def start_wallet_stats(
     ledger: DataFrame, store: Store, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Upsert the figures of the wallets that each batch changes into `WALLET_FIGURES`.
-
-    A stream cannot count distinct values. It can count first sightings of a wallet with a sender,
-    which is just as exact and spreads a busy wallet's senders over all partitions of the state.
-    """
-    payments = payment_figures(ledger)
-    new_senders = first_sightings(payments.select(*PAIR), PAIR)
-    figures = (
-        stack(payments.drop("from_address"), new_senders)
-        .groupBy("wallet_address")
-        .agg(*combined_figures(), F.count("from_address").alias("unique_sender_count"))
-    )
-
-    def upsert(draft: Draft, changed: DataFrame) -> None:
-        draft.append(WALLET_FIGURES, changed)
-
-    return start_job(figures, store, "wallet_stats", upsert, every)
+    """Upsert the figures of the wallets that each batch pays into `WALLET_STATS`, as a run does."""
+    payments = ledger.select("from_address", "to_address", "value_usdc", "block_time")
+    return start_job(payments, store, "wallet_stats", count_in, every)
 
 
 def _watch_silences(limit: timedelta, draft: Draft, payments: DataFrame) -> None:

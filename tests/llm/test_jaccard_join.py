@@ -53,8 +53,8 @@ def mutated_families(seed: int) -> list[tuple]:
     texts = [words((seed, size), size) for size in (2, 4, 6, 30, 50, 80, 120)]
     while len(texts) < 220:
         text, place = list(random.choice(texts)), random.random()
-        start = int(place * len(text))
-        text[start : start + random.randint(0, 3)] = words(random.randrange(6), random.randint(0, 3))
+        start, inserted = int(place * len(text)), words(random.randrange(6), random.randint(0, 3))
+        text[start : start + random.randint(0, 3)] = inserted
         texts.append(text)
     return list(zip(random.sample(range(900), len(texts)), map(" ".join, texts)))
 

@@ -51,7 +51,8 @@ def test_communities_are_found_when_every_document_is_linked(spark):
     random = Random(3)
     links = [(n, n // 20 * 20 + random.randrange(20)) for n in range(800) for _ in range(5)]
     links += [(random.randrange(800), random.randrange(800)) for _ in range(100)]
-    docs = spark.createDataFrame([(n, random.randint(5, 15)) for n in range(800)], ["doc_id", "size"])
+    sizes = [(n, random.randint(5, 15)) for n in range(800)]
+    docs = spark.createDataFrame(sizes, "doc_id int, size int")
     graph = spark.createDataFrame(links, ["a", "b"])
     rows = assign_shards(docs, graph, shards=4, slack=0.05, max_rounds=7).collect()
     loads, shard_of = loads_of(rows), {row.doc_id: row.shard for row in rows}

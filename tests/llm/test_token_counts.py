@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_ROWS, assert_passed_through, corpus, with_clash
 
 SPECIAL = "<|endoftext|>"
 FRAGMENTS = [*" \n\t'sremldvtS1!é漢\u00a0\x85\x1c", "  ", "'ll", "'re", SPECIAL, SPECIAL[:5]]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=14).map("".join)
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,7 @@ def slug(number: int) -> str:
 def test_hosts_paths_and_the_longest_rule(spark):
     long_path = "/en" + "/deep" * 20_000
     cases = [
-        ("HTTP://WWW.Example.COM/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        ("X://WWW.Example.COM/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         ("x://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", BLOCK),
         ("x://a.example.com/en/", "a.example.com", "/en/", "example.com/en/", BLOCK),
         (f"x://example.com{long_path}", "example.com", long_path, "example.com/en/", BLOCK),

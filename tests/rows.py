@@ -91,6 +91,17 @@ def payment(number: object, when: datetime, payer: str, wallet: str, amount="1",
     }
 
 
+def listing(name: str, **columns) -> dict:
+    """The leaderboard row of a named provider, whose wallet has the same name."""
+    return {
+        "provider_entry_namehash": hash_of(f"{name}.grid.hub"),
+        "provider_entry_name": f"{name}.grid.hub",
+        "provider_id": f"{name}.node",
+        "wallet_address": address(name),
+        **columns,
+    }
+
+
 def head(poll_id: int, height: int, when: datetime = START, **columns) -> dict:
     body = json.dumps({"result": hex(height)})
     return {"poll_id": poll_id, "fetched_at": when, "http_status": 200, "body": body, **columns}

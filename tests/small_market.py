@@ -4,6 +4,8 @@ Alpha has its own wallet, beta and gamma share one, and idle is never paid. Ann
 """
 
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from payledger.operators.transfers import tracked_transfers
 from payledger.sources.run_log import logged_run
 from payledger.sources.schemas import ENTRIES, NOTES, TRANSFERS
 from payledger.sources.store import Store
-from tests.rows import RUN_AT, TOKEN, address, entry, frame, hash_of, note, transfer, upper
+from tests.rows import RUN_AT, TOKEN, address, deliver, entry, frame, hash_of, note, transfer, upper
 
 # Would-be providers: their entry, the name of their wallet, and their id.
 CLAIMS = [
@@ -78,11 +80,11 @@ def tracked(spark: SparkSession, transfers=TRANSFER_ROWS) -> DataFrame:
 
 
 def run(store: Store, head: int, transfers=TRANSFER_ROWS, **registry_changes) -> SyncResult:
-    """Make and commit one run of the main job."""
-    raw = frame(store.spark, TRANSFERS, transfers)
+    """Deliver transfers to a log beside the store, and make and commit one run of the main job."""
+    log = deliver(Path(urlparse(store.root).path + "-inputs"), TRANSFERS, transfers)
     names = registry(store.spark, **registry_changes)
     with logged_run(store) as draft:
-        return sync_transfer_log(draft, raw, names, head, RUN_AT)
+        return sync_transfer_log(draft, log, names, head, RUN_AT)
 
 
 def standings(board: DataFrame) -> dict[str, tuple]:

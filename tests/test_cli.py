@@ -1,15 +1,20 @@
 """The command line, over the life of one small deployment."""
 
+from pathlib import Path
+from uuid import uuid4
+
 import pytest
 
 from payledger import cli
+from payledger.jobs.database_state import load_tables
 from payledger.jobs.state import read_cursor
 from payledger.plans.catalog import all_queries
 from payledger.plans.deployment import Deployment
-from payledger.sources.schemas import ENTRIES, HEAD_RESPONSES, NOTES, TRANSFERS
+from payledger.sources.schemas import ENTRIES, HEAD_RESPONSES, LEDGER, NOTES, TRANSFERS
 from payledger.sources.store import Store
+from payledger.sources.trial_database import trial_database
 from payledger.streaming.payments import LIVE_PAYMENTS
-from tests.rows import RUN_AT, head, values, write_tables
+from tests.rows import RUN_AT, address, at, deliver, head, transfer, upper, values, write_tables
 from tests.small_market import AT_HEAD_101, ENTRY_ROWS, NOTE_ROWS, TRANSFER_ROWS, standings
 
 
@@ -43,6 +48,7 @@ def test_jobs_and_queries_share_the_state(spark, command, data_dir, tmp_path):
 
     deployment = Deployment(spark, data_dir)
     assert read_cursor(deployment.store.snapshot()) == (91, RUN_AT)
+    assert "ledger" in command("compact --min-folders 2")
     assert "5.000000" in command("repair")
     command(f"query leaderboard_report --to {tmp_path}/report")
     assert standings(spark.read.parquet(f"{tmp_path}/report")) == AT_HEAD_101
@@ -58,12 +64,59 @@ def test_jobs_and_queries_share_the_state(spark, command, data_dir, tmp_path):
 def test_streams_read_the_deployment_folders(spark, command, data_dir, tmp_path):
     command("setup")
     command("daemon --once")
-    assert values(Deployment(spark, data_dir).ledger, "block_number") == [10, 20, 30]
+    assert values(Deployment(spark, data_dir).ledger, "block_number") == [10, 20, 30, 90]
     command(f"stream verified-payments --once --to {tmp_path}/live")
     published = Store(spark, f"{tmp_path}/live").snapshot().read(LIVE_PAYMENTS)
     assert values(published, "seq") == [1, 2, 3, 4, 12, 13]
 
 
+def test_the_daemon_goes_by_marks_and_a_repair_books_what_came_late(spark, command, data_dir):
+    command("setup")
+    assert "Payments added: 2." in command("daemon --complete-through 30")
+    deliver(Path(data_dir), TRANSFERS, [transfer(20, 15, "ann", "alpha")])
+    assert "added: 0. Too late to be booked: 1." in command("daemon --once")
+    assert "Payments added: 2." in command("daemon --complete-through 500")
+    command("repair-from-log --first-block 1")
+    assert values(Deployment(spark, data_dir).ledger, "block_number") == [10, 15, 20, 30, 90]
+
+
+def test_queries_follow_the_settings_and_take_their_own_parameters(spark, command, data_dir):
+    def query(line: str, *columns: str) -> list:
+        command(f"query {line} --to {data_dir}/{(name := uuid4().hex)}")
+        return values(spark.read.parquet(f"{data_dir}/{name}"), *columns)
+
+    def pay(seq: int, block: int) -> None:
+        row = transfer(seq, block, "ann", "elsewhere", 2_000_000, contract_address="0xOther")
+        deliver(Path(data_dir), TRANSFERS, [row])
+
+    pay(20, 97)
+    settings = "--token 0xother --namespace grid.node --safety-buffer 3"
+    command("setup")
+    assert query("run_summary", "to_block", "inserted_rows") == [(90, 4)]
+    assert query(f"run_summary {settings}", "to_block", "inserted_rows") == [(97, 1)]
+
+    command(f"sync {settings}")
+    pay(21, 40)
+    findings = query("ledger_reconciliation --first-block 1", "finding", "expected_block")
+    assert findings == [("missing", 40)]
+    stale = f"stale_providers --checked-at {at(hours=100).isoformat()} --hours"
+    assert [query(f"{stale} {hours}", "age_seconds") for hours in (2, 3)] == [[10_800], []]
+    assert query("stale_providers", "provider_id") == ["elsewhere.node"]
+    wallet = f"single_wallet_stats --wallets {upper(address('elsewhere'))}"
+    assert query(wallet, "total_usdc_received") == [2]
+
+
+def test_a_deployment_in_databases(spark, command, data_dir, tmp_path):
+    with trial_database(spark, "spark.payledger.noSuchUrl") as database:
+        load_tables(database, Deployment(spark, data_dir), [ENTRIES, NOTES])
+        state = f"--payments-url {database.url}"
+        assert "1 to 90" in command(f"sync-databases --registry-url {database.url} {state}")
+        assert "1.750001" in command(f"repair {state}")
+        assert "beta.grid.hub" in command(f"health {state} --to {tmp_path}/health")
+        command(f"migrate {state}")
+        assert database.read(LEDGER).count() == 0
+
+
 @pytest.mark.parametrize("name", cli.STREAMS)
 def test_every_stream_starts_on_an_empty_inbox(command, tmp_path, name):
     for table in cli.STREAMS[name][1]:

@@ -46,11 +46,17 @@ def test_a_member_counts_only_as_text_in_one_complete_object(evaluate):
         '{"a":"b"},0]',
         '{"a":"b"},{"a":"b"}',
         '[{"a":"b"}]',
+        '{"a":"b","z":[tru]}',
+        '{"a":"b","z":[NaN]}',
+        '{"a":"b","y":"\n"}',
     ]
     expected = {' {"a":"b"}\n': "b", '{"a":"\\u0031"}': "1", '{"a":"b","a":"c"}': "c"}
     expected |= dict.fromkeys(unusable)
-    found = evaluate(lambda x: parsing.text_member(parsing.json_document(x), "a"), expected)
-    assert found == expected
+
+    def member(text):
+        return parsing.text_member(parsing.json_document(text, "a variant, z array<string>"), "a")
+
+    assert evaluate(member, expected) == expected
 
 
 def test_amounts_keep_digits_that_a_double_would_lose(evaluate):

@@ -120,6 +120,29 @@ def test_a_trace_leaps_along_a_chain_of_fresh_addresses(spark, monkeypatch):
     assert passes.write.call_count < 12
 
 
+def test_a_trace_leaps_along_addresses_that_were_funded_before(spark, monkeypatch):
+    moves = [(1_000, 0, "hop 0"), (1, "bank", "exchange")]
+    for hop in range(200):
+        block, relay = 1_010 + 10 * hop, f"hop {hop + 1}"
+        moves += [(block, f"hop {hop}", relay), (block - 5, "exchange", relay)]
+        moves += [(5, "stranger", relay)] + [(9_000, 0, relay)] * (hop % 7 == 0)
+    passes = Mock(wraps=flows.Generations())
+    monkeypatch.setattr(flows, "Generations", lambda: passes)
+
+    transfers = tracked(spark, [transfer(seq, *move) for seq, move in enumerate(moves)])
+    trace = flows.payout_trace(transfers, address(0), passes_per_leap=2)
+    assert_same_rows(trace.collect(), earliest_arrivals(moves, address(0)))
+    assert passes.write.call_count < 8
+
+
+def test_leaping_in_every_pass_changes_no_trace(spark):
+    random = Random(1)
+    moves = [(random.randint(1, 40), *random.sample(range(70), 2)) for _ in range(400)]
+    transfers = tracked(spark, [transfer(seq, *move) for seq, move in enumerate(moves)])
+    trace = flows.payout_trace(transfers, address(0), passes_per_leap=1)
+    assert_same_rows(trace.collect(), earliest_arrivals(moves, address(0)))
+
+
 def test_funding_is_followed_through_a_relay_but_not_through_an_exchange(spark):
     moves = [("alpha", "relay"), ("relay", "ann"), ("ann", "alpha")]
     moves += [("alpha", "exchange"), ("exchange", "bob"), ("alpha", "bob"), ("bob", "alpha")]

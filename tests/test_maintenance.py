@@ -6,14 +6,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from payledger.audits.leaderboard import figure_drift
 from payledger.errors import BackupMismatch
 from payledger.jobs import backup, maintenance, monitoring
 from payledger.jobs.state import read_cursor
+from payledger.operators.reports import run_health
 from payledger.sources.inputs import Inputs
 from payledger.sources.schemas import LEADERBOARD, LEDGER, Table
 from tests.comparing import assert_same_rows
 from tests.odd_market import CURSOR, OddMarket
-from tests.rows import RUN_AT, write_tables
+from tests.rows import RUN_AT, at, deliver, payment, write_tables
 from tests.small_market import AT_HEAD_101, run, standings
 
 
@@ -31,7 +33,7 @@ def loaded(store, inputs):
 
 def only_folder(store, table) -> str:
     (folder,) = store.snapshot().folders[table.name]
-    return folder.path
+    return folder
 
 
 def test_setup_creates_what_is_missing_once(spark, store, tmp_path):
@@ -55,12 +57,26 @@ def test_setup_leaves_a_complete_store_alone(loaded, inputs):
 
 def test_a_copied_ledger_does_not_depend_on_the_input_files(store, inputs):
     with store.transaction() as draft:
-        maintenance.load_state(draft, inputs, copy=True)
+        maintenance.load_state(draft, inputs)
     ledger = store.snapshot().read(LEDGER)
     assert only_folder(store, LEDGER).startswith(store.root)
     assert_same_rows(ledger.collect(), inputs.ledger.collect())
 
 
+@pytest.mark.parametrize("copy", [True, False])
+def test_a_file_that_arrives_after_the_setup_changes_no_state(spark, store, tmp_path, copy):
+    deliver(tmp_path / "in puts", LEDGER, [payment(1, at(), "cy", "alpha")])
+    with store.transaction() as draft:
+        maintenance.load_state(draft, Inputs(spark, str(tmp_path / "in puts")), copy=copy)
+    run(store, head=100)
+    deliver(tmp_path / "in puts", LEDGER, [payment(2, at(), "di", "alpha")])
+    run(store, head=101)
+
+    assert [store.snapshot(version).read(LEDGER).count() for version in (1, 2, 3)] == [1, 5, 6]
+    state = store.snapshot()
+    assert figure_drift(state.read(LEADERBOARD), state.read(LEDGER)).count() == 0
+
+
 def test_repair_changes_nothing_in_the_ledger_but_case(loaded, inputs):
     expected = [
         row.asDict() | {name: row[name].lower() for name in ("from_address", "to_address")}
@@ -128,8 +144,8 @@ def test_a_damaged_copy_fails_verification(inputs, damage):
 
 
 def test_the_health_check_of_nothing_has_zeros_and_four_reports(inputs, tmp_path):
-    empty = [table.limit(0) for table in (inputs.run_log, inputs.ledger, inputs.leaderboard)]
-    summary = monitoring.health_check(*empty, RUN_AT, str(tmp_path))
+    runs, *empty = [table.limit(0) for table in (inputs.run_log, inputs.ledger, inputs.leaderboard)]
+    summary = monitoring.health_check(run_health(runs), *empty, RUN_AT, str(tmp_path))
     assert summary.collect() == [(0, 0, None, None, None, 0, 0, None, None, 0, None)]
     assert {child.name for child in tmp_path.iterdir()} == {
         "run_health",

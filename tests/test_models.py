@@ -15,7 +15,7 @@ from payledger.sources.inputs import Inputs
 from payledger.sources.schemas import LEDGER
 from tests.comparing import assert_same_rows
 from tests.odd_market import OddMarket
-from tests.rows import at, frame, payment, values
+from tests.rows import address, at, frame, payment, values
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,18 @@ def test_weeks_include_their_start_and_a_short_history_is_repeated(spark):
     assert values(result, "last_week_count", "actual_count", "forecast_count") == [(2, 3, 2.0)]
 
 
+def test_one_growing_wallet_is_fitted_and_its_oldest_week_counts(spark):
+    def forecast_after(weekly_counts: list[int]) -> float:
+        weeks = [week for week, count in enumerate(weekly_counts) for _ in range(count)]
+        ledger = [payment(n, at(weeks=week), "ann", "alpha") for n, week in enumerate(weeks)]
+        result = forecast.forecast_volume(frame(spark, LEDGER, ledger), at(weeks=10))
+        return result.first().forecast_count
+
+    rising = list(range(10, 101, 10))
+    assert forecast_after(rising) == pytest.approx(110)
+    assert forecast_after([25, *rising[1:]]) != pytest.approx(110)
+
+
 def test_churn_scores_are_calibrated_and_rank_well_without_seeing_the_future(spark, data_dir):
     cutoff = models.TWO_WEEKS_HELD_OUT
     result = models.sender_churn(spark, data_dir).toPandas()
@@ -120,17 +132,17 @@ def test_recommendations_beat_popularity_on_later_payments(spark, data_dir):
 
 def test_recommendations_are_the_best_of_all_wallets_under_the_model(spark, wide_cluster):
     ledger = OddMarket(5).tables()[LEDGER][24:]
-    paid = defaultdict(Counter)
-    for row in ledger:
-        paid[row["from_address"].lower()][row["to_address"].lower()] += 1
-    favourites = {s: sorted(own, key=lambda w: (-own[w], w))[:3] for s, own in paid.items()}
+    paid, switchers, previous = defaultdict(set), defaultdict(set), {}
+    for row in sorted(ledger, key=lambda row: (row["block_time"], row["tx_hash"])):
+        sender, wallet = row["from_address"].lower(), row["to_address"].lower()
+        paid[sender].add(wallet)
+        switchers[frozenset([wallet, previous.get(sender)])].add(sender)
+        previous[sender] = wallet
+    audience = Counter(wallet for own in paid.values() for wallet in own)
 
     def score(sender, wallet):
-        audiences = [[s for s in paid if shared in favourites[s]] for shared in favourites[sender]]
-        return max(
-            sum(wallet in paid[member] for member in audience) / (len(audience) + 5)
-            for audience in [*audiences, paid]
-        )
+        shares = (len(switchers[frozenset([w, wallet])]) / (audience[w] + 5) for w in paid[sender])
+        return max(audience[wallet] / (len(paid) + 5), *shares)
 
     expected = []
     for sender, own in paid.items():
@@ -140,6 +152,21 @@ def test_recommendations_are_the_best_of_all_wallets_under_the_model(spark, wide
     assert_same_rows(result.collect(), expected)
 
 
+def test_the_wallet_that_a_sender_pays_least_steers_its_recommendations(spark):
+    def best_for_ann(fourth_wallet: str) -> list[str]:
+        habits = {"ann": [*"aaabbbccc", fourth_wallet]}
+        habits |= {f"{niche}{n}": [niche, f"like {niche}"] for niche in "xy" for n in range(4)}
+        ledger = [
+            payment((sender, n), at(hours=n), sender, wallet)
+            for sender, wallets in habits.items()
+            for n, wallet in enumerate(wallets)
+        ]
+        best = recommendations.recommend_wallets(frame(spark, LEDGER, ledger), count=1)
+        return values(best.where(F.col("from_address") == address("ann")), "wallet_address")
+
+    assert [best_for_ann(niche) for niche in "xy"] == [[address("like x")], [address("like y")]]
+
+
 def test_planted_anomalies_lead_the_queue_with_their_reasons(spark):
     def usual(sender: int, day: int, hours: int = 0, wallet: str = "", factor: int = 1) -> dict:
         when = at(days=day, hours=3 * sender) + timedelta(hours=hours)

@@ -3,18 +3,24 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from payledger.errors import NoUsableHead
 from payledger.operators import responses
 from payledger.operators.blocks import chain_head
 from payledger.operators.head_history import HeadHistory
+from payledger.session import configured
 from payledger.sources.schemas import HEAD_RESPONSES, TRANSFER_RESPONSES
+from payledger.sources.scratch import materialize
 from payledger.streaming.confirmations import CHAIN_HEADS, HELD_TRANSFERS
 from tests.odd_market import BAD_HEAD_BODIES
 from tests.rows import answer, at, body_of, frame, head, transfer, values
 
 OUTCOMES = [
     (200, '{"status":"1","result":[{"hash":"a"},7,null]}', "ok", 3),
+    (200, '{"result":[{"input":"a","input":"b"}],"status":"0","status":"1"}', "ok", 1),
+    (200, '{"result":{"hash":["a"]},"status":"1"}', "ok", 0),
+    (200, '{"result":"[{}]","status":"1"}', "ok", 0),
     (299, '{"status":"1","result":"none"}', "ok", 0),
     (200, '{"status":"1","message":"rate limit"}', "ok", 0),
     (200, '{"status":"0","message":"No transactions found","result":[{}]}', "empty", 0),
@@ -28,11 +34,22 @@ OUTCOMES = [
 ]
 
 
-def test_each_kind_of_answer_has_its_outcome(spark):
+@pytest.mark.parametrize("duplicate_keys", ["false", "true"])
+def test_each_kind_of_answer_has_its_outcome_in_any_session(spark, duplicate_keys):
     answers = [answer(n, case[1], http_status=case[0]) for n, case in enumerate(OUTCOMES)]
     classified = responses.classify_responses(frame(spark, TRANSFER_RESPONSES, answers * 2))
     expected = [(n, *case[2:]) for n, case in enumerate(OUTCOMES)]
-    assert values(classified, "response_id", "outcome", "transfer_count") == expected
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": duplicate_keys}):
+        assert values(classified, "response_id", "outcome", "transfer_count") == expected
+
+
+def test_a_body_too_large_for_a_variant_has_all_its_transfers(spark):
+    element = '{"hash":"a","input":"' + "0" * 14_000 + '"},'
+    elements = F.repeat(F.lit(element), F.col("attempt") * 10_000)
+    body = F.concat(F.lit('{"status":"1","result":['), elements, F.lit('{"hash":"last"}]}'))
+    answers = materialize(frame(spark, TRANSFER_RESPONSES, [answer(1, None)]))
+    found = responses.response_elements(responses.parse_responses(answers.withColumn("body", body)))
+    assert dict(found.groupBy("tx_hash").count().collect()) == {"a": 10_000, "last": 1}
 
 
 def test_a_body_of_megabytes_is_read_to_its_end(spark):

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from payledger.analytics import overlap
 from payledger.jobs import landing
-from payledger.operators import joins
+from payledger.operators import blocks, joins
 from payledger.operators.blocks import BlockRange
 from payledger.operators.ordering import first_per
+from payledger.operators.payments import verified_payments
 from payledger.plans.catalog import all_queries
 from payledger.session import configured
 from payledger.sources.schemas import LEDGER, TRANSFERS
 from payledger.sources.scratch import materialize
 from tests import small_market
 from tests.comparing import assert_same_rows
-from tests.rows import START, TOKEN, frame, payment, values
+from tests.rows import START, TOKEN, address, at, frame, note, payment, values
 
 # Spark's limits for broadcasts and for skewed partitions, scaled down to a few thousand rows.
 SMALL_EXECUTORS = {
@@ -143,6 +144,33 @@ def test_copies_of_a_transfer_are_combined_before_the_first_shuffle(spark, data_
     assert "HashAggregate" in first_stage
 
 
+@pytest.mark.parametrize("broadcast_keys", [joins.FILTER_FROM_KEYS, 0])
+def test_wallets_and_cursors_filter_transfers_before_copies_are_combined(
+    spark, final_plan, monkeypatch, broadcast_keys
+):
+    for module in (joins, blocks):
+        monkeypatch.setattr(module, "FILTER_FROM_KEYS", broadcast_keys)
+    registry = small_market.registry(spark)
+    ledger = frame(spark, LEDGER, [payment(1, at(hours=20), "ann", "alpha")])
+    cursors = blocks.wallet_cursors(ledger, registry.wallets())
+    due = blocks.after_wallet_cursors(materialize(small_market.tracked(spark)), cursors)
+    payments = verified_payments(due, registry)
+
+    plan = final_plan(payments)
+    first_stage = plan[: plan.index("FileScan parquet [seq")].rpartition("Exchange hash")[2]
+    filters = r"Join \[to_address.*from_block" if broadcast_keys else r"Join \[filter_block"
+    assert re.search(f"HashAggregate.*BroadcastHash{filters}", first_stage, re.DOTALL)
+    assert values(payments, "seq") == [4, 12, 13]
+
+
+def test_the_combinations_of_one_entry_are_made_by_many_tasks(spark):
+    notes = [note("alpha.grid.hub", "~wallet", address(n)) for n in range(300)]
+    notes += [note("alpha.grid.hub", "~provider-id", f"{n}.node") for n in range(300)]
+    providers = small_market.registry(spark, notes).providers
+    rows_per_task = values(providers.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 90_000 and max(rows_per_task) < 30_000
+
+
 def test_a_run_on_landed_transfers_pushes_its_blocks_to_the_files(spark, store, final_plan):
     with store.transaction() as draft:
         landing.land_transfers(draft, frame(spark, TRANSFERS, small_market.TRANSFER_ROWS), TOKEN)

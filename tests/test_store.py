@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payledger.errors import ConcurrentCommit, NoSharedFolder
+from payledger.jobs.maintenance import compact
 from payledger.operators.reports import run_health
 from payledger.sources import scratch
 from payledger.sources.run_log import logged_run, read_run_log
@@ -62,20 +63,26 @@ def test_of_two_overlapping_runs_only_the_first_commits(store):
     assert store.snapshot().properties == {"winner": "fast"}
 
 
-def test_small_folders_are_merged_and_large_ones_left_alone(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("payledger.sources.store.MAX_FOLDERS_PER_TABLE", 4)
+def test_only_compaction_rewrites_folders_and_it_keeps_the_rows(spark, store, tmp_path):
     with store.transaction() as draft:
         draft.adopt(TALLIES, deliver(tmp_path, TALLIES, [{"id": 0, "n": 100}]))
         draft.append(TALLIES, spark.range(50).withColumn("n", F.lit(10)))
-    old_folders = store.snapshot().folders["tallies"]
-    for _ in range(6):
-        with store.transaction() as draft:
+        draft.append(IDS, spark.range(3))
+        for _ in range(6):
             draft.append(TALLIES, spark.range(2).withColumn("n", F.lit(1)))
+    with store.transaction() as draft:
+        assert compact(draft, [IDS, TALLIES], min_folders=4) == ["tallies"]
+
+    for version, folders in [(1, 8), (2, 1)]:
+        state = store.snapshot(version)
+        assert len(state.folders["tallies"]) == folders
+        assert values(state.read(TALLIES), "n") == [10] * 48 + [16, 116]
+
 
-    state = store.snapshot()
-    assert len(state.folders["tallies"]) <= 4
-    assert state.folders["tallies"][:2] == old_folders
-    assert values(state.read(TALLIES), "n") == [10] * 48 + [16, 116]
+def test_measures_that_are_never_reported_are_taken_from_the_files(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MEASURE_WAIT_SECONDS", 0)
+    written = scratch.write_scratch(spark.range(5), greatest=F.max("id"))
+    assert (written.count, written.measures) == (5, {"greatest": 4})
 
 
 def test_the_run_log_tells_good_failed_and_killed_runs_apart(store):

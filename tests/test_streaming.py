@@ -1,7 +1,10 @@
 """Streams under disorder, repeats, failures and restarts."""
 
+import os
+import time
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from threading import Thread
 
 import pytest
@@ -10,14 +13,20 @@ from pyspark.sql import functions as F
 
 from payledger import Settings
 from payledger.errors import NoUsableHead
-from payledger.jobs.state import read_cursor
+from payledger.jobs.state import WALLET_STATS, read_cursor
 from payledger.operators.reports import run_health
 from payledger.plans import streams
 from payledger.plans.catalog import expected_sql
 from payledger.sources.run_log import read_run_log
-from payledger.sources.schemas import HEAD_RESPONSES, LEADERBOARD, LEDGER, TRANSFERS
+from payledger.sources.schemas import (
+    HEAD_RESPONSES,
+    LEADERBOARD,
+    LEDGER,
+    REJECTED_TRANSFERS,
+    TRANSFERS,
+)
 from payledger.streaming import batches, confirmations, sessions, wallets
-from payledger.streaming.daemon import PENDING_TRANSFERS, Daemon
+from payledger.streaming.daemon import DELIVERIES, LATE_PAYMENTS, MARK, PENDING_TRANSFERS, Daemon
 from payledger.streaming.replay import Feed, replay
 from tests.comparing import assert_matches_sql
 from tests.odd_market import OddMarket
@@ -88,6 +97,16 @@ def test_a_batch_that_is_offered_again_is_stored_once(store, inbox):
     assert values(store.snapshot().read(LEDGER), "block_number") == [1, 2]
 
 
+def test_a_delivery_dated_30_days_back_is_read(spark, store, tmp_path):
+    for number, age in enumerate([timedelta(0), timedelta(days=30)]):
+        folder = deliver(tmp_path / f"inbox/{number}", LEDGER, [payment(number, at(), "ann", "a")])
+        modified = time.time() - age.total_seconds()
+        os.utime(*Path(folder).iterdir(), (modified, modified))
+        ledger = batches.read_inbox(spark, LEDGER, str(tmp_path / "inbox"))
+        wallets.start_wallet_stats(ledger, store).awaitTermination()
+    assert values(store.snapshot().read(WALLET_STATS), "transaction_count") == [2]
+
+
 def test_an_alert_opens_before_the_next_payment_and_closes_with_it(store, inbox):
     def alerts_after(wallet, **offset):
         ledger = inbox(LEDGER, [payment(offset, at(**offset), "ann", wallet)])
@@ -141,12 +160,41 @@ def test_the_daemon_makes_up_a_failed_run_and_rereads_the_registry(spark, store,
     assert read_cursor(store.snapshot()).block == 80
     assert values(store.snapshot().read(PENDING_TRANSFERS), "block_number") == [90, 91]
 
-    daemon.run(feed_is_complete=True)
+    daemon.run(unmarked_through=101)
     assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
     health = run_health(read_run_log(store.snapshot()))
     assert values(health, "successful_runs", "failed_runs") == [(2, 1)]
 
 
+def test_a_row_from_the_far_future_moves_no_cursor_and_late_payments_are_kept(spark, store, inbox):
+    daemon = Daemon(store, Settings(), partial(registry, spark), lambda: 100_000)
+
+    def cursor_after(*rows) -> int:
+        daemon.start(inbox(TRANSFERS, rows)).awaitTermination()
+        return read_cursor(store.snapshot()).block
+
+    first = transfer(1, 500, "ann", "alpha")
+    assert cursor_after(first, transfer(2, 1, "ann", "alpha", block_number="999999999")) == 489
+    assert cursor_after(transfer(3, 700, "ann", "alpha"), transfer(4, 800, "bob", "alpha")) == 789
+    assert cursor_after(first, transfer(5, 600, "bob", "alpha"), transfer(6, 9, "bob", "ann")) == 789
+    assert values(store.snapshot().read(LEDGER), "block_number") == [500, 700]
+    assert values(store.snapshot().read(LATE_PAYMENTS), "seq") == [5]
+
+
+def test_a_mark_alone_moves_the_cursor_and_unordered_rows_do_not(spark, store, inbox):
+    daemon = Daemon(store, Settings(), partial(registry, spark), lambda: 101, marked=True)
+
+    def cursor_after(*rows) -> int:
+        daemon.start(inbox(DELIVERIES, rows)).awaitTermination()
+        return read_cursor(store.snapshot()).block
+
+    assert cursor_after(*TRANSFER_ROWS[4:]) == 0
+    assert cursor_after(*TRANSFER_ROWS[:4], {MARK: 50}) == 40
+    assert cursor_after({MARK: 500}) == 91
+    assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
+    assert values(store.snapshot().read(REJECTED_TRANSFERS), "seq") == [11]
+
+
 def test_the_daemon_keeps_running_while_no_files_arrive(spark, store, inbox):
     polls = []
 

@@ -1,6 +1,8 @@
 """The main job on a market that is worked out by hand."""
 
+import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -8,13 +10,26 @@ from hypothesis import strategies as st
 
 from payledger.errors import NamespaceNotFound
 from payledger.jobs import landing, sync
-from payledger.jobs.state import read_cursor
+from payledger.jobs.state import WALLET_STATS, read_cursor
 from payledger.sources import schemas
+from payledger.sources.files import literal_path
 from payledger.sources.run_log import logged_run
 from payledger.sources.schemas import LEADERBOARD, LEDGER, TRANSFER_RESPONSES, TRANSFERS
 from payledger.sources.scratch import write_table
 from payledger.sources.store import Store
-from tests.rows import RUN_AT, TOKEN, address, answer, at, body_of, frame, note, transfer, values
+from tests.rows import (
+    RUN_AT,
+    TOKEN,
+    address,
+    answer,
+    at,
+    body_of,
+    deliver,
+    frame,
+    note,
+    transfer,
+    values,
+)
 from tests.small_market import (
     AT_HEAD_100,
     AT_HEAD_101,
@@ -61,7 +76,7 @@ def test_run_boundaries_row_order_and_repeats_change_nothing(
 
 
 def test_the_cursor_passes_a_hash_that_is_mined_again(store):
-    run(store, head=100)
+    run(store, head=101)
     mined_again = {**TRANSFER_ROWS[0], "seq": 50, "block_number": "150"}
     assert run(store, 200, [mined_again]).added_count == 0
     assert read_cursor(store.snapshot()).block == 190
@@ -97,11 +112,11 @@ def test_a_missing_namespace_changes_nothing(store):
 
 
 def test_a_listed_provider_keeps_its_first_wallet(store):
-    run(store, head=100)
+    run(store, head=101)
     moved = [note("alpha.grid.hub", "~wallet", address("new")), *NOTE_ROWS[1:]]
     result = run(store, 200, [transfer(20, 150, "ann", "new")], notes=moved)
     assert values(result.added, "provider_entry_name") == ["alpha.grid.hub"]
-    assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_100
+    assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
 
 
 def test_landing_twice_and_syncing_the_typed_table_gives_the_same(spark, store):
@@ -113,13 +128,62 @@ def test_landing_twice_and_syncing_the_typed_table_gives_the_same(spark, store):
     assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
 
 
-def test_a_failed_fetch_is_kept_and_its_payments_are_replayed(spark, store):
+def test_a_run_scans_each_new_file_once_and_opens_no_old_one(spark, store, tmp_path, monkeypatch):
+    scanned = []
+
+    def recording(rows, path, **measures):
+        is_listing = "modified" in rows.columns
+        scanned.extend(f for f in rows.inputFiles() if "transfers.parquet" in f and not is_listing)
+        return write_table(rows, path, **measures)
+
+    for module in ("scratch", "store"):
+        monkeypatch.setattr(f"payledger.sources.{module}.write_table", recording)
+    for rows, head in [(TRANSFER_ROWS[:-1], 40), (TRANSFER_ROWS[-1:], 101)]:
+        log = deliver(tmp_path / "odd [name] %20", TRANSFERS, rows)
+        with logged_run(store) as draft:
+            sync.sync_transfer_log(draft, literal_path(log), registry(spark), head, RUN_AT)
+        make_unreadable(log)
+    assert len(scanned) == len(set(scanned)) == 2
+    assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
+
+
+def make_unreadable(folder: str) -> None:
+    """Overwrite every file in a way that a listing does not show."""
+    for file in Path(folder).iterdir():
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_answers_are_parsed_once_and_their_unconfirmed_transfers_wait(spark, store, tmp_path):
+    body = body_of(row for row in TRANSFER_ROWS if row["contract_address"] == TOKEN)
+    deliveries = [
+        (40, [answer(1, body), answer(2, body, wallet=address("shared"))]),
+        (101, [answer(3, None, attempt=2)]),
+    ]
+    for head, answers in deliveries:
+        folder = deliver(tmp_path, TRANSFER_RESPONSES, answers)
+        with logged_run(store) as draft:
+            sync.sync_responses(draft, folder, registry(spark), head, RUN_AT)
+        make_unreadable(folder)
+    assert standings(store.snapshot().read(LEADERBOARD)) == AT_HEAD_101
+    assert store.snapshot().read(schemas.FAILED_RANGES).count() == 0
+
+
+def test_a_run_writes_figures_only_for_the_wallets_that_it_pays(spark, store):
+    for head in (100, 101):
+        run(store, head)
+    newest = WALLET_STATS.read(spark, store.snapshot().folders[WALLET_STATS.name][-1])
+    assert values(newest, "wallet_address", "transaction_count") == [(address("shared"), 1)]
+
+
+def test_a_failed_fetch_is_kept_and_its_payments_are_replayed(spark, store, tmp_path):
     answers = [
         answer(1, body_of(row for row in TRANSFER_ROWS if row["contract_address"] == TOKEN)),
         answer(2, None, wallet=address("shared"), http_status=503),
     ]
     with logged_run(store) as draft:
-        fetched = frame(spark, TRANSFER_RESPONSES, answers)
+        fetched = deliver(tmp_path, TRANSFER_RESPONSES, answers)
         assert sync.sync_responses(draft, fetched, registry(spark), 100, RUN_AT).added_count == 3
     failed = store.snapshot().read(schemas.FAILED_RANGES)
     assert values(failed, "wallet", "last_outcome") == [(address("shared"), "http_error")]
