@@ -77,6 +77,11 @@ def worked_out(spark: SparkSession, build: Callable[[], DataFrame], **measures:
         return write_table(build(), path, **measures)
 
 
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` rows from all over a table, to estimate what the best plan for it is."""
+    return rows.sample(min(1.0, size / max(1, rows.count())), seed=0)
+
+
 def sample_texts(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Distinct whole texts, drawn by hash from the entire corpus until either bound is reached.
 

@@ -94,12 +94,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and in tokens."""
-    return count_tokens(read_documents(spark, data_dir)).select(
-        "doc_id",
-        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-    )
+    n_bytes = F.octet_length(text_or_empty()).cast("bigint")
+    counted = count_tokens(read_documents(spark, data_dir).withColumn("n_bytes", n_bytes))
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,41 +4,40 @@ A text has as many tokens as its pre-tokens have pieces, and a corpus has far fe
 pre-tokens than running ones. So each distinct one is encoded once, and a text's count is the sum of
 its pre-token frequencies times their numbers of pieces. No text's token ids are ever built.
 
-The join of frequencies to pieces is split by frequency. The commonest pre-tokens, which would be
-its hot keys and nearly all its rows, are broadcast and joined where the text lies. The rest go
-through a shuffle, so the vocabulary may be of any size.
+The join of frequencies to pieces has hot keys, which make up nearly all its rows. These are found
+in a sample, broadcast, and joined where the text lies. Every other pre-token goes through a
+shuffle. So the vocabulary may be of any size, and the sample affects the cost but never a count.
 """
 
 import json
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payledger.llm.batches import as_lists, owners_of, run_sums, text_chunks
-from payledger.llm.frames import extend_from, fingerprint, text_or_empty, worked_out
+from payledger.llm.frames import extend_from, fingerprint, sample_rows, text_or_empty, worked_out
 from payledger.llm.pre_tokens import PreTokenizer
-from payledger.operators.joins import lookup, stack
+from payledger.operators.joins import lookup
 from payledger.sources.files import Files
 from payledger.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Together these bound the broadcast to about 11 MB.
-MAX_COMMON = 250_000
+HOT_KEY_SAMPLE = 20_000
+# Together these bound the broadcast to about 40 MB.
+MAX_COMMON = 1_000_000
 MAX_COMMON_BYTES = 32
-# A task adds up so many of its chunks' frequencies before it sends them on.
-_ROWS_TO_COMBINE = 1_000_000
 
-_FREQUENCIES = "key binary, n_tokens bigint, rare array<string>, frequencies array<bigint>"
+_FREQUENCIES = "key binary, n_common bigint, rare array<string>, frequencies array<bigint>"
 
 
 def default_tokenizer_path() -> str:
@@ -61,28 +60,8 @@ def _special_strings(definition: str) -> list[str]:
     return [token["content"] for token in added]
 
 
-def _tally(special: list[str], batches: Batches) -> Batches:
-    """How often each pre-token occurs in a task's texts."""
-
-    def combined(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
-        grouped = pa.concat_tables(tallies).group_by("pre_token", use_threads=False)
-        sums = grouped.aggregate([("frequency", "sum")])
-        return sums.rename_columns({"frequency_sum": "frequency"}).to_batches()
-
-    splitter, tallies = PreTokenizer(special), []
-    for chunk in text_chunks(batches):
-        found = splitter.split(chunk["text"])
-        frequencies = np.bincount(found.ids)
-        tallies.append(pa.table({"pre_token": found.vocabulary, "frequency": frequencies}))
-        if sum(map(len, tallies)) >= _ROWS_TO_COMBINE:
-            yield from combined(tallies)
-            tallies = []
-    if tallies:
-        yield from combined(tallies)
-
-
-def _vocabulary(texts: DataFrame, definition: str) -> DataFrame:
-    """Every distinct `pre_token` with its `frequency` in the corpus and its number of `pieces`."""
+def _with_pieces(distinct: DataFrame, definition: str) -> DataFrame:
+    """Each `pre_token` with the number of `pieces` into which the tokenizer cuts it."""
 
     @F.arrow_udf("bigint")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -93,36 +72,45 @@ def _vocabulary(texts: DataFrame, definition: str) -> DataFrame:
         for pre_tokens in batches:
             yield pa.array([len(encode(each)) for each in pre_tokens.to_pylist()], pa.int64())
 
+    return distinct.select("pre_token", count_pieces("pre_token").alias("pieces"))
+
+
+def _tally(special: list[str], batches: Batches) -> Batches:
+    """How often each pre-token occurs in each chunk of texts."""
+    splitter = PreTokenizer(special)
+    for chunk in text_chunks(batches):
+        found = splitter.split(chunk["text"])
+        yield pa.record_batch({"pre_token": found.vocabulary, "frequency": np.bincount(found.ids)})
+
+
+def _common_pieces(texts: DataFrame, definition: str) -> dict[str, int]:
+    """The pieces of at most `MAX_COMMON` short pre-tokens, the most frequent ones of a sample."""
     tally = partial(_tally, _special_strings(definition))
-    return (
-        texts.select("text")
+    sampled = materialize(
+        sample_rows(texts.select("text"), HOT_KEY_SAMPLE)
         .mapInArrow(tally, "pre_token string, frequency bigint")
+        .where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
         .groupBy("pre_token")
-        .agg(F.sum("frequency").alias("frequency"))
-        .withColumn("pieces", count_pieces("pre_token"))
+        .agg(F.floor(F.log2(F.sum("frequency"))).alias("level"))
     )
-
-
-def _commonest(vocabulary: DataFrame) -> pa.Table:
-    """At most `MAX_COMMON` short pre-tokens: those above the lowest frequency that allows it."""
-    short = vocabulary.where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
-    level = F.floor(4 * F.log2("frequency"))
     lowest, taken = None, 0
-    for next_level, size in sorted(short.groupBy(level).count().collect(), reverse=True):
+    for level, size in sorted(sampled.groupBy("level").count().collect(), reverse=True):
         taken += size
         if taken <= MAX_COMMON:
-            lowest = next_level
-    return short.where(level >= F.lit(lowest)).select("pre_token", "pieces").toArrow()
+            lowest = level
+    common = sampled.where(F.col("level") >= F.lit(lowest))
+    pre_tokens, pieces = _with_pieces(common, definition).toArrow().columns
+    return dict(zip(pre_tokens.to_numpy(), pieces.to_numpy().tolist()))
 
 
-def _join_common(special: list[str], broadcast: Broadcast, batches: Batches) -> Batches:
+def _join_common(special: list[str], common: Broadcast, batches: Batches) -> Batches:
     """Per text, the tokens of its common pre-tokens, and the frequencies of its rare ones."""
-    splitter, common = PreTokenizer(special), broadcast.value.combine_chunks()
+    splitter, pieces_of = PreTokenizer(special), common.value.get
     for chunk in text_chunks(batches):
         found = splitter.split(chunk["text"])
-        matches = pc.index_in(found.vocabulary, common["pre_token"])
-        pieces = common["pieces"].take(matches).fill_null(0).to_numpy()[found.ids]
-        is_rare, span = pieces == 0, max(1, len(found.vocabulary))
+        vocabulary = found.vocabulary.to_numpy(zero_copy_only=False)
+        pieces = np.fromiter(map(pieces_of, vocabulary, repeat(0)), np.int64)[found.ids]
+        is_rare, span = pieces == 0, max(1, len(vocabulary))
         pairs, frequencies = np.unique(
             owners_of(found.counts)[is_rare] * span + found.ids[is_rare], return_counts=True
         )
@@ -130,7 +118,7 @@ def _join_common(special: list[str], broadcast: Broadcast, batches: Batches) ->
         yield pa.record_batch(
             {
                 "key": chunk["key"],
-                "n_tokens": run_sums(pieces, found.counts),
+                "n_common": run_sums(pieces, found.counts),
                 "rare": as_lists(found.vocabulary.take(pairs % span), lengths),
                 "frequencies": as_lists(frequencies, lengths),
             }
@@ -139,27 +127,30 @@ def _join_common(special: list[str], broadcast: Broadcast, batches: Batches) ->
 
 def _counts_by_text(texts: DataFrame, definition: str) -> DataFrame:
     """`n_tokens` for every distinct `key`."""
-    spark = texts.sparkSession
-    vocabulary = worked_out(spark, lambda: _vocabulary(texts, definition)).rows
-    common = spark.sparkContext.broadcast(_commonest(vocabulary))
+    common = texts.sparkSession.sparkContext.broadcast(_common_pieces(texts, definition))
     join_common = partial(_join_common, _special_strings(definition), common)
-    per_text = materialize(texts.mapInArrow(join_common, _FREQUENCIES).dropDuplicates(["key"]))
+    row = F.monotonically_increasing_id()
+    per_row = materialize(texts.mapInArrow(join_common, _FREQUENCIES).withColumn("row", row))
     common.destroy()
 
-    rare = per_text.select(
-        "key", F.inline(F.arrays_zip("rare", "frequencies")).alias("pre_token", "occurrences")
+    rare = per_row.select(
+        "row", F.inline(F.arrays_zip("rare", "frequencies")).alias("pre_token", "frequency")
     )
-    rare_tokens = lookup(rare, vocabulary.select("pre_token", "pieces"), "pre_token").select(
-        "key", (F.col("occurrences") * F.col("pieces")).alias("n_tokens")
+    pieces = _with_pieces(rare.select("pre_token").distinct(), definition)
+    rare_tokens = (
+        lookup(rare, pieces, "pre_token")
+        .groupBy("row")
+        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("n_rare"))
     )
-    both = stack(per_text.select("key", "n_tokens"), rare_tokens)
-    return both.groupBy("key").agg(F.sum("n_tokens").alias("n_tokens"))
+    both = per_row.join(rare_tokens, "row", "left")
+    return both.selectExpr("key", "n_common + coalesce(n_rare, 0) AS n_tokens").distinct()
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add to every row the `n_tokens` that a byte-level BPE `tokenizers` file gives its text.
 
-    No begin or end token is added, and a special string inside a text is one token.
+    No begin or end token is added, and a special string inside a text is one token. The texts are
+    shuffled only if the caller goes on to use them.
 
     - A null or empty text has no tokens. A text of any length is counted whole.
     - Counts depend on the text alone, whatever the row's id and however often it is repeated.

@@ -47,11 +47,12 @@ def test_pre_tokens_are_those_of_the_library(tokenizer, texts):
     assert list(found.counts) == [len(expected(text)) for text in texts]
 
 
-@pytest.mark.parametrize("max_common", [0, 40, token_counts.MAX_COMMON])
+@pytest.mark.parametrize(("max_common", "sampled"), [(0, 100), (40, 100), (10**6, 5), (10**6, 100)])
 def test_odd_rows_count_alike_whatever_is_broadcast(
-    spark, wide_cluster, monkeypatch, tokenizer, max_common
+    spark, wide_cluster, monkeypatch, tokenizer, max_common, sampled
 ):
     monkeypatch.setattr(token_counts, "MAX_COMMON", max_common)
+    monkeypatch.setattr(token_counts, "HOT_KEY_SAMPLE", sampled)
     rows = [*ODD_ROWS, (1, f"It's  over {SPECIAL}{SPECIAL} isn't it?  \n"), (2, " " * 5_000)]
     result = count_tokens(with_clashing_columns(corpus(spark, rows), "n_tokens")).collect()
     assert_passed_through(result)
