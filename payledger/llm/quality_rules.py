@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm import text_measures as m
-from payledger.llm.frames import extend, text_or_empty
+from payledger.llm.frames import extend, sample_rows, text_or_empty
 from payledger.llm.text_measures import Measure, Text, each_text
 
 SAMPLE_SIZE = 2_000
@@ -41,6 +41,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("repeated_lines", lambda text: 2 * text[m.n_dup_lines] > text[m.n_lines]),
+    Rule("stuttering", lambda text: 2 * text[m.n_echoes] > text[m.n_words]),
     Rule("many_symbols", lambda text: 5 * text[m.n_symbols] > text[m.n_words]),
     Rule("short_words", lambda text: text[m.word_chars] < 2 * text[m.n_words]),
     Rule("long_words", lambda text: text[m.word_chars] > 15 * text[m.n_words]),
@@ -79,10 +80,10 @@ def plan_cascade(
     Each place goes to the rule that does best on what the earlier ones let through, so of two that
     reject the same texts the dearer one moves to the back. Ties go to the cheaper rule.
     """
-    sample = docs.select("text").sample(min(1.0, sample_size / max(1, docs.count())), seed=0)
     numbers = range(len(rules))
     outcomes = (
-        sample.select(_trials(rules).alias("trials"))
+        sample_rows(docs.select("text"), sample_size)
+        .select(_trials(rules).alias("trials"))
         .groupBy("trials.rejects")
         .agg(
             F.count("*").alias("texts"),

@@ -1,8 +1,10 @@
 """Counts over one text, each worked out only when a rule first asks for it."""
 
+import operator
 import string
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 
@@ -107,15 +109,24 @@ def n_insults(text: Text) -> int:
     return sum(map(INSULTS.__contains__, words))
 
 
+def n_echoes(text: Text) -> int:
+    """Words that equal the word before them."""
+    return sum(map(operator.eq, text.words, text.words[1:]))
+
+
 def n_repeat_words(text: Text) -> int:
     """Words inside any run of eight that the text has twice or more, the first time included."""
-    windows = list(zip(*(text.words[offset:] for offset in range(REPEAT_WINDOW))))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+
+    def windows() -> Iterator[tuple[bytes, ...]]:
+        return zip(*(islice(text.words, offset, None) for offset in range(REPEAT_WINDOW)))
+
+    # Most texts repeat nothing, and their hashes show that without a window being kept.
+    if len(set(map(hash, windows()))) > len(text.words) - REPEAT_WINDOW:
         return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    gaps = (min(later - earlier, REPEAT_WINDOW) for earlier, later in zip(starts, starts[1:]))
-    return sum(gaps) + REPEAT_WINDOW
+    counts = Counter(windows())
+    starts = [start for start, window in enumerate(windows()) if counts[window] > 1]
+    ends = [*starts[1:], len(text.words)]
+    return sum(min(end - start, REPEAT_WINDOW) for start, end in zip(starts, ends))
 
 
 def n_distinct_words(text: Text) -> int:

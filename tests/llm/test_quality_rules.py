@@ -28,6 +28,7 @@ LIMITS = {
         f"{PASSAGE} {numbered_words('other', 1, 69)} {PASSAGE}",
     ),
     "repeated_lines": ("a\nb\na\n\n\nb", "a\nb\na\nb\na"),
+    "stuttering": ("a a b b", "a a a b b"),
     "many_symbols": ("a b c d |", "a b c |"),
     "short_words": ("ab cd", "ab c"),
     "long_words": ("é" * 15, "é" * 16),
