@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together (after Ugander and Backstrom, 2013).
 
-Linked documents start in random shards. In each round, every one of them wishes for the shard that
+Linked documents start in random shards. In each sweep, every one of them wishes for the shard that
 holds most of its neighbours, and wishes are granted as far as capacities allow. Documents without
 links then level the shards out.
 """
@@ -75,7 +75,7 @@ def _wishes(tallies: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     """The nodes that would gain by moving, each in a `lot` that rises with its gain per byte.
 
     Two neighbours that moved towards each other would stay apart, so one of them waits. That is the
-    better connected one in even rounds, and the other in odd ones, in case its shard is full.
+    better connected one in even sweeps, and the other in odd ones, in case its shard is full.
     """
     rank = F.struct("degree", F.xxhash64("node"), "node")
     wishes = tallies.where("gain > 0").withColumn("rank", rank)
@@ -108,12 +108,12 @@ def _quotas(lots: Sequence[Row], loads: Sequence[int], capacity: float) -> list[
 
 
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int
+    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_sweeps: int
 ) -> DataFrame:
-    """The `shard` of every `node` after the rounds, which end once two have cut no fewer edges."""
+    """The `shard` of every `node` after the sweeps, which end once two have cut no fewer edges."""
     generations, cuts = Generations(), []
     priority = F.col("lot") * shards + F.col("shard")
-    for seed in range(max_rounds):
+    for seed in range(max_sweeps):
         tallies = generations.write(
             _tallies(nodes, edges, seed), cut=F.sum("cut"), wishes=F.count_if(F.col("gain") > 0)
         )
@@ -132,7 +132,7 @@ def _propagate(
 
 
 def _assign(
-    items: DataFrame, links: DataFrame, shards: int, slack: float, max_rounds: int
+    items: DataFrame, links: DataFrame, shards: int, slack: float, max_sweeps: int
 ) -> DataFrame:
     """Items with a `node`, a `size` and a `ticket`, each with its `shard` and `place` in it."""
     stored = write_scratch(items, total=F.sum("size"))
@@ -145,7 +145,7 @@ def _assign(
     linked = lookup(stored.rows, ends, "node", "semi").groupBy("node").agg(F.sum("size"))
     seeded = linked.toDF("node", "size").withColumn("ticket", F.xxhash64("node"))
     nodes = _pour(materialize(seeded), [0] * shards).drop("ticket")
-    nodes = _propagate(nodes, edges, shards, total / shards * (1 + slack), max_rounds)
+    nodes = _propagate(nodes, edges, shards, total / shards * (1 + slack), max_sweeps)
 
     rows = materialize(lookup(stored.rows, nodes.select("node", "shard"), "node", "left"))
     placed, free = rows.where("shard IS NOT NULL"), rows.where("shard IS NULL").drop("shard")
@@ -161,7 +161,7 @@ def assign_shards(
     links: DataFrame,
     shards: int = SHARDS,
     slack: float = 0.01,
-    max_rounds: int = 12,
+    max_sweeps: int = 12,
 ) -> DataFrame:
     """Add a `shard`, and a `slot` in it that is gapless from 0, to rows with `doc_id` and `size`.
 
@@ -184,7 +184,7 @@ def assign_shards(
     position = F.struct("shard", (F.col("place") - 1).alias("slot")).alias("position")
     assigned = worked_out(
         docs.sparkSession,
-        lambda: _assign(items, links, shards, slack, max_rounds).select(*own, position),
+        lambda: _assign(items, links, shards, slack, max_sweeps).select(*own, position),
     ).rows.toDF(*docs.columns, name)
     return assigned.withColumns({part: F.col(name)[part] for part in ("shard", "slot")}).drop(name)
 

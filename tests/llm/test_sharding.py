@@ -54,7 +54,7 @@ def test_communities_are_found_when_every_document_is_linked(spark):
     sizes = [(n, random.randint(5, 15)) for n in range(800)]
     docs = spark.createDataFrame(sizes, "doc_id int, size int")
     graph = spark.createDataFrame(links, ["a", "b"])
-    rows = assign_shards(docs, graph, shards=4, slack=0.05, max_rounds=7).collect()
+    rows = assign_shards(docs, graph, shards=4, slack=0.05, max_sweeps=7).collect()
     loads, shard_of = loads_of(rows), {row.doc_id: row.shard for row in rows}
     assert max(loads) <= 1.05 * sum(loads) / 4
     # A random assignment cuts three links in four.
