@@ -88,6 +88,7 @@ def _scan(docs: DataFrame, windows: DataFrame, anchor_words: int) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .withColumn("anchor", _anchor(F.col("start"), anchor_words))
         .join(F.broadcast(anchors), "anchor")
+        .where(F.col("start") + F.col("length") <= F.size("words"))
         .withColumn("window_hash", F.xxhash64(window))
         .join(F.broadcast(known), "window_hash")
         .where(F.array_join(window, " ") == F.col("wording"))

@@ -67,6 +67,12 @@ def test_one_word_in_twenty_contaminates(spark):
     assert_passed_through(kept)
 
 
+def test_a_short_item_that_ends_a_text_is_not_taken_for_a_longer_one(spark):
+    items = benchmark(spark, [(1, numbered_words("q", 1, 5)), (2, numbered_words("q", 1, 13))])
+    docs = corpus(spark, [(1, "First " + numbered_words("q", 1, 5))])
+    assert measure_contamination(docs, items).select(FIGURES).collect() == [(1, 6, 5, [1], True)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.MAX_BROADCAST_BYTES, 10_000])
 def test_odd_rows_match_brute_force(spark, wide_cluster, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
