@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. Each treats nu
 texts, ties and repeated rows as the operator that it calls does, and an empty table stays empty.
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from payledger.llm.packing import pack_sequences
 from payledger.llm.quality_rules import drop_low_quality
 from payledger.llm.tables import read_benchmark, read_documents
 from payledger.llm.token_counts import count_tokens
-from payledger.sources.scratch import Generations
+from payledger.session import build_session
+from payledger.sources.files import Files
+from payledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over `documents`, each from the Parquet table that the one before it wrote."""
-    docs, tables = read_documents(spark, sf_dir), Generations()
-    for _, stage in STAGES:
-        docs = tables.write(stage(spark, docs, sf_dir)).rows
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Write each stage's result to `folder/NAME.parquet`, and return the last one.
+
+    A table gets its name only once it is whole, and a stage whose table is there is not run. So a
+    run that was stopped goes on after its last finished stage when it is started again.
+    """
+    docs, files = read_documents(spark, sf_dir), Files(spark)
+    for name, stage in STAGES:
+        table = f"{folder}/{name}.parquet"
+        if not files.exists(table):
+            unfinished = f"{folder}/unfinished-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(unfinished)
+            files.move(unfinished, table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all stages over `documents`, with their tables in the session's scratch folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--to", required=True, help="folder for the tables of the stages")
+    options = parser.parse_args()
+    run_into(build_session(), options.data, options.to)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, run, run_into
 from payledger.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, corpus, prose, with_clashing_columns
 
@@ -50,6 +51,19 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert {r.doc_id for r in outputs["packing"]} == {r.doc_id for r in outputs["decontamination"]}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [(1, "a")]).write.parquet(f"{folder}/documents.parquet")
+    endings = iter([F.lit("b"), F.raise_error("stopped"), F.lit("c")])
+
+    def append(spark, docs, sf_dir):
+        return docs.withColumn("text", F.concat("text", next(endings)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", append), ("second", append)])
+    with pytest.raises(Exception, match="stopped"):
+        run_into(spark, folder, f"{folder}/stages")
+    assert [row.text for row in run_into(spark, folder, f"{folder}/stages").collect()] == ["abc"]
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).count() == 0
