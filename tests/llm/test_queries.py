@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from payledger.llm import __main__ as command_line
 from payledger.llm import frames, queries
 from payledger.sources import scratch
 from tests.llm.corpus import assert_matches_statement
@@ -24,6 +25,13 @@ def test_query_matches_its_sql(spark, data_root, name):
     assert_matches_statement(STATED_IN_SQL[name](spark, str(folder)), name, folder)
 
 
+def test_the_command_line_writes_a_result(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    name, folder, path = "common_line_removal", data_root / "sf0.001", str(tmp_path / "result")
+    command_line.main([name, "--data", str(folder), "--to", path])
+    assert_matches_statement(spark.read.parquet(path), name, folder)
+
+
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "common_line_removal"])
 def test_rerun_stages_change_nothing(spark, wide_cluster, data_root, name):
     folder = data_root / "sf0.001"
