@@ -176,7 +176,8 @@ def test_a_row_from_the_far_future_moves_no_cursor_and_late_payments_are_kept(sp
     first = transfer(1, 500, "ann", "alpha")
     assert cursor_after(first, transfer(2, 1, "ann", "alpha", block_number="999999999")) == 489
     assert cursor_after(transfer(3, 700, "ann", "alpha"), transfer(4, 800, "bob", "alpha")) == 789
-    assert cursor_after(first, transfer(5, 600, "bob", "alpha"), transfer(6, 9, "bob", "ann")) == 789
+    behind_the_cursor = [first, transfer(5, 600, "bob", "alpha"), transfer(6, 9, "bob", "ann")]
+    assert cursor_after(*behind_the_cursor) == 789
     assert values(store.snapshot().read(LEDGER), "block_number") == [500, 700]
     assert values(store.snapshot().read(LATE_PAYMENTS), "seq") == [5]
 
