@@ -206,8 +206,10 @@ def drop_near_duplicates(
     """
 
     def surplus() -> DataFrame:
-        rows = _grouped_rows(docs, width, threshold).where(F.isnotnull("leader"))
-        repeats = rows.groupBy("key", (F.col("key") == F.col("leader.key")).alias("leads")).count()
+        rows = _grouped_rows(docs, width, threshold).where(F.col("size") > 0)
+        # A document that resembles no other has no leader, but its row may still be repeated.
+        leads = F.col("key") == F.coalesce("leader.key", "key")
+        repeats = rows.groupBy("key", leads.alias("leads")).count()
         return repeats.where(~F.col("leads") | (F.col("count") > 1))
 
     found = worked_out(docs.sparkSession, surplus, repeated_leaders=F.count_if("leads"))
