@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payledger.operators.joins import lookup
+from payledger.operators.bloom import BloomFilter, blocks_for
+from payledger.operators.joins import FILTER_FROM_KEYS, MAX_FILTER_BLOCKS, lookup
 from payledger.session import configured
 from payledger.sources.scratch import Written, scratch_folder, scratch_scope, write_table
 
@@ -65,8 +66,19 @@ def extend_from(rows: DataFrame, key: Column, table: DataFrame, outputs: Outputs
 
 
 def without(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """The rows whose key is not a `key` of the table."""
-    kept = lookup(keyed(rows, key), table.select("key"), "key", "anti")
+    """The rows whose key is not a `key` of a written table, with as few as possible shuffled.
+
+    The keys are broadcast if they are few. Otherwise a Bloom filter of bounded size is, and only
+    the rows that it suspects are shuffled to be looked up.
+    """
+    marked, unwanted = keyed(rows, key), table.select("key")
+    if (count := unwanted.count()) <= FILTER_FROM_KEYS:
+        kept = marked.join(F.broadcast(unwanted), "key", "anti")
+    else:
+        bloom = BloomFilter(["key"], min(blocks_for(count), MAX_FILTER_BLOCKS))
+        screened = bloom.screen(marked, F.broadcast(bloom.build(unwanted)), "suspect")
+        cleared = lookup(screened.where("suspect"), unwanted, "key", "anti")
+        kept = screened.where("NOT suspect").unionByName(cleared).drop("suspect")
     return kept.drop("key").toDF(*rows.columns)
 
 
