@@ -11,7 +11,7 @@ from payledger.operators.joins import expand_range, lookup, thinned
 from payledger.operators.ordering import first_per
 from payledger.session import shuffle_width
 from payledger.settings import Settings
-from payledger.sources.scratch import Written, write_scratch
+from payledger.sources.scratch import HEX_CODEC, Written, materialize, write_scratch
 
 ROOT_HASH = "0x" + "0" * 64
 WALLET_NOTE = "~wallet"
@@ -74,7 +74,7 @@ def _fits_ledger() -> Column:
 class Registry:
     """The views of the registry that one run works with.
 
-    Make a new one for each run: it keeps a scratch table, which ends with the run that wrote it.
+    Make a new one for each run: it keeps scratch tables, which end with the run that wrote them.
     """
 
     entries: DataFrame
@@ -133,7 +133,7 @@ class Registry:
             .groupBy(ENTRY)
             .agg(F.min("provider_id").alias("provider_id"))
         )
-        return write_scratch(lookup(self._member_wallets, least_ids, ENTRY))
+        return write_scratch(lookup(self._member_wallets, least_ids, ENTRY), HEX_CODEC)
 
     @property
     def provider_wallets(self) -> DataFrame:
@@ -154,15 +154,16 @@ class Registry:
         """One row per provider, with its least wallet and least id."""
         return first_per(self.provider_wallets, ENTRY, ["wallet_address"])
 
-    @property
+    @cached_property
     def payees(self) -> DataFrame:
         """One row per wallet, with the provider that its payments are booked to."""
-        return first_per(self.provider_wallets, "wallet_address", [ENTRY]).select(
+        directory = first_per(self.provider_wallets, "wallet_address", [ENTRY]).select(
             F.col("wallet_address").alias("to_address"),
             F.col("provider_id").alias("to_provider_id"),
             "provider_entry_name",
             ENTRY,
         )
+        return materialize(directory, HEX_CODEC)
 
     def wallets(self, name: str = "wallet_address") -> DataFrame:
         """The distinct provider wallets, in a column called `name`."""
@@ -178,3 +179,13 @@ class Registry:
         """The accounts that may pay providers, by `from_address`."""
         directory = sender_directory(self.entries, self.settings.sender_prefix)
         return directory.withColumnRenamed("address", "from_address")
+
+    @cached_property
+    def written_senders(self) -> Written:
+        """The `senders`, worked out once for all the payments that a run verifies."""
+        return write_scratch(self.senders, HEX_CODEC)
+
+    def sent_by_senders(self, transfers: DataFrame) -> DataFrame:
+        """The transfers out of senders' accounts, and perhaps a few others, without a shuffle."""
+        senders = self.written_senders
+        return thinned(transfers, senders.rows.select("from_address"), senders.count)

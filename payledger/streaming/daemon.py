@@ -60,9 +60,10 @@ def _raise_mark(draft: Draft, block: int | None) -> None:
 
 
 def _keep_late_payments(draft: Draft, behind_cursor: DataFrame, registry: Registry) -> int:
-    payments = verified_payments(behind_cursor, registry)
-    unbooked = absent_from(payments, draft.read(LEDGER), "tx_hash")
-    return append_missing(draft, LATE_PAYMENTS, unbooked, "seq").count
+    """Most of what a feed repeats is booked already, so that goes before names are attached."""
+    likely = registry.bound_for_providers(registry.sent_by_senders(behind_cursor)).distinct()
+    unbooked = absent_from(likely, draft.read(LEDGER), "tx_hash", drawn_from=behind_cursor)
+    return append_missing(draft, LATE_PAYMENTS, verified_payments(unbooked, registry), "seq").count
 
 
 @dataclass

@@ -12,7 +12,7 @@ from payledger.functions.numbers import or_zero
 from payledger.session import ON_DISK_STATE, configured, partitions_for
 from payledger.sources.files import Files
 from payledger.sources.schemas import Table
-from payledger.sources.scratch import scratch_folder, scratch_scope
+from payledger.sources.scratch import HEX_CODEC, scratch_folder, scratch_scope
 from payledger.streaming.batches import read_inbox
 
 CUT_ACCURACY = 100
@@ -45,7 +45,7 @@ def _cut_into_deliveries(feed: Feed, deliveries: int, folder: str) -> int:
     ends = (bounds or [])[:-1] if feed.ends is None else feed.ends
     passed = [or_zero((feed.order > end).cast("int")) for end in ends]
     numbered = feed.rows.withColumn("delivery", sum(passed, F.lit(0)))
-    numbered.write.partitionBy("delivery").parquet(folder)
+    numbered.write.partitionBy("delivery").parquet(folder, compression=HEX_CODEC)
     return row_count
 
 
