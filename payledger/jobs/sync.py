@@ -63,10 +63,15 @@ class SyncResult:
     added_count: int
 
 
-def book_payments(draft: Draft, payments: DataFrame, run_at: datetime) -> tuple[Written, DataFrame]:
-    """Append one ledger row per new hash. Returns these rows and every wallet's new figures."""
+def book_payments(
+    draft: Draft, payments: DataFrame, run_at: datetime, drawn_from: DataFrame | None = None
+) -> tuple[Written, DataFrame]:
+    """Append one ledger row per new hash. Returns these rows and every wallet's new figures.
+
+    Naming the stored transfers that the payments are `drawn_from` spares a scratch copy of them.
+    """
     rows = as_ledger_rows(first_payment_per_hash(payments), run_at)
-    added = append_missing(draft, LEDGER, rows, "tx_hash")
+    added = append_missing(draft, LEDGER, rows, "tx_hash", drawn_from)
     return added, tally_payments(draft, added)
 
 
@@ -88,10 +93,11 @@ def sync_transfers(
     """
     if (blocks := next_blocks(draft, registry, head)).up_to_date:
         return _idle(draft, blocks)
-    payments = verified_payments(blocks.select(transfers), registry)
+    due = blocks.select(transfers)
+    payments = verified_payments(due, registry)
 
     def update_tables() -> Written:
-        added, stats = book_payments(draft, payments, run_at)
+        added, stats = book_payments(draft, payments, run_at, drawn_from=due)
         board = seed_leaderboard(draft.read(LEADERBOARD), registry.identities, run_at)
         draft.replace(LEADERBOARD, refresh_leaderboard(board, stats, run_at))
         return added

@@ -24,7 +24,7 @@ from payledger.jobs.sync import next_blocks, sync_transfers
 from payledger.operators.joins import absent_from
 from payledger.operators.payments import PAYMENT_COLUMNS, verified_payments
 from payledger.operators.registry import Registry
-from payledger.operators.transfers import checked_transfers
+from payledger.operators.transfers import checked_transfers, reject_reason, tracked_transfers
 from payledger.session import side_by_side
 from payledger.settings import POLL_SECONDS, Settings
 from payledger.sources.run_log import logged_run
@@ -155,10 +155,14 @@ class Daemon:
     def _land(self, draft: Draft, batch: DataFrame) -> None:
         if MARK not in batch.columns:
             batch = batch.withColumn(MARK, F.lit(None).cast("bigint"))
-        checked = write_scratch(checked_transfers(batch, self.settings.token), mark=F.max(MARK))
-        side_by_side(
-            draft.spark,
-            lambda: draft.append(PENDING_TRANSFERS, checked.rows.where("tracked")),
-            lambda: quarantine(draft, checked.rows.dropna(subset="seq")),
-        )
-        _raise_mark(draft, checked.measures["mark"])
+        token = self.settings.token
+
+        def set_aside() -> None:
+            odd = batch.where(reject_reason().isNotNull() | F.isnotnull(MARK))
+            checked = write_scratch(checked_transfers(odd, token), mark=F.max(MARK))
+            quarantine(draft, checked.rows.dropna(subset="seq"))
+            _raise_mark(draft, checked.measures["mark"])
+
+        # Reading the batch twice spares a scratch copy of all of it.
+        tracked = tracked_transfers(batch, token)
+        side_by_side(draft.spark, lambda: draft.append(PENDING_TRANSFERS, tracked), set_aside)

@@ -3,9 +3,11 @@
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from payledger import Settings
+from payledger.operators import joins
 from payledger.operators.payments import verified_payments
 from payledger.sources.schemas import TRANSFERS, Table
 from payledger.sources.scratch import materialize, write_table
@@ -17,6 +19,22 @@ from tests.small_market import registry, run, tracked
 PAYMENTS = [transfer(seq, 10 + seq, "ann", "alpha") for seq in range(50)]
 
 
+@pytest.fixture
+def transfers_written(monkeypatch) -> list[int]:
+    """The row count of every table of whole transfers or payments that is written."""
+    counts = []
+
+    def write(rows, path, **measures):
+        written = write_table(rows, path, **measures)
+        if "value_usdc" in rows.columns:
+            counts.append(written.count)
+        return written
+
+    for module in ("scratch", "store"):
+        monkeypatch.setattr(f"payledger.sources.{module}.write_table", write)
+    return counts
+
+
 def catch_up(store, folder: Path, transfers):
     inbox = read_inbox(store.spark, TRANSFERS, deliver(folder, TRANSFERS, transfers))
     return Daemon(store, Settings(), lambda: registry(store.spark), lambda: 100).catch_up(inbox)
@@ -51,3 +69,15 @@ def test_booked_payments_behind_the_cursor_are_not_written_with_names(store, tmp
     assert catch_up(store, tmp_path / "feed", PAYMENTS * 2) == (0, 1)
     assert values(store.snapshot().read(LATE_PAYMENTS), "seq") == [0]
     assert named == []
+
+
+@pytest.mark.parametrize("broadcast_keys", [joins.FILTER_FROM_KEYS, 0])
+def test_the_daemon_writes_a_payment_once_as_pending_and_once_to_the_ledger(
+    store, tmp_path, transfers_written, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "FILTER_FROM_KEYS", broadcast_keys)
+    run(store, 20, PAYMENTS[:1])
+    transfers_written.clear()
+    mined_again = {**PAYMENTS[0], "seq": 50, "block_number": "80"}
+    assert catch_up(store, tmp_path / "feed", [*PAYMENTS[1:], mined_again]) == (49, 0)
+    assert [count for count in transfers_written if count] == [50, 49]
