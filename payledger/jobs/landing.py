@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.jobs.state import append_missing
+from payledger.operators.joins import split_repeats, stack
 from payledger.operators.transfers import checked_transfers, quarantined
 from payledger.sources.files import literal_path
 from payledger.sources.schemas import (
@@ -13,7 +14,7 @@ from payledger.sources.schemas import (
     TYPED_TRANSFER_COLUMNS,
     Table,
 )
-from payledger.sources.scratch import Written
+from payledger.sources.scratch import HEX_CODEC, Written, write_scratch
 from payledger.sources.store import Draft, Snapshot
 
 READ_FILES = Table("read_files", {"path": "string", "length": "bigint", "modified": "bigint"})
@@ -46,8 +47,16 @@ def quarantine(draft: Draft, checked: DataFrame) -> Written:
 
 
 def land_transfers(draft: Draft, raw: DataFrame, token: str) -> Written:
-    """Check raw transfers in one pass, and add those not seen before to the typed table."""
-    return append_missing(draft, CHECKED_TRANSFERS, checked_transfers(raw, token).distinct(), "seq")
+    """Check raw transfers in one pass, and add those not seen before to the typed table.
+
+    Only rows that share their `seq` can be copies, so the others are never shuffled.
+    """
+    checked = write_scratch(CHECKED_TRANSFERS.conform(checked_transfers(raw, token)), HEX_CODEC)
+    if not checked.count:
+        return draft.append(CHECKED_TRANSFERS, checked.rows)
+    repeated, single = split_repeats(checked.rows, "seq")
+    once = stack(repeated.distinct(), single)
+    return append_missing(draft, CHECKED_TRANSFERS, once, "seq", drawn_from=checked.rows)
 
 
 def landed_transfers(state: Snapshot) -> DataFrame:

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from payledger import Settings
+from payledger.jobs import landing
 from payledger.operators import joins
 from payledger.operators.payments import verified_payments
 from payledger.sources.schemas import TRANSFERS, Table
 from payledger.sources.scratch import materialize, write_table
 from payledger.streaming.batches import read_inbox
 from payledger.streaming.daemon import LATE_PAYMENTS, Daemon
-from tests.rows import deliver, transfer, values
+from tests.rows import TOKEN, deliver, frame, transfer, values
 from tests.small_market import registry, run, tracked
 
 PAYMENTS = [transfer(seq, 10 + seq, "ann", "alpha") for seq in range(50)]
@@ -81,3 +82,27 @@ def test_the_daemon_writes_a_payment_once_as_pending_and_once_to_the_ledger(
     mined_again = {**PAYMENTS[0], "seq": 50, "block_number": "80"}
     assert catch_up(store, tmp_path / "feed", [*PAYMENTS[1:], mined_again]) == (49, 0)
     assert [count for count in transfers_written if count] == [50, 49]
+
+
+def test_landing_shuffles_only_the_transfers_that_may_be_copies(spark, store, monkeypatch):
+    raw = materialize(frame(spark, TRANSFERS, PAYMENTS + PAYMENTS[:2] * 2))
+    distinct, combined = type(raw).distinct, []
+
+    def counting(rows):
+        combined.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(type(raw), "distinct", counting)
+    with store.transaction() as draft:
+        landed = landing.land_transfers(draft, raw, TOKEN)
+    assert combined == [6]
+    assert values(landed.rows, "seq") == list(range(50))
+
+
+@pytest.mark.parametrize("most_blocks", [1, 1_000], ids=["overfull filter", "roomy filter"])
+def test_splitting_repeats_loses_no_row_and_misses_no_repeat(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", most_blocks)
+    rows = spark.range(3_000).selectExpr("id", "nullif(id % 2500, 0) AS key")
+    repeated, single = (values(part, "id") for part in joins.split_repeats(rows, "key"))
+    assert sorted(repeated + single) == list(range(3_000))
+    assert all(500 <= number < 2_500 for number in single)
