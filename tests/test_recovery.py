@@ -16,16 +16,24 @@ POLL_SECONDS = 0.001
 
 @contextmanager
 def losing_shuffle_output(spark) -> Iterator[None]:
-    """Make Spark forget the output of every second shuffle once, soon after it appears."""
+    """Make Spark forget the output of every second shuffle twice, soon after it appears.
+
+    A loss between two jobs reruns no stage, as the next job makes the output in a stage of its own.
+    The second loss then falls within that job.
+    """
     outputs, scheduler = spark._jsc.sc().env().mapOutputTracker(), spark._jsc.sc().dagScheduler()
     first_stage = scheduler.nextStageId()
     done = Event()
 
     def lose(shuffle: int) -> None:
+        lost_once = None
         while not done.wait(POLL_SECONDS):
+            if lost_once is not None and outputs.getNumAvailableOutputs(lost_once):
+                outputs.unregisterAllMapAndMergeOutput(lost_once)
+                lost_once = None
             if outputs.getNumAvailableOutputs(shuffle):
                 outputs.unregisterAllMapAndMergeOutput(shuffle)
-                shuffle += 2
+                lost_once, shuffle = shuffle, shuffle + 2
 
     losing = Thread(target=lose, args=[spark._jsc.sc().newShuffleId() + 1])
     losing.start()
